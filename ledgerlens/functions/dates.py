@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 # English three-letter month abbreviations, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MONTH_ALT = "|".join(MONTHS)
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+
+
+def _month_number(name: Column) -> Column:
+    lookup = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    return lookup[name]
 
 _MDY = rf"^({_MONTH_ALT}) (\d{{1,2}}), (\d{{4}})$"
 _DMY = rf"^(\d{{1,2}}) ({_MONTH_ALT}) (\d{{4}})$"
@@ -16,7 +20,7 @@ _DMY = rf"^(\d{{1,2}}) ({_MONTH_ALT}) (\d{{4}})$"
 
 def _midnight(year: Column, month_name: Column, day: Column) -> Column:
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year.cast("int"), _MONTH_NUMBER[month_name],
+    return F.try_make_timestamp_ntz(year.cast("int"), _month_number(month_name),
                                     day.cast("int"), zero, zero, zero)
 
 
@@ -28,7 +32,7 @@ def parse_post_date(c: Column | str) -> Column:
     English month abbreviation. Impossible dates and other text give NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    norm = F.regexp_replace(F.regexp_replace(c, r"\s+", " "), r"^ | $", "")
+    norm = F.regexp_replace(F.regexp_replace(c, r"(?U)\s+", " "), r"^ | $", "")
     mdy = _midnight(F.regexp_extract(norm, _MDY, 3), F.regexp_extract(norm, _MDY, 1),
                     F.regexp_extract(norm, _MDY, 2))
     dmy = _midnight(F.regexp_extract(norm, _DMY, 3), F.regexp_extract(norm, _DMY, 2),

@@ -79,3 +79,15 @@ def local_os_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_os_path(path), exist_ok=True)
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where jobs write their table snapshots.
+
+    ``spark.ledgerlens.warehouse`` if set, else a ``warehouse`` folder under
+    the shared checkpoint folder.
+    """
+    configured = spark.conf.get("spark.ledgerlens.warehouse", None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/") + "/ledgerlens-warehouse"
