@@ -3,22 +3,22 @@
 
 Next to the job modules lie ``.sql`` files: the same results stated in plain
 SQL over views named like the tables. They are used as independent checks
-of the DataFrame jobs. ``{{story_view}}`` inside a file stands for the story
-view's SQL.
+of the DataFrame jobs. A ``{{name}}`` inside a file stands for the statement
+of ``name.sql``, inlined as a subquery.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
+
 
 def reference_sql(name: str) -> str:
-    """The SQL statement of ``<name>.sql`` in this package, with the story view inlined."""
+    """The SQL statement of ``<name>.sql`` in this package, placeholders inlined."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    if "{{story_view}}" in text:
-        view = resources.files(__name__).joinpath("story_view.sql").read_text(encoding="utf-8")
-        text = text.replace("{{story_view}}", view.strip().rstrip(";"))
-    return text
+    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)).strip().rstrip(";"), text)
 
 
 def available_sql() -> list[str]:
