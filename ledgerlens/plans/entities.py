@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import entities as ent
 from ledgerlens.operators import views
+from ledgerlens.operators.gazetteer import match_gazetteer
 from ledgerlens.session import warehouse_dir
 from ledgerlens.sources.snapshots import write_snapshot
 from ledgerlens.tables import load
@@ -99,3 +100,7 @@ def entity_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def publication_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
     story = load(spark, folder, "stories")
     return ent.publication_entity_counts(entity_index(spark, folder).bridge, story)
+
+
+def match_gazetteer_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return match_gazetteer(load(spark, folder, "stories"), load(spark, folder, "gazetteer"))
