@@ -344,8 +344,11 @@ def item_source(content: DataFrame, fields: DataFrame,
 
 
 def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
-    """Items of pages with category headers: one row per item with its six fields."""
-    content = root_elements(elements)
+    """Items of pages with category headers: one row per item with its six fields.
+
+    The content rows are read by several rules, so they are persisted once.
+    """
+    content = root_elements(elements).persist()
     headers = section_headers(content)
     sectioned = assign_sections(content, headers)
     item_blocks = segment_items(content, sectioned)
@@ -366,7 +369,12 @@ def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN)
 
 
 def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
-    """Staged item rows of post pages: post title, author and date repeated on each item."""
+    """Staged item rows of post pages: post title, author and date repeated on each item.
+
+    ``elements`` is persisted here: the title, byline, date and item rules
+    all read it, and flattening runs Python over every page.
+    """
+    elements = elements.persist()
     items = sectioned_items(elements, platform_domain)
     posts = (post_title(elements).join(post_author(elements), "page_id", "full")
              .join(post_date(elements), "page_id", "full"))
