@@ -368,6 +368,113 @@ def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN)
             .filter((F.col("item_what_happened") != "") | (F.col("item_why_it_matters") != "")))
 
 
+def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
+    """Items of pages where no category header is found.
+
+    Headlines are ``h3`` elements carrying the anchor class, in document
+    order. One whose text starts like a category header sets the running
+    category; in an item heading a ``strong`` holds the category and the
+    rest is the headline (20 characters of full text are enough). An item
+    owns the following siblings up to the next eligible ``h3`` or
+    header-like block, which also sets the running category. Passages are
+    tested independently (a ``p`` without a ``span`` gives nothing) and the
+    first linked source wins.
+    """
+    content = root_elements(elements)
+    headed = section_headers(content).select("page_id").distinct()
+    content = content.join(headed, "page_id", "left_anti").persist()
+    starts_like_header = F.col("stext").rlike("^" + SECTION_PATTERN)
+    anchor_h3 = (F.col("tag") == "h3") & _cls().contains(ITEM_CLASS)
+    strongs = _first_descendant_text(content, "strong", "h3", "_strong")
+    rest = (content.filter((F.col("tag") == "#text") & F.array_contains("anc_tags", "h3")
+                           & ~F.array_contains("anc_tags", "strong"))
+            .select("page_id", nearest_ancestor("h3").alias("pos"), F.col("pos").alias("_t"),
+                    "stext")
+            .groupBy("page_id", "pos")
+            .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_t", "stext"))),
+                                          lambda x: x["stext"]), "").alias("_rest")))
+    heads = (content.filter(anchor_h3).join(strongs, ["page_id", "pos"], "left")
+             .join(rest, ["page_id", "pos"], "left"))
+    strong_text = F.col("_strong.stext")
+    headline = F.when(strong_text.isNotNull(), F.coalesce("_rest", F.lit(""))) \
+        .otherwise(F.col("stext"))
+    items = (heads.filter(~starts_like_header)
+             .select("page_id", "parent_pos", F.col("pos").alias("item_pos"),
+                     strong_text.alias("_strong_type"), headline.alias("item_section"),
+                     F.col("stext").alias("_full"))
+             .filter((F.length("item_section") >= MIN_HEADLINE_CHARS)
+                     | (F.length("_full") >= MIN_HEADLINE_CHARS)))
+    cls = F.trim(_cls())
+    eligible = (F.col("tag") == "h3") & ((cls == "") | has_class(ITEM_CLASS))
+    later = Window.partitionBy("page_id", "parent_pos").orderBy("pos") \
+        .rowsBetween(1, Window.unboundedFollowing)
+    sibs = (content.join(items.select("page_id", "parent_pos").distinct(),
+                         ["page_id", "parent_pos"], "left_semi")
+            .withColumn("_stop", F.when(eligible | starts_like_header, F.col("pos")))
+            .withColumn("_next_stop", F.min("_stop").over(later)))
+    spans = _first_descendant_text(content, "span", "p", "_span")
+    pre_links = _first_descendant_text(content, "a", "pre", "_pre_a",
+                                       extra=F.col("attrs")["href"].isNotNull() & under("code"))
+    p_links = _first_descendant_text(content, "a", "p", "_p_a",
+                                     extra=F.col("attrs")["href"].isNotNull())
+    blocks = (sibs.join(spans, ["page_id", "pos"], "left").join(pre_links, ["page_id", "pos"], "left")
+              .join(p_links, ["page_id", "pos"], "left"))
+    item_stop = (sibs.select("page_id", F.col("pos").alias("item_pos"),
+                             F.col("_next_stop").alias("stop_pos")))
+    owned_items = items.join(item_stop, ["page_id", "item_pos"])
+    b = blocks.select("page_id", "parent_pos", F.col("pos").alias("block_pos"), "tag", "stext",
+                      "_span", "_pre_a", "_p_a")
+    cond = ((owned_items["page_id"] == b["page_id"]) & (owned_items["parent_pos"] == b["parent_pos"])
+            & (b["block_pos"] > owned_items["item_pos"])
+            & (b["block_pos"] < F.coalesce(owned_items["stop_pos"], F.lit(2 ** 31 - 1))))
+    owned = owned_items.join(b, cond, "left").select(
+        owned_items["page_id"], "item_pos", "_strong_type", "item_section", "block_pos",
+        "tag", "stext", "_span", "_pre_a", "_p_a")
+    is_p = F.col("tag") == "p"
+
+    def passage(label: str) -> tuple[Column, Column]:
+        after = _passage(label)
+        found = F.col("stext").contains(label) & (
+            (is_p & F.col("_span").isNotNull()) | (~is_p & (after != "")))
+        return found, F.when(is_p, F.col("_span.stext")).otherwise(after)
+
+    what_found, what = passage("What Happened")
+    why_found, why = passage("Why It Matters")
+    pre_url = F.when(F.col("tag") == "pre", F.col("_pre_a.attrs")["href"])
+    p_url = F.col("_p_a.attrs")["href"]
+    p_ok = (is_p & F.col("stext").contains("Source") & F.coalesce(p_url, F.lit("")).rlike(".")
+            & ~p_url.startswith("#") & ~p_url.contains(platform_domain))
+    src = (F.when(F.coalesce(pre_url, F.lit("")) != "",
+                  F.struct(pre_url.alias("url"), F.col("_pre_a.stext").alias("name")))
+           .when(p_ok, F.struct(p_url.alias("url"), F.col("_p_a.stext").alias("name"))))
+    per_item = owned.groupBy("page_id", "item_pos", "_strong_type", "item_section").agg(
+        F.min_by(what, F.when(what_found, F.col("block_pos"))).alias("item_what_happened"),
+        F.min_by(why, F.when(why_found, F.col("block_pos"))).alias("item_why_it_matters"),
+        F.min_by(src, F.when(src.isNotNull(), F.col("block_pos"))).alias("_src"))
+    # Running category: header-like anchor headings and the header-like blocks that
+    # ended an item, filled forward in document order.
+    events = (heads.filter(starts_like_header).select("page_id", "pos", "stext")
+              .unionByName(sibs.filter(starts_like_header).select("page_id", "pos", "stext"))
+              .select("page_id", "pos", F.col("stext").alias("_event"),
+                      F.lit(None).cast("int").alias("item_pos")))
+    marks = per_item.select("page_id", F.col("item_pos").alias("pos"),
+                            F.lit(None).cast("string").alias("_event"), "item_pos")
+    before = Window.partitionBy("page_id").orderBy("pos") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (events.unionByName(marks)
+               .withColumn("_section", F.last("_event", ignorenulls=True).over(before))
+               .filter(F.col("item_pos").isNotNull()).select("page_id", "item_pos", "_section"))
+    out = per_item.join(running, ["page_id", "item_pos"], "left").select(
+        "page_id", "item_pos",
+        F.coalesce("_strong_type", "_section", F.lit("")).alias("item_section_type"),
+        "item_section",
+        F.coalesce("item_what_happened", F.lit("")).alias("item_what_happened"),
+        F.coalesce("item_why_it_matters", F.lit("")).alias("item_why_it_matters"),
+        F.coalesce(F.col("_src.name"), F.lit("")).alias("source_name"),
+        F.coalesce(F.col("_src.url"), F.lit("")).alias("source_url"))
+    return out.filter((F.col("item_what_happened") != "") | (F.col("item_why_it_matters") != ""))
+
+
 def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
     """Staged item rows of post pages: post title, author and date repeated on each item.
 
@@ -375,7 +482,8 @@ def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -
     all read it, and flattening runs Python over every page.
     """
     elements = elements.persist()
-    items = sectioned_items(elements, platform_domain)
+    items = sectioned_items(elements, platform_domain).unionByName(
+        unsectioned_items(elements, platform_domain))
     posts = (post_title(elements).join(post_author(elements), "page_id", "full")
              .join(post_date(elements), "page_id", "full"))
     return (items.join(posts, "page_id", "left")

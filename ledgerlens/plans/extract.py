@@ -128,3 +128,8 @@ def ingest_post_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{warehouse_dir(spark)}/staging/{uuid.uuid4().hex}/items.csv"
     staging_csv.write_items_csv(extract_post_items(spark, folder), path)
     return staging_csv.read_items_csv(spark, path)
+
+
+def unsectioned_items(spark: SparkSession, folder: str) -> DataFrame:
+    items = extract.unsectioned_items(_elements(spark, folder))
+    return items.withColumnRenamed("page_id", "capture_id")
