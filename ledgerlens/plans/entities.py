@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import entities as ent
 from ledgerlens.operators import views
 from ledgerlens.operators.gazetteer import match_gazetteer
+from ledgerlens.operators.recognizer import (held_out, recognize_entities, train_recognizer,
+                                            training_spans)
 from ledgerlens.session import warehouse_dir
 from ledgerlens.sources.snapshots import write_snapshot
 from ledgerlens.tables import load
@@ -104,3 +106,13 @@ def publication_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_gazetteer_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return match_gazetteer(load(spark, folder, "stories"), load(spark, folder, "gazetteer"))
+
+
+def recognize_entities_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the span recognizer on the mention table (stories outside the held-out
+    fifth) and label candidate spans of every story."""
+    story = load(spark, folder, "stories")
+    labelled = training_spans(story, load(spark, folder, "mentions")).persist()
+    train, _ = held_out(labelled)
+    model = train_recognizer(train)
+    return recognize_entities(model, story)
