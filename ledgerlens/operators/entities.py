@@ -52,6 +52,8 @@ STOP_WORDS = [
 
 MIN_NAME_CHARS = 3
 
+_FIELD_SHIFT = 1 << 32
+
 
 def _map_lookup(mapping: Mapping[str, object], key: Column) -> Column:
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
@@ -97,20 +99,40 @@ def filter_mentions(mentions: DataFrame, label_types: Mapping[str, str] = LABEL_
                     stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Kept mentions, exact repeats once: (story_id, field, start, name, type).
 
-    Repeated mention rows share (story_id, field, start), so that key is
-    enough to drop them.
+    Repeated mention rows are identical, so a distinct over the output
+    columns drops them (a hash aggregation keyed on all five columns).
     """
-    return (keep_mentions(mentions, label_types, stop_words)
-            .dropDuplicates(["story_id", "field", "start"]))
+    return keep_mentions(mentions, label_types, stop_words).distinct()
+
+
+# Entity types in alphabetical order; a type's position packs it into a number.
+TYPE_ORDER = sorted(LABEL_TYPES.values())
+_TYPE_BITS = 8
+
+
+def _type_code(c: Column) -> Column:
+    return _map_lookup({t: i for i, t in enumerate(TYPE_ORDER)}, c)
+
+
+def _type_of(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(t) for t in TYPE_ORDER]), (code + 1).cast("int"))
 
 
 def count_mentions(kept: DataFrame) -> DataFrame:
-    """Per (story_id, field, name): count, type of the first mention, first start."""
-    first = F.min(F.struct(F.col("start"), F.col("type")))
+    """Per (story_id, field, name): count, type of the first mention, first start.
+
+    Repeated mention rows share a start, so counting distinct starts makes
+    a separate de-duplication unnecessary. The first mention's type is
+    found with a numeric minimum over ``start * 8 + type position`` (ties
+    go to the alphabetically smallest type), which keeps the aggregation
+    hash-based.
+    """
+    packed = F.col("start").cast("long") * _TYPE_BITS + _type_code(F.col("type"))
     return (kept.groupBy("story_id", "field", "name")
-            .agg(F.count(F.lit(1)).alias("count"), first.alias("_first"))
-            .select("story_id", "field", "name", F.col("_first.type").alias("type"),
-                    "count", F.col("_first.start").alias("first_start")))
+            .agg(F.count_distinct("start").alias("count"), F.min(packed).alias("_first"))
+            .select("story_id", "field", "name",
+                    _type_of(F.col("_first") % _TYPE_BITS).alias("type"), "count",
+                    (F.col("_first") / _TYPE_BITS).cast("int").alias("first_start")))
 
 
 def score_story_entities(counts: DataFrame, weights: Mapping[str, int] = FIELD_WEIGHTS,
@@ -123,11 +145,13 @@ def score_story_entities(counts: DataFrame, weights: Mapping[str, int] = FIELD_W
     weight = _map_lookup(weights, F.col("field"))
     part = (weight * F.least(F.col("count"), F.lit(cap))).cast("double")
     flags = [F.bool_or(F.col("field") == F.lit(f)).alias(f"in_{f}") for f in weights]
-    first = F.min(F.struct(field_order(F.col("field")).alias("o"), F.col("first_start").alias("s")))
+    # Earliest (field order, start) as one number, so the aggregation stays hash-based.
+    first = F.min(field_order(F.col("field")).cast("long") * _FIELD_SHIFT + F.col("first_start"))
     return (counts.groupBy("story_id", "name", "type")
             .agg(F.sum(part).alias("score"), *flags, first.alias("_first"))
             .select("story_id", "name", "type", "score", *[f"in_{f}" for f in weights],
-                    F.col("_first.o").alias("first_field"), F.col("_first.s").alias("first_start")))
+                    (F.col("_first") / _FIELD_SHIFT).cast("int").alias("first_field"),
+                    (F.col("_first") % _FIELD_SHIFT).cast("int").alias("first_start")))
 
 
 def scored_mentions(story: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -143,17 +167,22 @@ def scored_mentions(story: DataFrame, mentions: DataFrame) -> DataFrame:
     # story partitioning is reused.
     linked = (kept.join(fields, "story_id")
               .filter(F.array_contains("fields", F.col("field"))).drop("fields"))
-    deduped = linked.dropDuplicates(["story_id", "field", "start"])
-    return score_story_entities(count_mentions(deduped))
+    return score_story_entities(count_mentions(linked))
 
 
 def build_entities(scored: DataFrame) -> DataFrame:
-    """Distinct (name, type) with story counts; ids in order of first appearance."""
-    first = F.min(F.struct("story_id", "first_field", "first_start"))
+    """Distinct (name, type) with story counts; ids in order of first appearance.
+
+    The first appearance (story id, field order, start) is packed into one
+    decimal so the grouping by entity stays a hash aggregation with
+    map-side partial results, even for a name found in most stories.
+    """
+    packed = (F.col("story_id").cast("decimal(38,0)") * F.lit(_FIELD_SHIFT * 8)
+              + F.col("first_field") * F.lit(_FIELD_SHIFT) + F.col("first_start"))
     groups = (scored.groupBy("name", "type")
-              .agg(F.count(F.lit(1)).alias("count"), first.alias("_first")))
-    order = [F.col("_first.story_id"), F.col("_first.first_field"),
-             F.col("_first.first_start"), F.col("name"), F.col("type")]
+              .agg(F.count(F.lit(1)).alias("count"), F.min(packed.cast("decimal(38,0)"))
+                   .alias("_first")))
+    order = [F.col("_first"), F.col("name"), F.col("type")]
     numbered = assign_ids(groups.select("name", "type", "count", "_first"), order)
     return numbered.select("id", "name", "type", F.col("count").cast("long").alias("count"),
                            F.lit(True).alias("active"))

@@ -24,19 +24,24 @@ def publication_counts(story: DataFrame) -> DataFrame:
 
 
 def author_counts(story: DataFrame) -> DataFrame:
-    """Stories per present byline; a comma-joined byline is one value."""
-    return _count_by(story, "authors").orderBy(F.desc("story_count"), "authors")
+    """Stories per present byline; a comma-joined byline is one value.
+
+    Bylines and headlines have about as many values as there are stories,
+    so these counts are left unsorted; sort them (or take a top k) where
+    they are shown.
+    """
+    return _count_by(story, "authors")
 
 
 def headline_counts(story: DataFrame) -> DataFrame:
     """Stories per present headline (``item_section``), to spot repeated headlines."""
-    return _count_by(story, "item_section").orderBy(F.desc("story_count"), "item_section")
+    return _count_by(story, "item_section")
 
 
 def byline_audit(story: DataFrame) -> DataFrame:
-    """Every byline value, NULL and '' included, with its story count, rarest first."""
-    return (story.groupBy("authors").agg(F.count(F.lit(1)).alias("story_count"))
-            .orderBy("story_count", "authors"))
+    """Every byline value, NULL and '' included, with its story count (unsorted; show
+    rarest first with ``orderBy("story_count")``)."""
+    return story.groupBy("authors").agg(F.count(F.lit(1)).alias("story_count"))
 
 
 def body_coverage(story: DataFrame, min_stories: int = 5) -> DataFrame:
