@@ -292,3 +292,26 @@ def publication_entity_counts(story_entity: DataFrame, story: DataFrame) -> Data
             .groupBy("source_name", "entity_id")
             .agg(F.count(F.lit(1)).alias("story_count"),
                  F.sum("score").cast("double").alias("score_sum")))
+
+
+def entity_first_seen(story_entity: DataFrame, view: DataFrame) -> DataFrame:
+    """Per entity: the first and latest month it appears in, and its dated stories."""
+    months = (view.filter(F.col("publish_date").isNotNull())
+              .select(F.col("id").alias("story_id"),
+                      F.date_trunc("month", "publish_date").cast("timestamp_ntz").alias("month")))
+    return (story_entity.select("story_id", "entity_id").join(months, "story_id")
+            .groupBy("entity_id")
+            .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+                 F.count(F.lit(1)).alias("dated_stories")))
+
+
+def field_link_counts(story_entity: DataFrame) -> DataFrame:
+    """Per text field: links it contributes to, and their share of all links (1 place)."""
+    flags = F.array(*[F.when(F.col(f"in_{f}"), F.lit(f)) for f in FIELDS])
+    per_field = (story_entity.select(F.explode(F.array_compact(flags)).alias("field"))
+                 .groupBy("field").agg(F.count(F.lit(1)).alias("links")))
+    total = story_entity.agg(F.count(F.lit(1)).alias("_total"))
+    return (per_field.crossJoin(total)
+            .select("field", "links",
+                    F.round(F.col("links") * 100.0 / F.col("_total"), 1).cast("double")
+                    .alias("percentage")))

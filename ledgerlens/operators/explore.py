@@ -171,20 +171,27 @@ def category_monthly_counts(view: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("story_count")))
 
 
-def nest_groups(stories: DataFrame, outer: str = "item_section_type",
-                inner: str = "source_name") -> DataFrame:
-    """Story ids nested under ``outer`` then ``inner`` values.
-
-    Two aggregations, innermost first; the inner groups are sorted with
-    NULL first and the story ids ascending.
+def nest_groups(stories: DataFrame, keys: Sequence[str] = ("item_section_type", "source_name"),
+                id_col: str = "id") -> DataFrame:
+    """Story ids nested under ``keys``, outermost first.
+
+    One aggregation per level, innermost first: the leaves hold the sorted
+    ids of each full key combination, and every level above holds its
+    children as a list of (key value, children) sorted by value with NULL
+    first. The result has one row per value of the outermost key.
     """
-    leaves = (stories.groupBy(outer, inner)
-              .agg(F.array_sort(F.collect_list("id")).alias("story_ids")))
-    keyed = F.struct(F.col(inner).isNotNull().alias("k"), F.col(inner).alias("v"),
-                     F.col("story_ids").alias("ids"))
-    nested = leaves.groupBy(outer).agg(F.sort_array(F.collect_list(keyed)).alias("g"))
-    groups = F.transform("g", lambda x: F.struct(x["v"].alias(inner), x["ids"].alias("story_ids")))
-    return nested.select(F.col(outer).alias("category"), groups.alias("groups"))
+    keys = list(keys)
+    level = stories.groupBy(*keys).agg(F.array_sort(F.collect_list(id_col)).alias("story_ids"))
+    child = "story_ids"
+    for depth in range(len(keys) - 1, 0, -1):
+        inner, outer = keys[depth], keys[:depth]
+        keyed = F.struct(F.col(inner).isNotNull().alias("k"), F.col(inner).alias("v"),
+                         F.col(child).alias("c"))
+        nested = level.groupBy(*outer).agg(F.sort_array(F.collect_list(keyed)).alias("_g"))
+        children = F.transform("_g", lambda x: F.struct(x["v"].alias(inner), x["c"].alias(child)))
+        level = nested.select(*outer, children.alias("groups"))
+        child = "groups"
+    return level
 
 
 def filter_by_entity(stories: DataFrame, scores: DataFrame, story_entity: DataFrame,

@@ -116,3 +116,12 @@ def recognize_entities_model(spark: SparkSession, folder: str) -> DataFrame:
     train, _ = held_out(labelled)
     model = train_recognizer(train)
     return recognize_entities(model, story)
+
+
+def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    view = views.story_view(load(spark, folder, "stories"))
+    return ent.entity_first_seen(entity_index(spark, folder).bridge, view)
+
+
+def field_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ent.field_link_counts(entity_index(spark, folder).bridge)

@@ -73,7 +73,8 @@ def category_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nest_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.nest_groups(_explorer(spark, folder))
+    nested = explore.nest_groups(_explorer(spark, folder), ["item_section_type", "source_name"])
+    return nested.withColumnRenamed("item_section_type", "category")
 
 
 def filter_by_entity(spark: SparkSession, folder: str, name: str = ENTITY_NAME) -> DataFrame:

@@ -6,7 +6,8 @@ from tests.compare import assert_same, duckdb_result
 JOBS = ["entity_corpus", "filter_mentions", "count_mentions", "score_story_entities",
         "build_entities", "build_entity_index", "entity_scores", "entity_stories",
         "entity_type_breakdown", "top_entities", "index_totals", "entity_cooccurrence",
-        "entity_monthly_trend", "publication_entity_counts"]
+        "entity_monthly_trend", "publication_entity_counts", "entity_first_seen",
+        "field_link_counts"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -183,3 +183,14 @@ def test_facets_ignore_their_own_filter(spark):
                 .collect()}
     assert sections == {"Courts": (2, False), "Markets": (1, False), "Labor": (0, True),
                         "Security": (0, True)}
+
+
+def test_nest_groups_three_levels(spark):
+    df = spark.createDataFrame(
+        [(1, "A", "x", "p"), (2, "A", "x", "q"), (3, "A", None, "p"), (4, "B", "y", None),
+         (5, "A", "x", "p")], "id long, a string, b string, c string")
+    rows = {r["a"]: r["groups"] for r in explore.nest_groups(df, ["a", "b", "c"]).collect()}
+    as_lists = {k: [(g["b"], [(h["c"], list(h["story_ids"])) for h in g["groups"]]) for g in v]
+                for k, v in rows.items()}
+    assert as_lists == {"A": [(None, [("p", [3])]), ("x", [("p", [1, 5]), ("q", [2])])],
+                        "B": [("y", [(None, [4])])]}
