@@ -133,14 +133,19 @@ def _columns() -> dict[str, list]:
     return {f.name: [] for f in ELEMENT_SCHEMA}
 
 
+# Element rows per output batch; a very long page is never held with many others.
+OUTPUT_BATCH_ROWS = 20_000
+
+
 def flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: (page_id, html) batches in, element-row batches out.
 
     A page that cannot be parsed becomes a single ``#error`` row with the
-    message instead of failing the task.
+    message instead of failing the task. Output is emitted in batches of
+    about ``OUTPUT_BATCH_ROWS`` rows.
     """
+    out = _columns()
     for batch in batches:
-        out = _columns()
         ids = batch.column("page_id").to_pylist()
         pages = batch.column("html").to_pylist()
         for page_id, html in zip(ids, pages):
@@ -163,4 +168,8 @@ def flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 out["anc_classes"].append(r[9])
                 out["anc_pos"].append(r[10])
                 out["error"].append(error)
+            if len(out["page_id"]) >= OUTPUT_BATCH_ROWS:
+                yield pa.RecordBatch.from_pydict(out, schema=ELEMENT_SCHEMA)
+                out = _columns()
+    if out["page_id"]:
         yield pa.RecordBatch.from_pydict(out, schema=ELEMENT_SCHEMA)
