@@ -1,4 +1,4 @@
-"""The trained recognizer, judged on stories it did not see."""
+"""The trained recognizer, evaluated on stories it did not see."""
 
 import os
 
