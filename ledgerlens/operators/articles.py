@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import present, strip_ws
 from ledgerlens.functions.html import ELEMENT_DDL, flatten_batches
 from ledgerlens.operators.enrich import captured_ok, resolve_attempts
+from ledgerlens.session import checkpointed
 
 # Paragraphs whose share of characters inside links reaches this are boilerplate.
 MAX_LINK_DENSITY = 0.5
@@ -166,9 +167,9 @@ def extract_articles(pages: DataFrame, id_col: str = "capture_id") -> DataFrame:
     """Title, main text, authors, lead image, publication time and summary per page.
 
     ``pages`` holds ``id_col`` and ``html``; the element table is built once
-    and persisted because metadata, text and summary all read it.
+    and checkpointed because metadata, text and summary all read it.
     """
-    elements = page_elements(pages, id_col=id_col).persist()
+    elements = checkpointed(page_elements(pages, id_col=id_col))
     meta = article_metadata(elements)
     body = main_text(elements)
     summary = summarize(body, meta.select("page_id", "title"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import present
 from ledgerlens.operators.articles import content_root
+from ledgerlens.session import checkpointed
 
 # Category header markers, as code points: fire, shield, scales, fist, bar chart,
 # magnifier, light bulb, siren, the emoji variation selector and a skin-tone modifier.
@@ -344,11 +345,8 @@ def item_source(content: DataFrame, fields: DataFrame,
 
 
 def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
-    """Items of pages with category headers: one row per item with its six fields.
-
-    The content rows are read by several rules, so they are persisted once.
-    """
-    content = root_elements(elements).persist()
+    """Items of pages with category headers: one row per item with its six fields."""
+    content = root_elements(elements)
     headers = section_headers(content)
     sectioned = assign_sections(content, headers)
     item_blocks = segment_items(content, sectioned)
@@ -382,7 +380,7 @@ def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAI
     """
     content = root_elements(elements)
     headed = section_headers(content).select("page_id").distinct()
-    content = content.join(headed, "page_id", "left_anti").persist()
+    content = content.join(headed, "page_id", "left_anti")
     starts_like_header = F.col("stext").rlike("^" + SECTION_PATTERN)
     anchor_h3 = (F.col("tag") == "h3") & _cls().contains(ITEM_CLASS)
     strongs = _first_descendant_text(content, "strong", "h3", "_strong")
@@ -478,10 +476,12 @@ def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAI
 def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
     """Staged item rows of post pages: post title, author and date repeated on each item.
 
-    ``elements`` is persisted here: the title, byline, date and item rules
-    all read it, and flattening runs Python over every page.
+    ``elements`` is checkpointed here (written once to the checkpoint
+    folder): the title, byline, date and item rules all read it, and
+    flattening runs Python over every page, which should not run again
+    for each rule or after a lost executor.
     """
-    elements = elements.persist()
+    elements = checkpointed(elements)
     items = sectioned_items(elements, platform_domain).unionByName(
         unsectioned_items(elements, platform_domain))
     posts = (post_title(elements).join(post_author(elements), "page_id", "full")

@@ -11,7 +11,7 @@ from ledgerlens.operators import views
 from ledgerlens.operators.gazetteer import match_gazetteer
 from ledgerlens.operators.recognizer import (held_out, recognize_entities, train_recognizer,
                                             training_spans)
-from ledgerlens.session import warehouse_dir
+from ledgerlens.session import checkpointed, warehouse_dir
 from ledgerlens.sources.snapshots import write_snapshot
 from ledgerlens.tables import load
 
@@ -30,7 +30,7 @@ def entity_index(spark: SparkSession, folder: str) -> EntityIndex:
     they are checkpointed once (lineage cut in the shared checkpoint folder).
     """
     story = load(spark, folder, "stories")
-    scored = ent.scored_mentions(story, load(spark, folder, "mentions")).checkpoint(eager=True)
+    scored = checkpointed(ent.scored_mentions(story, load(spark, folder, "mentions")))
     entity = ent.build_entities(scored)
     bridge = ent.link_story_entities(scored, entity)
     return EntityIndex(entity, bridge, ent.entity_scores(entity, bridge, k=1000))
@@ -112,7 +112,7 @@ def recognize_entities_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the span recognizer on the mention table (stories outside the held-out
     fifth) and label candidate spans of every story."""
     story = load(spark, folder, "stories")
-    labelled = training_spans(story, load(spark, folder, "mentions")).persist()
+    labelled = checkpointed(training_spans(story, load(spark, folder, "mentions")))
     train, _ = held_out(labelled)
     model = train_recognizer(train)
     return recognize_entities(model, story)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import extract
 from ledgerlens.operators.articles import content_root as root_of, page_elements as flatten
-from ledgerlens.session import warehouse_dir
+from ledgerlens.session import checkpointed, warehouse_dir
 from ledgerlens.sources import pages, staging_csv
 from ledgerlens.tables import load
 
@@ -67,7 +67,7 @@ def assign_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _item_blocks(spark: SparkSession, folder: str):
-    content = extract.root_elements(_elements(spark, folder)).persist()
+    content = extract.root_elements(checkpointed(_elements(spark, folder)))
     sectioned = extract.assign_sections(content, extract.section_headers(content))
     return content, extract.segment_items(content, sectioned)
 

@@ -92,3 +92,13 @@ def warehouse_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/ledgerlens-warehouse"
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used where several later steps read the same expensive rows, so that
+    they are computed once and survive a lost executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

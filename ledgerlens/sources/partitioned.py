@@ -1,0 +1,129 @@
+"""Tables whose versions rewrite only the parts a change touches.
+
+Rows are split into parts by a column expression (for stories, ranges of
+ids; for per-URL state, hash buckets of the URL). A version is a folder
+written with ``partitionBy`` on the part number, holding either every part
+(a full version) or only the parts a change touched. After the data is
+written, a one-line commit record names the folder and its parts. The
+current state takes, for each part, the newest committed folder holding
+it, so a version stopped before its commit record is never read and the
+same change can simply be made again.
+
+The commit records are the only metadata: one short line per version,
+with as many part numbers as the change touched.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ledgerlens.sources.snapshots import check_key
+
+PART = "_part"
+# Ids per part of a story table: recent stories (the ones re-staged and
+# still pending enrichment) share the newest parts.
+STORY_IDS_PER_PART = 1 << 20
+URL_BUCKETS = 64
+
+
+def story_part(df: DataFrame) -> Column:
+    return F.floor(F.col("id") / F.lit(STORY_IDS_PER_PART)).cast("long")
+
+
+def url_part(df: DataFrame) -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("long")
+
+
+class PartitionedTable:
+    """A table at ``path`` split into parts by ``part_of(df)``."""
+
+    def __init__(self, path: str, part_of: Callable[[DataFrame], Column], schema: StructType):
+        self.path = path.rstrip("/")
+        self.part_of = part_of
+        self.schema = schema
+
+    # ----------------------------------------------------------- metadata
+
+    def _records(self, spark: SparkSession) -> list[tuple[str, str, list[int]]]:
+        try:
+            lines = [r["value"] for r in spark.read.text(f"{self.path}/_commits/*").collect()]
+        except AnalysisException:
+            return []
+        out = []
+        for line in lines:
+            folder, kind, parts = line.split("\t")
+            out.append((folder, kind, [int(p) for p in parts.split(",") if p]))
+        return sorted(out)
+
+    def has_version(self, spark: SparkSession, version: str) -> bool:
+        """Whether a version with this name was committed."""
+        return any(f"-{version}-" in folder for folder, _, _ in self._records(spark))
+
+    def layout(self, spark: SparkSession) -> dict[int, str] | None:
+        """Part number -> folder holding its current rows; None if never committed."""
+        records = self._records(spark)
+        if not records:
+            return None
+        current: dict[int, str] = {}
+        for folder, kind, parts in records:
+            if kind == "full":
+                current = {}
+            current.update({p: folder for p in parts})
+        return current
+
+    # ----------------------------------------------------------- reading
+
+    def read(self, spark: SparkSession, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, optionally of some parts only."""
+        layout = self.layout(spark)
+        if layout is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        wanted = layout if parts is None else {p: layout[p] for p in parts if p in layout}
+        paths = [f"{self.path}/{folder}/{PART}={p}" for p, folder in sorted(wanted.items())]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def parts_of(self, df: DataFrame) -> list[int]:
+        """Part numbers of ``df``'s rows (one small row per part)."""
+        return sorted(r[0] for r in df.select(self.part_of(df).alias(PART)).distinct().collect())
+
+    # ----------------------------------------------------------- writing
+
+    def write(self, df: DataFrame, version: str, parts: list[int] | None = None,
+              key: list[str] | None = None) -> str:
+        """Write ``df`` as a new version and commit it.
+
+        With ``parts`` None the version is full and replaces every part;
+        otherwise it must hold exactly the current rows of ``parts``.
+        """
+        spark = df.sparkSession
+        # Folder names start with the time, so they sort in commit order.
+        folder = f"v{time.time_ns():020d}-{version}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/{folder}"
+        present: list[int] = []
+        if parts is None or parts:
+            rows = df.select(*[F.col(f.name) for f in self.schema.fields])
+            # Rebalance on the part: adaptive execution gathers a small part into one
+            # task (one file) and splits a large one over several.
+            (rows.withColumn(PART, self.part_of(rows)).hint("rebalance", PART)
+             .write.partitionBy(PART).mode("errorifexists").parquet(target))
+            with_part = StructType(self.schema.fields + [StructField(PART, LongType())])
+            written = spark.read.schema(with_part).parquet(target)
+            if key:
+                check_key(written, key)
+            present = sorted(r[0] for r in written.select(PART).distinct().collect())
+        if parts is not None and not set(present) <= set(parts):
+            raise ValueError("a partial version holds rows outside its parts")
+        kind = "full" if parts is None else "parts"
+        record = f"{folder}\t{kind}\t{','.join(str(p) for p in present)}"
+        (spark.createDataFrame([(record,)], "value string").coalesce(1)
+         .write.mode("errorifexists").text(f"{self.path}/_commits/{folder}"))
+        return target

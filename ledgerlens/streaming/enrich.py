@@ -1,81 +1,122 @@
 """Streaming enrichment: arriving article captures patch pending stories.
 
-The latest capture per (url, tier) is kept as a small state table (with
-the extracted article of successful captures), so a fallback that arrives
-in a later batch than its primary still replaces a refused primary.
+The latest capture per (url, tier) is kept as a small state table (capture
+ids, times and outcomes only) split into URL buckets, so a fallback that
+arrives in a later batch than its primary still replaces a refused
+primary. A URL's result changes only when its chosen capture changes, and
+then the chosen capture is one of the batch's own, whose page is at hand;
+so each batch parses only its own pages and patches only the stories of
+URLs whose choice it changed. The story table (split into id ranges) and
+the state are rewritten only in the parts a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from ledgerlens.operators import enrich
 from ledgerlens.operators.articles import extract_articles
 from ledgerlens.schemas import ARTICLE_CAPTURES
-from ledgerlens.sources.snapshots import committed_versions, read_table, write_version
+from ledgerlens.sources.partitioned import PartitionedTable, url_part
+from ledgerlens.streaming.ingest import batch_version, ensure_started, story_table
 
-STATE_COLUMNS = ["url", "tier", "capture_id", "fetched_at", "error", "ok", "title", "body",
-                 "authors", "image", "publish_date", "summary"]
+CONTENT = ["title", "body", "authors", "image", "publish_date", "summary"]
 
+STATE = StructType([
+    StructField("url", StringType()), StructField("tier", StringType()),
+    StructField("capture_id", LongType()), StructField("fetched_at", TimestampNTZType()),
+    StructField("error", StringType()), StructField("ok", BooleanType()),
+    StructField("title", StringType()), StructField("body", StringType()),
+    StructField("authors", StringType()), StructField("image", StringType()),
+    StructField("publish_date", TimestampNTZType()), StructField("summary", StringType()),
+])
+STATE_COLUMNS = STATE.fieldNames()
 
-def _latest(captures: DataFrame) -> DataFrame:
+
+def state_table(path: str) -> PartitionedTable:
+    return PartitionedTable(path, url_part, STATE)
+
+
+def _latest(attempts: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "capture_id")
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c not in ("url", "tier")])
-    return (captures.groupBy("url", "tier").agg(F.max_by(row, order).alias("r"))
+    return (attempts.groupBy("url", "tier").agg(F.max_by(row, order).alias("r"))
             .select("url", "tier", "r.*"))
 
 
-def enrich_batch(captures: DataFrame, batch_id: int, story_path: str, state_path: str,
-                 initial: DataFrame) -> None:
-    spark = captures.sparkSession
-    version = f"batch-{batch_id:012d}"
-    if any(v.startswith(version) for v in committed_versions(spark, story_path)):
-        return
-    try:
-        story = read_table(spark, story_path)
-    except FileNotFoundError:
-        story = initial
-    batch = captures.dropDuplicates(["capture_id"])
-    newest = _latest(batch.select("url", "tier", "capture_id", "fetched_at", "error",
-                                  enrich.captured_ok().alias("ok"),
-                                  *[F.lit(None).cast("string").alias(c)
-                                    for c in ("title", "body", "authors", "image")],
-                                  F.lit(None).cast("timestamp_ntz").alias("publish_date"),
-                                  F.lit(None).cast("string").alias("summary")))
-    pages = (batch.filter(enrich.captured_ok())
-             .join(newest.filter("ok").select("capture_id"), "capture_id", "left_semi"))
-    articles = extract_articles(pages.select("capture_id", "html"))
-    newest = (newest.drop("title", "body", "authors", "image", "publish_date", "summary")
-              .join(articles, "capture_id", "left").select(*STATE_COLUMNS))
-    try:
-        state = read_table(spark, state_path).select(*STATE_COLUMNS)
-        merged = _latest(state.unionByName(newest))
-    except FileNotFoundError:
-        merged = newest
-    touched = newest.select("url").distinct()
-    cand = merged.join(touched, "url", "left_semi")
-    per_url = (cand.groupBy("url")
-               .agg(F.max(F.when(F.col("tier") == "primary", F.struct("*"))).alias("p"),
-                    F.max(F.when(F.col("tier") == "fallback", F.struct("*"))).alias("f"))
+def _choice(latest: DataFrame) -> DataFrame:
+    """Per URL with a primary: the chosen capture row (primary, or the fallback when the
+    primary was refused and a fallback exists)."""
+    per_url = (latest.groupBy("url")
+               .agg(F.max(F.when(F.col("tier") == "primary", F.struct(*STATE_COLUMNS))).alias("p"),
+                    F.max(F.when(F.col("tier") == "fallback", F.struct(*STATE_COLUMNS))).alias("f"))
                .filter(F.col("p").isNotNull()))
     use_f = F.coalesce(F.col("p.error").rlike(enrich.REFUSED), F.lit(False)) & F.col("f").isNotNull()
     chosen = F.when(use_f, F.col("f")).otherwise(F.col("p"))
-    results = per_url.select("url", *[chosen[c].alias(c) for c in
-                                      ("title", "body", "authors", "image", "publish_date",
-                                       "summary", "error")])
-    write_version(enrich.apply_enrichment(story, results), story_path, version, key=["id"])
-    write_version(merged, state_path, version, key=["url", "tier"])
+    return per_url.select("url", *[chosen[c].alias(c) for c in STATE_COLUMNS if c != "url"])
+
+
+def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
+                 state: PartitionedTable) -> None:
+    """Merge the batch's captures into the state and patch stories whose URL's chosen
+    capture changed.
+
+    A chosen capture is either one of the batch's own (its page was parsed
+    now) or a fallback from an earlier batch that a newly arrived refused
+    primary brings into play; fallbacks therefore keep their extracted
+    article in the state, primaries do not need to.
+    """
+    spark = captures.sparkSession
+    version = batch_version(batch_id)
+    if stories.has_version(spark, version):
+        return
+    batch = captures.dropDuplicates(["capture_id"])
+    slim = _latest(batch.select("url", "tier", "capture_id", "fetched_at", "error",
+                                enrich.captured_ok().alias("ok"),
+                                *[F.lit(None).cast(STATE[c].dataType).alias(c) for c in CONTENT]))
+    pages = (batch.filter(enrich.captured_ok()).select("capture_id", "html")
+             .join(slim.filter("ok").select("capture_id"), "capture_id", "left_semi"))
+    newest = (slim.drop(*CONTENT).join(extract_articles(pages), "capture_id", "left")
+              .select(*STATE_COLUMNS))
+    buckets = state.parts_of(newest)
+    urls = newest.select("url").distinct()
+    if state.layout(spark) is None:
+        old = spark.createDataFrame([], STATE)
+    else:
+        old = state.read(spark, buckets).join(urls, "url", "left_semi")
+    merged = _latest(old.unionByName(newest))
+    before = _choice(old).select("url", F.col("capture_id").alias("_before"))
+    after = _choice(merged)
+    changed = (after.join(before, "url", "left")
+               .filter(F.col("_before").isNull() | (F.col("_before") != F.col("capture_id"))))
+    results = changed.select("url", *CONTENT, "error")
+    story = stories.read(spark)
+    hit = (story.filter(enrich.pending_filter()).select("id", "source_url")
+           .join(changed.select(F.col("url").alias("source_url")), "source_url", "left_semi"))
+    ranges = stories.parts_of(hit)
+    keep_content = F.col("tier") == "fallback"
+    stored = merged.select(*[F.when(keep_content, F.col(c)).alias(c) if c in CONTENT else F.col(c)
+                             for c in STATE_COLUMNS])
+    untouched = (state.read(spark, buckets).join(urls, "url", "left_anti")
+                 if state.layout(spark) is not None else spark.createDataFrame([], STATE))
+    state.write(untouched.unionByName(stored), version, parts=buckets, key=["url", "tier"])
+    patched = enrich.apply_enrichment(stories.read(spark, ranges), results)
+    stories.write(patched, version, parts=ranges, key=["id"])
 
 
 def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, state_path: str,
                   checkpoint: str, initial: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Run the enrichment stream over the capture files present; return the story table."""
+    stories, state = story_table(story_path), state_table(state_path)
+    ensure_started(stories, initial)
     stream = (spark.readStream.schema(ARTICLE_CAPTURES)
               .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob))
     query = (stream.writeStream.trigger(availableNow=True)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, i: enrich_batch(df, i, story_path, state_path, initial))
+             .foreachBatch(lambda df, i: enrich_batch(df, i, stories, state))
              .start())
     query.awaitTermination()
-    return read_table(spark, story_path)
+    return stories.read(spark)
