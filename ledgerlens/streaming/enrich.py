@@ -20,6 +20,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
 from ledgerlens.operators import enrich
 from ledgerlens.operators.articles import extract_articles
 from ledgerlens.schemas import ARTICLE_CAPTURES
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.partitioned import PartitionedTable, url_part
 from ledgerlens.streaming.ingest import batch_version, ensure_started, story_table
 
@@ -79,8 +80,9 @@ def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
                                 *[F.lit(None).cast(STATE[c].dataType).alias(c) for c in CONTENT]))
     pages = (batch.filter(enrich.captured_ok()).select("capture_id", "html")
              .join(slim.filter("ok").select("capture_id"), "capture_id", "left_semi"))
-    newest = (slim.drop(*CONTENT).join(extract_articles(pages), "capture_id", "left")
-              .select(*STATE_COLUMNS))
+    # Several writes and checks below read the batch's articles; compute them once.
+    newest = checkpointed(slim.drop(*CONTENT).join(extract_articles(pages), "capture_id", "left")
+                          .select(*STATE_COLUMNS))
     buckets = state.parts_of(newest)
     urls = newest.select("url").distinct()
     if state.layout(spark) is None:
@@ -90,8 +92,9 @@ def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
     merged = _latest(old.unionByName(newest))
     before = _choice(old).select("url", F.col("capture_id").alias("_before"))
     after = _choice(merged)
-    changed = (after.join(before, "url", "left")
-               .filter(F.col("_before").isNull() | (F.col("_before") != F.col("capture_id"))))
+    changed = checkpointed(
+        after.join(before, "url", "left")
+        .filter(F.col("_before").isNull() | (F.col("_before") != F.col("capture_id"))))
     results = changed.select("url", *CONTENT, "error")
     story = stories.read(spark)
     hit = (story.filter(enrich.pending_filter()).select("id", "source_url")
