@@ -20,13 +20,13 @@ from ledgerlens.operators.ranking import top_k, top_k_per_group
 # The categories the explorer offers as buttons, in display order.
 CONFIGURED_CATEGORIES = [
     "⚖️ In Courts News",
-    "\U0001F6E1️ In Security News",
-    "\U0001F44A\U0001F3FC In Labor News",
-    "\U0001F4CA In Polling News",
-    "\U0001F525 In Markets News",
-    "\U0001F4A1 In Science News",
-    "\U0001F6A8 In Alerts News",
-    "\U0001F50E In Inquiry News",
+    "🛡️ In Security News",
+    "👊🏼 In Labor News",
+    "📊 In Polling News",
+    "🔥 In Markets News",
+    "💡 In Science News",
+    "🚨 In Alerts News",
+    "🔎 In Inquiry News",
 ]
 
 # Facet name -> story column.

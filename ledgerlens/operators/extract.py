@@ -19,12 +19,10 @@ from ledgerlens.functions import present
 from ledgerlens.operators.articles import content_root
 from ledgerlens.session import checkpointed
 
-# Category header markers, as code points: fire, shield, scales, fist, bar chart,
-# magnifier, light bulb, siren, the emoji variation selector and a skin-tone modifier.
-MARKERS = ["\U0001F525", "\U0001F6E1", "⚖", "\U0001F44A", "\U0001F4CA", "\U0001F50E",
-           "\U0001F4A1", "\U0001F6A8", "️", "\U0001F3FC"]
-MARKER_CLASS = "[" + "".join(f"\\x{{{ord(m):X}}}" for m in MARKERS) + "]"
-SECTION_PATTERN = MARKER_CLASS + ".*In .+ News"
+# A category header: one of the marker emoji (each code point counts, including the
+# variation selector and the skin-tone modifier), any text, then "In ... News".
+MARKER_CLASS = "[🔥🛡️⚖️👊🏼📊🔎💡🚨]"
+SECTION_PATTERN = "[🔥🛡️⚖️👊🏼📊🔎💡🚨].*In .+ News"
 
 SERIES = "Morning Ledger"
 EXCLUDED_TITLE_WORDS = ["recording", "recap"]

@@ -13,7 +13,7 @@ from ledgerlens.operators.explore import Selection
 from ledgerlens.plans.entities import entity_index
 from ledgerlens.tables import load
 
-SAVED_SELECTION = Selection(publications=("Northgate Wire",), category="\U0001F525 In Markets News")
+SAVED_SELECTION = Selection(publications=("Northgate Wire",), category="🔥 In Markets News")
 MONTH_RANGE = ("2025-01", "2026-07")
 ENTITY_NAME = "Varenna"
 

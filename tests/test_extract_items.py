@@ -6,7 +6,7 @@ from ledgerlens.operators.extract import extract_items
 HEAD = ('<html><head><meta name="author" content="Sam Rivera"></head><body><article>'
         '<h1 class="post-title">Daily Brief: Day 7</h1><time>Mar 7, 2025</time>')
 TAIL = "</article></body></html>"
-MARKETS = "<h3><strong>\U0001F525 In Markets News</strong></h3>"
+MARKETS = "<h3><strong>🔥 In Markets News</strong></h3>"
 COURTS = "<h3><strong>⚖️ In Courts News</strong></h3>"
 
 
@@ -28,7 +28,7 @@ def test_worked_post(spark):
     (row,) = items(spark, body)
     assert {k: v for k, v in row.items() if k not in ("page_id", "item_pos")} == {
         "post_name": "Daily Brief: Day 7", "post_author": "Sam Rivera",
-        "post_date": "Mar 7, 2025", "item_section_type": "\U0001F525 In Markets News",
+        "post_date": "Mar 7, 2025", "item_section_type": "🔥 In Markets News",
         "item_section": "Harbor authority raises docking fees",
         "item_what_happened": "Fees rose by a tenth.",
         "item_why_it_matters": "Shipping will cost more.",
@@ -47,12 +47,12 @@ def test_items_after_a_repeated_header_are_dropped(spark):
     body = (MARKETS + item.format("First headline that is long")
             + COURTS + item.format("Second headline that is long")
             + MARKETS + item.format("Third headline that is long, lost")
-            + "<h3><strong>\U0001F4CA In Polling News</strong></h3>"
+            + "<h3><strong>📊 In Polling News</strong></h3>"
             + item.format("Fourth headline that is long"))
     got = [(r["item_section_type"], r["item_section"]) for r in items(spark, body)]
-    assert got == [("\U0001F525 In Markets News", "First headline that is long"),
+    assert got == [("🔥 In Markets News", "First headline that is long"),
                    ("⚖️ In Courts News", "Second headline that is long"),
-                   ("\U0001F4CA In Polling News", "Fourth headline that is long")]
+                   ("📊 In Polling News", "Fourth headline that is long")]
 
 
 def test_marker_headline_does_not_stop_the_previous_item(spark):
@@ -60,12 +60,12 @@ def test_marker_headline_does_not_stop_the_previous_item(spark):
             + '<h3 class="header-anchor-post">First headline that is long</h3>'
             + "<p>What Happened: A passage that is long enough.</p>"
             + '<pre><code>Source: <a href="https://a.example/1">A</a></code></pre>'
-            + '<h3 class="header-anchor-post">Second \U0001F6A8 headline, long one</h3>'
+            + '<h3 class="header-anchor-post">Second 🚨 headline, long one</h3>'
             + "<p>What Happened: Another passage long enough.</p>"
             + '<pre><code>Source: <a href="https://b.example/2">B</a></code></pre>')
     got = [(r["item_section"], r["source_name"], r["source_url"]) for r in items(spark, body)]
     assert got == [("First headline that is long", "B", "https://b.example/2"),
-                   ("Second \U0001F6A8 headline, long one", "B", "https://b.example/2")]
+                   ("Second 🚨 headline, long one", "B", "https://b.example/2")]
 
 
 def test_first_paragraph_source_wins_and_last_pre_source_wins(spark):
@@ -90,7 +90,7 @@ def test_spanless_passage_of_ten_characters_is_not_taken(spark):
 
 
 def test_page_without_headers_uses_headline_categories(spark):
-    body = ('<h3 class="header-anchor-post"><strong>\U0001F4A1 Science</strong>'
+    body = ('<h3 class="header-anchor-post"><strong>💡 Science</strong>'
             "Telescope finds a new comet</h3>"
             "<p>What Happened: <span>A comet was seen.</span></p>"
             '<p>Source: <a href="https://sky.example/1">Sky Wire</a></p>'
@@ -99,6 +99,6 @@ def test_page_without_headers_uses_headline_categories(spark):
             "<div>Why It Matters: Short</div>")
     got = [(r["item_section_type"], r["item_section"], r["item_what_happened"],
              r["item_why_it_matters"], r["source_name"]) for r in items(spark, body)]
-    assert got == [("\U0001F4A1 Science", "Telescope finds a new comet", "A comet was seen.", "",
+    assert got == [("💡 Science", "Telescope finds a new comet", "A comet was seen.", "",
                     "Sky Wire"),
                    ("", "A second item without a category", "", "Short", "")]

@@ -66,3 +66,11 @@ def test_export_names():
     assert camel_case("id") == "id"
     assert export_name("story_view") == "story"
     assert export_name("entities") == "entities"
+
+
+def test_language_labels_pass_unknown_codes_through(spark):
+    from ledgerlens.operators.clean import LANGUAGE_LABELS, map_labels
+
+    df = spark.createDataFrame([("en",), ("pt",), ("de",), (None,)], "lang string")
+    got = [r["label"] for r in map_labels(df, "lang", LANGUAGE_LABELS, out="label").collect()]
+    assert got == ["English", "Portuguese", "de", None]
