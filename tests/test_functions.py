@@ -1,5 +1,7 @@
 """Column expressions and small helpers on rows the tests build."""
 
+# Names, bylines, URLs and texts in the rows built here are made up for the tests.
+
 import datetime as dt
 
 import pytest

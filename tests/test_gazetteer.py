@@ -1,5 +1,7 @@
 """Dictionary matching against a direct left-to-right scan of each text."""
 
+# Names, bylines, URLs and texts in the rows built here are made up for the tests.
+
 import collections
 import os
 

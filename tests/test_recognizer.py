@@ -1,5 +1,7 @@
 """The trained recognizer, evaluated on stories it did not see."""
 
+# Names, bylines, URLs and texts in the rows built here are made up for the tests.
+
 import os
 
 from pyspark.sql import functions as F

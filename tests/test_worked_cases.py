@@ -1,5 +1,7 @@
 """Hand-worked cases for merging, enrichment patches, entity scoring, bylines and facets."""
 
+# Names, bylines, URLs and texts in the rows built here are made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F
