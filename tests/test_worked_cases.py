@@ -196,3 +196,35 @@ def test_nest_groups_three_levels(spark):
                 for k, v in rows.items()}
     assert as_lists == {"A": [(None, [("p", [3])]), ("x", [("p", [1, 5]), ("q", [2])])],
                         "B": [("y", [(None, [4])])]}
+
+
+def test_enrichment_invariants_on_sample_tables(spark):
+    import os
+
+    from ledgerlens.operators.articles import article_results
+    from ledgerlens.operators.enrich import pending_filter
+    from ledgerlens.tables import load
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    story = load(spark, folder, "stories")
+    results = article_results(load(spark, folder, "article_captures")).checkpoint()
+    patched = apply_enrichment(story, results)
+    old = story.select("id", *[F.col(c).alias(f"o_{c}") for c in story.columns if c != "id"],
+                       pending_filter().alias("pending"))
+    both = patched.join(old, "id").join(
+        results.select(F.col("url").alias("o_source_url"), F.col("error").alias("r_error"),
+                       F.lit(True).alias("has_result")), "o_source_url", "left")
+    attempted = F.col("pending") & F.coalesce(F.col("has_result"), F.lit(False))
+    text = ["title", "body", "authors", "image", "summary"]
+    blanked = F.lit(False)
+    for c in text:
+        was = F.col(f"o_{c}").isNotNull() & (F.col(f"o_{c}") != "")
+        blanked = blanked | (was & (F.col(c).isNull() | (F.col(c) == "")))
+    assert both.filter(blanked).count() == 0
+    changed = F.lit(False)
+    for c in story.columns:
+        if c != "id":
+            changed = changed | ~F.col(c).eqNullSafe(F.col(f"o_{c}"))
+    assert both.filter(~attempted & changed).count() == 0
+    assert both.filter(attempted & ~F.col("errors").eqNullSafe(F.col("r_error"))).count() == 0
+    assert patched.count() == story.count() == patched.select("id").distinct().count()
