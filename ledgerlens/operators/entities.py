@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import present, strip_ws
 from ledgerlens.operators.ids import assign_ids
-from ledgerlens.operators.ranking import top_k
+from ledgerlens.operators.ranking import LIST_BUCKET_IDS, ordered_list, top_k
 
 # Text fields searched for entities, in processing order, with their weights.
 FIELD_WEIGHTS = {
@@ -224,19 +224,18 @@ def entity_stories(scores: DataFrame, story_entity: DataFrame) -> DataFrame:
     """Each top entity with all its story ids by descending score, ties by story id.
 
     The entity list is at most the index size, so it is broadcast and the
-    bridge is only filtered, never shuffled whole; each list is one array
-    per entity by definition.
+    bridge is only filtered, never shuffled whole. Each list is one array
+    per entity by definition; it is assembled from sorted pieces (by score
+    and story-id range), so a hot entity's sorting is spread over tasks.
     """
     top = F.broadcast(scores.select(F.col("id").alias("entity_id")))
     rows = story_entity.join(top, "entity_id", "left_semi")
-    lists = (rows.groupBy("entity_id")
-             .agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"),
-                                                      F.col("story_id").alias("i"))))
-                  .alias("_l")))
-    ids = F.transform("_l", lambda x: x["i"])
+    neg = -F.col("score")
+    lists = ordered_list(rows, ["entity_id"], [neg, F.col("story_id")], F.col("story_id"),
+                         [neg, F.floor(F.col("story_id") / F.lit(LIST_BUCKET_IDS))])
     return (scores.join(lists.withColumnRenamed("entity_id", "id"), "id", "left")
             .select("name", "type", "story_count", "total_score",
-                    F.coalesce(ids, F.array().cast("array<bigint>")).alias("story_ids"),
+                    F.coalesce(F.col("values"), F.array().cast("array<bigint>")).alias("story_ids"),
                     "id", "rank"))
 
 

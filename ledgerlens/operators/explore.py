@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import long_date, month_start, present
-from ledgerlens.operators.ranking import top_k, top_k_per_group
+from ledgerlens.operators.ranking import LIST_BUCKET_IDS, ordered_list, top_k, top_k_per_group
 
 # The categories the explorer offers as buttons, in display order.
 CONFIGURED_CATEGORIES = [
@@ -181,7 +181,9 @@ def nest_groups(stories: DataFrame, keys: Sequence[str] = ("item_section_type",
     first. The result has one row per value of the outermost key.
     """
     keys = list(keys)
-    level = stories.groupBy(*keys).agg(F.array_sort(F.collect_list(id_col)).alias("story_ids"))
+    level = ordered_list(stories, keys, [F.col(id_col)], F.col(id_col),
+                         [F.floor(F.col(id_col) / F.lit(LIST_BUCKET_IDS))]) \
+        .withColumnRenamed("values", "story_ids")
     child = "story_ids"
     for depth in range(len(keys) - 1, 0, -1):
         inner, outer = keys[depth], keys[:depth]

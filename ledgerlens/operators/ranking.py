@@ -27,3 +27,27 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("long"))
             .filter(F.col(rank_col) <= k))
+
+
+# Rows per sub-list when a group's ordered list is built in pieces.
+LIST_BUCKET_IDS = 1 << 16
+
+
+def ordered_list(df: DataFrame, group: list[str], order: list[Column], value: Column,
+                 buckets: list[Column]) -> DataFrame:
+    """Per group, the ``value`` of every row in ``order``, as one array column ``values``.
+
+    ``buckets`` must follow the order (rows of an earlier bucket come first),
+    for example a range of the leading order key. Sorted sub-lists are
+    built per (group, bucket) with map-side partial aggregation, so the
+    sorting of a hot group is spread over many tasks; the last step only
+    concatenates the group's sub-lists in bucket order.
+    """
+    keys = [b.alias(f"_b{i}") for i, b in enumerate(buckets)]
+    item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], value.alias("_v"))
+    parts = (df.groupBy(*group, *keys)
+             .agg(F.array_sort(F.collect_list(item)).alias("_s")))
+    piece = F.struct(*[F.col(f"_b{i}") for i in range(len(buckets))],
+                     F.transform("_s", lambda x: x["_v"]).alias("_vals"))
+    whole = parts.groupBy(*group).agg(F.sort_array(F.collect_list(piece)).alias("_p"))
+    return whole.select(*group, F.flatten(F.transform("_p", lambda p: p["_vals"])).alias("values"))

@@ -115,3 +115,19 @@ def test_window_distance(spark, pairs):
     want = [min(_lev(q, n[i:i + len(q)]) for i in range(max(1, len(n) - len(q) + 1)))
             for q, n in pairs]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 5), st.integers(0, 200)),
+                min_size=1, max_size=60, unique_by=lambda t: (t[0], t[2])))
+def test_ordered_list_from_pieces(spark, rows):
+    from ledgerlens.operators.ranking import ordered_list
+
+    df = spark.createDataFrame(rows, "g int, score int, id int")
+    neg = -F.col("score")
+    got = {r["g"]: list(r["values"]) for r in ordered_list(
+        df, ["g"], [neg, F.col("id")], F.col("id"), [neg, F.floor(F.col("id") / 7)]).collect()}
+    want = {}
+    for g, score, i in sorted(rows, key=lambda t: (t[0], -t[1], t[2])):
+        want.setdefault(g, []).append(i)
+    assert got == want
