@@ -13,6 +13,9 @@ prediction is a map over candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -116,3 +119,25 @@ def held_out(df: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFrame]:
     """Split by story: about 1/parts of the stories for evaluation, the rest for training."""
     test = F.pmod(F.xxhash64("story_id"), F.lit(parts)) == 0
     return df.filter(~test), df.filter(test)
+
+
+MENTION_DDL = "story_id long, field string, start int, text string, label string"
+
+
+def recognize_with(corpus: DataFrame,
+                   predict: Callable[[str], Iterable[tuple[int, str, str]]]) -> DataFrame:
+    """Mentions from a recognizer supplied by the caller, run inside the tasks.
+
+    ``corpus`` has (story_id, field, text), as :func:`entity_corpus` gives it;
+    ``predict(text)`` yields (start, span, label) for one text. The texts
+    travel to Python in Arrow batches (``mapInPandas``) and the model is
+    whatever object ``predict`` closes over, loaded once per Python worker.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [(sid, field, int(start), span, label)
+                    for sid, field, text in zip(pdf["story_id"], pdf["field"], pdf["text"])
+                    for start, span, label in predict(text)]
+            yield pd.DataFrame(rows, columns=["story_id", "field", "start", "text", "label"])
+
+    return corpus.select("story_id", "field", "text").mapInPandas(run, MENTION_DDL)

@@ -34,3 +34,22 @@ def test_candidate_spans_and_offsets(spark):
                  for r in R.candidate_spans(story).collect())
     assert got == [(0, "Talks", None), (14, "Acme Group", "between"), (29, "Bo", "and"),
                    (37, "New York", None)]
+
+
+def test_supplied_recognizer_runs_inside_tasks(spark):
+    import re
+
+    from ledgerlens.operators.entities import entity_corpus
+
+    story = spark.createDataFrame(
+        [(1, "Acme met Bo", None, None, "Zed wins", None), (2, None, "quiet day", None, None, "")],
+        "id long, item_what_happened string, item_section string, item_why_it_matters string, "
+        "title string, body string")
+
+    def capitalised(text):
+        # A stand-in model for the test: every capitalised word is a mention.
+        return [(m.start(), m.group(0), "MISC") for m in re.finditer(r"\b[A-Z]\w+", text)]
+
+    got = sorted(tuple(r) for r in R.recognize_with(entity_corpus(story), capitalised).collect())
+    assert got == [(1, "item_what_happened", 0, "Acme", "MISC"),
+                   (1, "item_what_happened", 9, "Bo", "MISC"), (1, "title", 0, "Zed", "MISC")]
