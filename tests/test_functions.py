@@ -76,3 +76,12 @@ def test_language_labels_pass_unknown_codes_through(spark):
     df = spark.createDataFrame([("en",), ("pt",), ("de",), (None,)], "lang string")
     got = [r["label"] for r in map_labels(df, "lang", LANGUAGE_LABELS, out="label").collect()]
     assert got == ["English", "Portuguese", "de", None]
+
+
+def test_command_line_lists_the_jobs():
+    from ledgerlens.__main__ import jobs
+
+    names = set(jobs())
+    assert {"publication_counts", "facet_counts", "build_entity_index", "upsert_staged_items",
+            "apply_enrichment", "ingest_post_captures", "stream_enrich_stories"} <= names
+    assert "entity_index" not in names
