@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from ledgerlens.plans import enrich, entities, explore, extract, io, merge, reports, streams
 from ledgerlens.session import build_session
 
@@ -20,7 +22,7 @@ MODULES = [reports, explore, entities, merge, enrich, extract, io, streams]
 
 
 def jobs() -> dict[str, object]:
-    """Public functions of the job modules that take (spark, folder)."""
+    """Public functions of the job modules that take (spark, folder) and return a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
@@ -28,8 +30,9 @@ def jobs() -> dict[str, object]:
                 continue
             if fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
+            if list(sig.parameters)[:2] == ["spark", "folder"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
