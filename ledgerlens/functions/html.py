@@ -16,10 +16,17 @@ with each text node stripped (``stext``).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# The flattening code runs in the executors' Python workers. Shipping this
+# module with the task (by value) means the workers need only the standard
+# library and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}

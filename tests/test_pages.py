@@ -167,3 +167,25 @@ def test_article_metadata_from_head_tags(spark, sub):
         assert row["authors"] == ", ".join(authors)
         assert row["image"] == (images[0] if images else None)
     assert seen == set(got)
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    """Page flattening runs in Python workers started outside the package's folder."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "flatten.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from ledgerlens.operators.articles import page_elements\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".getOrCreate()\n"
+        "pages = s.createDataFrame([(1, '<p>a<b>b</b></p>')], 'page_id long, html string')\n"
+        "print('ROWS', page_elements(pages).count())\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "ROWS 5" in out.stdout, out.stdout[-500:] + out.stderr[-2000:]
