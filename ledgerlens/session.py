@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive
-# execution (coalesces small shuffles, splits skewed join partitions) and
-# Arrow batches for the few Python stages.
+# execution (coalesces small shuffles, splits skewed join partitions),
+# Arrow batches for the few Python stages, and removal of checkpoint files
+# once the DataFrames that made them are gone.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
