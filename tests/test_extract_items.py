@@ -102,3 +102,17 @@ def test_page_without_headers_uses_headline_categories(spark):
     assert got == [("💡 Science", "Telescope finds a new comet", "A comet was seen.", "",
                     "Sky Wire"),
                    ("", "A second item without a category", "", "Short", "")]
+
+
+def test_post_date_falls_back_to_dated_elements(spark):
+    from ledgerlens.operators.extract import post_date
+
+    pages = spark.createDataFrame([
+        (1, '<div class="post-date"> 2025-03-07 </div><time>Mar 9, 2025</time>'),
+        (2, '<div class="post-date">yesterday</div><span class="pub-date">x</span>'
+            '<time> 12 June 2024 </time>'),
+        (3, "<p>Posted 7  Mar 2025, updated Mar 8, 2025</p>"),
+        (4, '<div class="post-date">soon</div>'),
+    ], "page_id long, html string")
+    got = {r["page_id"]: r["post_date"] for r in post_date(page_elements(pages)).collect()}
+    assert got == {1: "Mar 9, 2025", 2: "12 June 2024", 3: "Mar 8, 2025", 4: None}
