@@ -189,3 +189,76 @@ def test_workers_need_no_installed_package(tmp_path):
     out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=600)
     assert "ROWS 5" in out.stdout, out.stdout[-500:] + out.stderr[-2000:]
+
+
+class _Links(HTMLParser):
+    """Anchors with their ancestors' tags and classes, in document order."""
+
+    VOID = {"br", "img", "meta", "link", "hr", "input"}
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.stack, self.links, self._a = [], [], None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "a":
+            self._a = {"href": a.get("href"), "text": [], "anc": list(self.stack)}
+        if tag not in self.VOID:
+            self.stack.append((tag, a.get("class") or ""))
+
+    def handle_endtag(self, tag):
+        if tag == "a" and self._a is not None:
+            self.links.append(self._a)
+            self._a = None
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == tag:
+                del self.stack[i:]
+                break
+
+    def handle_data(self, data):
+        if self._a is not None:
+            self._a["text"].append(data.strip())
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_discover_post_links_by_selector_rank(spark, sub):
+    from urllib.parse import urljoin
+
+    folder = _folder(sub)
+    got = sorted((r["capture_id"], r["relative_url"], r["title"], r["url"])
+                 for r in extract.discover_post_links(spark, folder).collect())
+    want, seen = [], set()
+    for r in load(spark, folder, "page_captures").collect():
+        if (r["page_kind"] != "archive" or r["error"] is not None or r["html"] is None
+                or r["capture_id"] in seen):
+            continue
+        seen.add(r["capture_id"])
+        p = _Links()
+        p.feed(r["html"])
+        p.close()
+        best = {}
+        for pos, link in enumerate(p.links):
+            href, title = link["href"] or "", "".join(link["text"])
+            tags = [t for t, _ in link["anc"]]
+            classes = [c.split() for _, c in link["anc"]]
+            ranks = [i for i, ok in enumerate([
+                "/p/" in href, "article" in tags, any("post-preview" in c for c in classes),
+                any("entry" in c for c in classes),
+                any("post" in " ".join(c) for c in classes),
+                any("entry" in " ".join(c) for c in classes)]) if ok]
+            if not href or not title or not ranks or not _is_daily(title):
+                continue
+            key = (min(ranks), pos)
+            if href not in best or key < best[href][0]:
+                best[href] = (key, title)
+        if not best:
+            for pos, link in enumerate(p.links):
+                href, title = link["href"] or "", "".join(link["text"])
+                if title and href and ("/p/" in href or "/archive/" in href) \
+                        and _is_daily(title) and href not in best:
+                    best[href] = ((99, pos), title)
+        want += [(r["capture_id"], href, title, urljoin(r["url"], href))
+                 for href, (_, title) in best.items()]
+    assert got == sorted(want)
+    assert len(got) > 0
