@@ -262,3 +262,46 @@ def test_discover_post_links_by_selector_rank(spark, sub):
                  for href, (_, title) in best.items()]
     assert got == sorted(want)
     assert len(got) > 0
+
+
+class _Heads(HTMLParser):
+    """First h1 text (nodes stripped and joined) and the author meta content."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.h1, self.author, self._in, self._buf = None, None, False, []
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "meta" and a.get("name") == "author" and a.get("content") and not self.author:
+            self.author = a["content"]
+        if tag == "h1" and self.h1 is None:
+            self._in, self._buf = True, []
+
+    def handle_endtag(self, tag):
+        if tag == "h1" and self._in:
+            self.h1, self._in = "".join(self._buf), False
+
+    def handle_data(self, data):
+        if self._in:
+            self._buf.append(data.strip())
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_post_title_and_author(spark, sub):
+    folder = _folder(sub)
+    titles = {r["capture_id"]: r["post_title"] for r in extract.post_title(spark, folder).collect()}
+    authors = {r["capture_id"]: r["post_author"] for r in extract.post_author(spark, folder).collect()}
+    checked = 0
+    for r in load(spark, folder, "page_captures").collect():
+        if r["page_kind"] != "post" or r["error"] is not None or r["html"] is None:
+            continue
+        p = _Heads()
+        p.feed(r["html"])
+        p.close()
+        if p.h1:
+            assert titles[r["capture_id"]] == p.h1
+        if p.author:
+            assert authors[r["capture_id"]] == p.author
+            checked += 1
+    assert checked > 0
