@@ -26,7 +26,7 @@ from ledgerlens.llm.text_blocks import text_slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 NO_PAIR = np.int32(2**31 - 1)
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -238,7 +238,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         token_bytes = {rank: raw for raw, rank in encoder.table.ranks.items()}.__getitem__
         gc.disable()  # the encoder's many small objects form no cycles
         for batch in batches:
-            for part in text_slices(batch, "text", 8 << 20):
+            for part in text_slices(batch, "text", 4 << 20):
                 packed = encoder.encode(part.column("text").to_pylist())
                 columns = [part.column("id"), id_lists(packed)]
                 names = ["id", "ids"]

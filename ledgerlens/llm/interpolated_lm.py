@@ -25,7 +25,7 @@ from ledgerlens.session import checkpointed
 
 CONTEXTS = 1 << 16
 FREQUENT = 2048  # a word with more than 1/FREQUENT of all tokens is dealt by context too
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_000_000
 CLASSES, STEPS = 48, 64  # context-frequency classes; half-powers of two in the histogram
 END = b""  # the token after a text's last word, and the context of its first
 
@@ -129,21 +129,19 @@ class _Part:
     """All occurrences of a part's words, with their counts in the training texts."""
 
     def __init__(self, blocks: list[tuple[int, bytes]], known: dict) -> None:
-        words, contexts, texts, rows = [], [], [], []
-        for first, blob in blocks:
-            distinct, counts, context, text = _unpack(blob)
-            words.append(np.repeat(distinct, counts))
-            contexts.append(context)
-            texts.append((text & 1).astype(bool))
-            rows.append(first + (text >> 1).astype(np.int64))
-        self.learn, self.row = np.concatenate(texts), np.concatenate(rows)
-        context = np.concatenate(contexts).astype(np.int64)
-        distinct, word = np.unique(np.concatenate(words), return_inverse=True)
+        unpacked = [(first, *_unpack(blob)) for first, blob in blocks]
+        distinct = np.unique(np.concatenate([u[1] for u in unpacked]))
+        word = np.concatenate([np.repeat(np.searchsorted(distinct, kinds).astype(np.int32), counts)
+                               for _, kinds, counts, _, _ in unpacked])
+        context = np.concatenate([u[3] for u in unpacked])
+        self.learn = np.concatenate([(u[4] & 1).astype(bool) for u in unpacked])
+        self.row = np.concatenate([u[0] + (u[4] >> 1).astype(np.int64) for u in unpacked])
+        del unpacked
         alone = np.bincount(word, self.learn, len(distinct))
         at = np.minimum(np.searchsorted(known["words"], distinct), len(known["words"]) - 1)
         if len(known["words"]):  # only some contexts of these words are here
             alone = np.where(known["words"][at] == distinct, known["counts"][at], alone)
-        _, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
+        _, pair = np.unique(word.astype(np.int64) * CONTEXTS + context, return_inverse=True)
         self.pair = np.bincount(pair, self.learn)[pair]
         self.word, self.context = alone[word], known["contexts"][context]
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.byte_bpe import id_lists, split_at_spaces
 from ledgerlens.llm.text_blocks import text_slices
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         encoder, end = PieceEncoder(definition.value), end_id.to_bytes(4, "little")
         gc.disable()  # the encoder's many small objects form no cycles
         for batch in batches:
-            for part in text_slices(batch, "text", 8 << 20):
+            for part in text_slices(batch, "text", 4 << 20):
                 ids = id_lists(encoder.encode(part.column("text").to_pylist(), end))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
         gc.enable()
