@@ -31,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
 SKIP_TEXT_TAGS = {"script", "style"}
+# Tags that may stand before the body; any other, or text, begins it.
+BEFORE_BODY = {"html", "head", "title", "meta", "link", "base", "script", "style", "noscript",
+               "template", "body"}
+LISTS = {"li", "ul", "ol"}
 CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure",
             "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main",
             "nav", "ol", "p", "pre", "section", "table", "ul"}
@@ -58,6 +62,7 @@ class _Flattener(HTMLParser):
         self.raw: list[str] = []
         self.stripped: list[str] = []
         self.stack: list[tuple[int, int]] = []  # (row index, first text index)
+        self.in_body = False
         self._open(("#document", {}))
 
     def _open(self, tag_attrs: tuple[str, dict]) -> None:
@@ -89,11 +94,17 @@ class _Flattener(HTMLParser):
         return [self.rows[i][4] for i, _ in self.stack]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in BEFORE_BODY:
+            self._begin_body()
+        elif tag == "body":
+            if self.in_body:
+                return
+            self.in_body = True
         open_tags = self._open_tags()
         if tag in CLOSES_P and "p" in open_tags:
             self._close_until("p")
-        elif tag == "li" and "li" in open_tags:
-            self._close_until("li")
+        elif tag == "li" and next((t for t in reversed(open_tags) if t in LISTS), "") == "li":
+            self._close_until("li")  # but not the item that holds this item's list
         values = {k.lower(): ("" if v is None else v) for k, v in attrs}
         self._open((tag, values))
         if tag in VOID_TAGS:
@@ -109,9 +120,19 @@ class _Flattener(HTMLParser):
             return
         self._close_until(tag)
 
+    def _begin_body(self) -> None:
+        """Open the body if the page has not: its tag may be left out."""
+        if not self.in_body:
+            self.in_body = True
+            self._close_until("head")
+            self._open(("body", {}))
+
     def handle_data(self, data: str) -> None:
-        if self.stack and self.rows[self.stack[-1][0]][4] in SKIP_TEXT_TAGS:
+        holder = self.rows[self.stack[-1][0]][4]
+        if holder in SKIP_TEXT_TAGS:
             return
+        if holder in ("#document", "html", "head") and data.strip():
+            self._begin_body()
         parent = self.stack[-1][0]
         anc_tags = [self.rows[i][4] for i, _ in self.stack]
         anc_cls = [self.rows[i][5].get("class") or "" for i, _ in self.stack]

@@ -106,7 +106,7 @@ def main_text(elements: DataFrame, max_link_density: float = MAX_LINK_DENSITY) -
     texts = elements.filter((F.col("tag") == "#text") & F.array_contains("anc_tags", "p"))
     p_pos = F.element_at("anc_pos", F.array_position("anc_tags", "p").cast("int"))
     in_link = F.array_contains(F.slice("anc_tags", F.array_position("anc_tags", "p").cast("int"),
-                                       F.lit(1000)), "a")
+                                       F.size("anc_tags")), "a")
     chars = texts.select("page_id", p_pos.alias("p_pos"), "anc_pos", "pos", "text",
                          F.length("text").alias("n"), in_link.alias("in_link"))
     rooted = chars.join(roots, "page_id").filter(F.array_contains("anc_pos", F.col("root_pos")))
@@ -173,9 +173,13 @@ def extract_articles(pages: DataFrame, id_col: str = "capture_id") -> DataFrame:
     meta = article_metadata(elements)
     body = main_text(elements)
     summary = summarize(body, meta.select("page_id", "title"))
-    out = (meta.join(body, "page_id", "left").join(summary, "page_id", "left")
-           .select(F.col("page_id").alias(id_col), "title",
-                   F.coalesce(F.col("body"), F.lit("")).alias("body"), "authors", "image",
+    # A page without head tags or headings has text all the same.
+    parsed = elements.filter(F.col("tag") == "#document").select("page_id")
+    out = (parsed.join(meta, "page_id", "left").join(body, "page_id", "left")
+           .join(summary, "page_id", "left")
+           .select(F.col("page_id").alias(id_col), F.coalesce("title", F.lit("")).alias("title"),
+                   F.coalesce(F.col("body"), F.lit("")).alias("body"),
+                   F.coalesce("authors", F.lit("")).alias("authors"), "image",
                    "publish_date", "summary"))
     return out
 

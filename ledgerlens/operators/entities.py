@@ -188,22 +188,13 @@ def build_entities(scored: DataFrame) -> DataFrame:
                            F.lit(True).alias("active"))
 
 
-# Largest entity table that is shipped to every task for the bridge join.
-BROADCAST_ENTITY_LIMIT = 2_000_000
-
-
-def link_story_entities(scored: DataFrame, entity: DataFrame,
-                        broadcast_limit: int = BROADCAST_ENTITY_LIMIT) -> DataFrame:
+def link_story_entities(scored: DataFrame, entity: DataFrame) -> DataFrame:
     """The bridge: scored rows with names resolved to entity ids.
 
-    The entity table is counted first: up to ``broadcast_limit`` rows it
-    is broadcast, so the scored rows are never shuffled and a hot entity
-    costs nothing extra. Beyond that both sides are shuffled on (name,
-    type), and adaptive execution splits the partition of a hot entity.
+    Spark chooses the join by the tables' sizes; adaptive execution splits the partition of
+    an entity that very many stories mention.
     """
     ids = entity.select(F.col("id").alias("entity_id"), "name", "type")
-    if ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
     return (scored.join(ids, ["name", "type"])
             .select("story_id", "entity_id", "name", "type", "score",
                     *[f"in_{f}" for f in FIELDS]))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import present
+from ledgerlens.functions import present, strip_ws
 from ledgerlens.operators.articles import content_root
 from ledgerlens.session import checkpointed
 
@@ -31,7 +31,7 @@ MIN_HEADLINE_CHARS = 20
 MIN_PASSAGE_CHARS = 10
 PLATFORM_DOMAIN = "newsplatform.example"
 PROFILE_HREF = "/@"
-URL_PATTERN = r"https?://[^\s<>\"]+"
+URL_PATTERN = r"(?U)https?://[^\s<>\"]+"  # \s with no-break spaces
 
 ITEM_COLUMNS = ["item_section_type", "item_section", "item_what_happened",
                 "item_why_it_matters", "source_name", "source_url"]
@@ -139,10 +139,26 @@ def root_elements(elements: DataFrame) -> DataFrame:
             .filter(F.array_contains("anc_pos", F.col("root_pos"))).drop("root_pos"))
 
 
+def inline_categories(content: DataFrame) -> DataFrame:
+    """Item headings that carry their category: (page_id, heading_pos, pos, category).
+
+    Such an ``h3`` holds a ``strong`` with the category and the headline beside it.
+    """
+    strong = (content.filter((F.col("tag") == "strong") & F.col("stext").rlike(SECTION_PATTERN))
+              .select("page_id", nearest_ancestor("h3").alias("heading_pos"), "pos",
+                      F.col("stext").alias("category")))
+    heading = content.filter(F.col("tag") == "h3").select(
+        "page_id", F.col("pos").alias("heading_pos"), F.col("stext").alias("_all"))
+    return (strong.join(heading, ["page_id", "heading_pos"])
+            .filter(F.col("_all") != F.col("category")).drop("_all"))
+
+
 def section_headers(content: DataFrame) -> DataFrame:
     """Category headers per page: ``strong`` elements first; only when a page has none,
     ``h2``, ``h3`` and ``h4`` (in that tag order). The first of each distinct text is kept.
 
+    A category inside an item heading is that item's own, not a header.
+
     Returns page_id, pos, tag, label, anchor_pos (the block that opens the section:
     the strong's parent, or the heading) and anchor_parent.
     """
@@ -152,6 +168,10 @@ def section_headers(content: DataFrame) -> DataFrame:
     tier = F.when(strong, 0).when(heading, 1)
     cands = (content.select("page_id", "pos", "tag", "stext", "parent_pos", "anc_pos",
                             tier.alias("tier")).filter(F.col("tier").isNotNull()))
+    inline = inline_categories(content)
+    own = inline.select("page_id", "pos").unionByName(
+        inline.select("page_id", F.col("heading_pos").alias("pos"))).distinct()
+    cands = cands.join(own, ["page_id", "pos"], "left_anti")
     best = Window.partitionBy("page_id")
     order = F.when(F.col("tier") == 0, F.lit("")).otherwise(F.col("tag"))
     kept = (cands.withColumn("_min_tier", F.min("tier").over(best))
@@ -238,7 +258,7 @@ def segment_items(content: DataFrame, sectioned: DataFrame) -> DataFrame:
 
 
 def _passage(label: str) -> Column:
-    return F.regexp_replace(F.col("stext"), rf"(?i)^.*?{label}:?\s*", "")
+    return F.regexp_replace(F.col("stext"), rf"(?iU)^.*?{label}:?\s*", "")
 
 
 def item_fields(content: DataFrame, item_blocks: DataFrame) -> DataFrame:
@@ -305,9 +325,9 @@ def item_source(content: DataFrame, fields: DataFrame,
          .join(codes, ["page_id", "block_pos"], "left"))
     tag = F.col("tag")
     source_text = F.regexp_replace(F.when(tag == "pre", F.col("_code_text"))
-                                   .otherwise(F.col("stext")), r"(?i)^.*?Source:?\s*", "")
+                                   .otherwise(F.col("stext")), r"(?iU)^.*?Source:?\s*", "")
     text_url = F.nullif(F.regexp_extract(source_text, URL_PATTERN, 0), F.lit(""))
-    text_name = F.trim(F.regexp_replace(source_text, URL_PATTERN, ""))
+    text_name = strip_ws(F.regexp_replace(source_text, URL_PATTERN, ""))
     pre_link = F.when(tag == "pre", F.col("_pre_a")).when(tag == "code", F.col("_code_a"))
     kind = (F.when((tag == "pre") & F.col("_code_text").isNotNull(), F.lit("over"))
             .when((tag == "p") & F.col("stext").contains("Source"), F.lit("p"))
@@ -342,12 +362,12 @@ def item_source(content: DataFrame, fields: DataFrame,
                          F.col("s.url").alias("source_url"))
 
 
-def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
-    """Items of pages with category headers: one row per item with its six fields."""
-    content = root_elements(elements)
-    headers = section_headers(content)
-    sectioned = assign_sections(content, headers)
-    item_blocks = segment_items(content, sectioned)
+def complete_items(content: DataFrame, item_blocks: DataFrame,
+                   platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
+    """One row per item with its six fields, from the blocks that each item owns.
+
+    Items without any passage are dropped.
+    """
     fields = item_fields(content, item_blocks)
     passages = (fields.groupBy("page_id", "item_pos", "item_section_type", "item_section")
                 .agg(F.min_by("_what", F.when(F.col("_what").isNotNull(), F.col("block_pos")))
@@ -364,23 +384,29 @@ def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN)
             .filter((F.col("item_what_happened") != "") | (F.col("item_why_it_matters") != "")))
 
 
+def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
+    """Items of pages with category headers."""
+    content = root_elements(elements)
+    sectioned = assign_sections(content, section_headers(content))
+    return complete_items(content, segment_items(content, sectioned), platform_domain)
+
+
 def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
     """Items of pages where no category header is found.
 
-    Headlines are ``h3`` elements carrying the anchor class, in document
-    order. One whose text starts like a category header sets the running
-    category; in an item heading a ``strong`` holds the category and the
-    rest is the headline (20 characters of full text are enough). An item
-    owns the following siblings up to the next eligible ``h3`` or
-    header-like block, which also sets the running category. Passages are
-    tested independently (a ``p`` without a ``span`` gives nothing) and the
-    first linked source wins.
+    Headlines are ``h3`` elements carrying the anchor class. A ``strong`` in one holds the
+    item's category and the rest is the headline (20 characters of either the rest or the
+    full text are enough); without it, the category is the last header-like text before the
+    item. An item owns the following siblings up to the next eligible ``h3`` or header-like
+    block.
     """
     content = root_elements(elements)
     headed = section_headers(content).select("page_id").distinct()
     content = content.join(headed, "page_id", "left_anti")
-    starts_like_header = F.col("stext").rlike("^" + SECTION_PATTERN)
-    anchor_h3 = (F.col("tag") == "h3") & _cls().contains(ITEM_CLASS)
+    inline = inline_categories(content).groupBy(
+        "page_id", F.col("heading_pos").alias("pos")).agg(F.lit(True).alias("inline"))
+    content = content.join(inline, ["page_id", "pos"], "left")
+    header_like = F.col("stext").rlike("^" + SECTION_PATTERN) & F.col("inline").isNull()
     strongs = _first_descendant_text(content, "strong", "h3", "_strong")
     rest = (content.filter((F.col("tag") == "#text") & F.array_contains("anc_tags", "h3")
                            & ~F.array_contains("anc_tags", "strong"))
@@ -388,87 +414,38 @@ def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAI
                     "stext")
             .groupBy("page_id", "pos")
             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_t", "stext"))),
-                                          lambda x: x["stext"]), "").alias("_rest")))
-    heads = (content.filter(anchor_h3).join(strongs, ["page_id", "pos"], "left")
-             .join(rest, ["page_id", "pos"], "left"))
-    strong_text = F.col("_strong.stext")
-    headline = F.when(strong_text.isNotNull(), F.coalesce("_rest", F.lit(""))) \
+                                          lambda x: x["stext"]), " ").alias("_rest")))
+    heads = (content.filter((F.col("tag") == "h3") & _cls().contains(ITEM_CLASS) & ~header_like)
+             .join(strongs, ["page_id", "pos"], "left").join(rest, ["page_id", "pos"], "left"))
+    category = F.col("_strong.stext")
+    headline = F.when(category.isNotNull(), strip_ws(F.coalesce("_rest", F.lit("")))) \
         .otherwise(F.col("stext"))
-    items = (heads.filter(~starts_like_header)
-             .select("page_id", "parent_pos", F.col("pos").alias("item_pos"),
-                     strong_text.alias("_strong_type"), headline.alias("item_section"),
-                     F.col("stext").alias("_full"))
-             .filter((F.length("item_section") >= MIN_HEADLINE_CHARS)
-                     | (F.length("_full") >= MIN_HEADLINE_CHARS)))
+    items = (heads.filter((F.length(headline) >= MIN_HEADLINE_CHARS)
+                          | (F.length("stext") >= MIN_HEADLINE_CHARS))
+             .select("page_id", "pos", category.alias("_category"),
+                     headline.alias("item_section")))
     cls = F.trim(_cls())
     eligible = (F.col("tag") == "h3") & ((cls == "") | has_class(ITEM_CLASS))
     later = Window.partitionBy("page_id", "parent_pos").orderBy("pos") \
         .rowsBetween(1, Window.unboundedFollowing)
-    sibs = (content.join(items.select("page_id", "parent_pos").distinct(),
-                         ["page_id", "parent_pos"], "left_semi")
-            .withColumn("_stop", F.when(eligible | starts_like_header, F.col("pos")))
-            .withColumn("_next_stop", F.min("_stop").over(later)))
-    spans = _first_descendant_text(content, "span", "p", "_span")
-    pre_links = _first_descendant_text(content, "a", "pre", "_pre_a",
-                                       extra=F.col("attrs")["href"].isNotNull() & under("code"))
-    p_links = _first_descendant_text(content, "a", "p", "_p_a",
-                                     extra=F.col("attrs")["href"].isNotNull())
-    blocks = (sibs.join(spans, ["page_id", "pos"], "left").join(pre_links, ["page_id", "pos"], "left")
-              .join(p_links, ["page_id", "pos"], "left"))
-    item_stop = (sibs.select("page_id", F.col("pos").alias("item_pos"),
-                             F.col("_next_stop").alias("stop_pos")))
-    owned_items = items.join(item_stop, ["page_id", "item_pos"])
-    b = blocks.select("page_id", "parent_pos", F.col("pos").alias("block_pos"), "tag", "stext",
-                      "_span", "_pre_a", "_p_a")
-    cond = ((owned_items["page_id"] == b["page_id"]) & (owned_items["parent_pos"] == b["parent_pos"])
-            & (b["block_pos"] > owned_items["item_pos"])
-            & (b["block_pos"] < F.coalesce(owned_items["stop_pos"], F.lit(2 ** 31 - 1))))
-    owned = owned_items.join(b, cond, "left").select(
-        owned_items["page_id"], "item_pos", "_strong_type", "item_section", "block_pos",
-        "tag", "stext", "_span", "_pre_a", "_p_a")
-    is_p = F.col("tag") == "p"
-
-    def passage(label: str) -> tuple[Column, Column]:
-        after = _passage(label)
-        found = F.col("stext").contains(label) & (
-            (is_p & F.col("_span").isNotNull()) | (~is_p & (after != "")))
-        return found, F.when(is_p, F.col("_span.stext")).otherwise(after)
-
-    what_found, what = passage("What Happened")
-    why_found, why = passage("Why It Matters")
-    pre_url = F.when(F.col("tag") == "pre", F.col("_pre_a.attrs")["href"])
-    p_url = F.col("_p_a.attrs")["href"]
-    p_ok = (is_p & F.col("stext").contains("Source") & F.coalesce(p_url, F.lit("")).rlike(".")
-            & ~p_url.startswith("#") & ~p_url.contains(platform_domain))
-    src = (F.when(F.coalesce(pre_url, F.lit("")) != "",
-                  F.struct(pre_url.alias("url"), F.col("_pre_a.stext").alias("name")))
-           .when(p_ok, F.struct(p_url.alias("url"), F.col("_p_a.stext").alias("name"))))
-    per_item = owned.groupBy("page_id", "item_pos", "_strong_type", "item_section").agg(
-        F.min_by(what, F.when(what_found, F.col("block_pos"))).alias("item_what_happened"),
-        F.min_by(why, F.when(why_found, F.col("block_pos"))).alias("item_why_it_matters"),
-        F.min_by(src, F.when(src.isNotNull(), F.col("block_pos"))).alias("_src"))
-    # Running category: header-like anchor headings and the header-like blocks that
-    # ended an item, filled forward in document order.
-    events = (heads.filter(starts_like_header).select("page_id", "pos", "stext")
-              .unionByName(sibs.filter(starts_like_header).select("page_id", "pos", "stext"))
-              .select("page_id", "pos", F.col("stext").alias("_event"),
-                      F.lit(None).cast("int").alias("item_pos")))
-    marks = per_item.select("page_id", F.col("item_pos").alias("pos"),
-                            F.lit(None).cast("string").alias("_event"), "item_pos")
     before = Window.partitionBy("page_id").orderBy("pos") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (events.unionByName(marks)
-               .withColumn("_section", F.last("_event", ignorenulls=True).over(before))
-               .filter(F.col("item_pos").isNotNull()).select("page_id", "item_pos", "_section"))
-    out = per_item.join(running, ["page_id", "item_pos"], "left").select(
-        "page_id", "item_pos",
-        F.coalesce("_strong_type", "_section", F.lit("")).alias("item_section_type"),
-        "item_section",
-        F.coalesce("item_what_happened", F.lit("")).alias("item_what_happened"),
-        F.coalesce("item_why_it_matters", F.lit("")).alias("item_why_it_matters"),
-        F.coalesce(F.col("_src.name"), F.lit("")).alias("source_name"),
-        F.coalesce(F.col("_src.url"), F.lit("")).alias("source_url"))
-    return out.filter((F.col("item_what_happened") != "") | (F.col("item_why_it_matters") != ""))
+    placed = (content.filter(~F.col("tag").startswith("#"))
+              .withColumn("_stop", F.min(F.when(eligible | header_like, F.col("pos"))).over(later))
+              .withColumn("_running", F.last(F.when(header_like, F.col("stext")), True)
+                          .over(before)))
+    starts = items.join(placed.select("page_id", "pos", "parent_pos", "_stop", "_running"),
+                        ["page_id", "pos"]).select(
+        "page_id", "parent_pos", F.col("pos").alias("item_pos"), "_stop", "item_section",
+        F.coalesce("_category", "_running", F.lit("")).alias("item_section_type"))
+    blocks = placed.select("page_id", "parent_pos", F.col("pos").alias("block_pos"), "tag",
+                           "stext", "attrs")
+    owned = starts.join(blocks, ["page_id", "parent_pos"]).filter(
+        (F.col("block_pos") > F.col("item_pos"))
+        & (F.col("_stop").isNull() | (F.col("block_pos") < F.col("_stop"))))
+    return complete_items(content.drop("inline"), owned.select(
+        "page_id", "item_pos", "item_section_type", "item_section", "block_pos", "tag", "stext",
+        "attrs"), platform_domain)
 
 
 def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:

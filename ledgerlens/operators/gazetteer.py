@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.entities import FIELDS, entity_corpus
 
 ALNUM = r"[\p{L}\p{N}]"
-PIECES = r"(?<=[^\p{L}\p{N}])|(?=[^\p{L}\p{N}])"
+PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]"
 
 
 def pieces(c: Column) -> Column:
     """Maximal letter/digit runs and single other characters, in order."""
-    return F.filter(F.split(c, PIECES), lambda p: p != "")
+    return F.regexp_extract_all(c, F.lit(PIECES), F.lit(0))  # whole code points, emoji too
 
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:

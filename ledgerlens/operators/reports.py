@@ -65,9 +65,10 @@ def _bodies(story: DataFrame) -> DataFrame:
 
 def longest_bodies(story: DataFrame, k: int = 10) -> DataFrame:
     """The k longest present bodies with a 100-character preview ending in '...'."""
-    ranked = top_k(_bodies(story), k, [F.desc("body_length"), F.asc("id")])
+    previews = _bodies(story).withColumn("body", F.substring("body", 1, 100))
+    ranked = top_k(previews, k, [F.desc("body_length"), F.asc("id")])
     return ranked.select("rank", "id", "source_name", "body_length",
-                         F.concat(F.substring("body", 1, 100), F.lit("...")).alias("body_preview"))
+                         F.concat("body", F.lit("...")).alias("body_preview"))
 
 
 def shortest_bodies(story: DataFrame, k: int = 10) -> DataFrame:

@@ -19,9 +19,3 @@ def reference_sql(name: str) -> str:
     """The SQL statement of ``<name>.sql`` in this package, placeholders inlined."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)).strip().rstrip(";"), text)
-
-
-def available_sql() -> list[str]:
-    """Names of all SQL statements shipped in this package."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql"))

@@ -24,7 +24,9 @@ def _successful(spark: SparkSession, folder: str, kind: str | None) -> DataFrame
 
 
 def _elements(spark: SparkSession, folder: str, kind: str | None = "post") -> DataFrame:
-    return flatten(_successful(spark, folder, kind), id_col="capture_id")
+    """Element rows, stored once: most rules read them several times, and each page should
+    be parsed only once."""
+    return checkpointed(flatten(_successful(spark, folder, kind), id_col="capture_id"))
 
 
 def _with_url(spark: SparkSession, folder: str, df: DataFrame, kind: str | None = "post"):
@@ -33,7 +35,8 @@ def _with_url(spark: SparkSession, folder: str, df: DataFrame, kind: str | None
 
 
 def page_elements(spark: SparkSession, folder: str) -> DataFrame:
-    return _elements(spark, folder, None).withColumnRenamed("page_id", "capture_id")
+    rows = flatten(_successful(spark, folder, None), id_col="capture_id")
+    return rows.withColumnRenamed("page_id", "capture_id")
 
 
 def post_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +70,7 @@ def assign_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _item_blocks(spark: SparkSession, folder: str):
-    content = extract.root_elements(checkpointed(_elements(spark, folder)))
+    content = extract.root_elements(_elements(spark, folder))
     sectioned = extract.assign_sections(content, extract.section_headers(content))
     return content, extract.segment_items(content, sectioned)
 

@@ -79,11 +79,6 @@ def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     """Where jobs write their table snapshots.
 

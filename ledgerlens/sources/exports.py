@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import ENTITY_EXPORT, STORY_EXPORT
@@ -31,22 +31,25 @@ def export_name(view_name: str) -> str:
     return view_name[:-5] if view_name.endswith("_view") else view_name
 
 
+def _write_both(rows: DataFrame, kind: str, options: dict[str, str], path: str) -> int:
+    """Write ``rows`` plain and gzip-compressed; returns their number, counted on the way."""
+    counted = Observation()
+    watched = rows.observe(counted, F.count(F.lit(1)).alias("n"))
+    watched.write.mode("errorifexists").options(**options).format(kind).save(path)
+    (rows.write.mode("errorifexists").options(**options, compression="gzip").format(kind)
+     .save(f"{path}.gz"))
+    log.info("exported %d rows to %s", counted.get["n"], path)
+    return counted.get["n"]
+
+
 def export_view_csv(df: DataFrame, out_dir: str, name: str) -> int:
     """Write ``df`` with camelCase headers to ``<out_dir>/<name>.csv`` and
     ``<out_dir>/<name>.csv.gz``; returns the row count. Empty input writes nothing."""
-    renamed = df.toDF(*[camel_case(c) for c in df.columns]).persist()
-    try:
-        n = renamed.count()
-        if n == 0:
-            return 0
-        opts = dict(WRITE_OPTIONS, timestampNTZFormat=TIMESTAMP_FORMAT)
-        renamed.write.mode("errorifexists").options(**opts).csv(f"{out_dir}/{name}.csv")
-        (renamed.write.mode("errorifexists").options(**opts).option("compression", "gzip")
-         .csv(f"{out_dir}/{name}.csv.gz"))
-        log.info("exported %d rows to %s", n, name)
-        return n
-    finally:
-        renamed.unpersist()
+    if df.isEmpty():
+        return 0
+    return _write_both(df.toDF(*[camel_case(c) for c in df.columns]), "csv",
+                       dict(WRITE_OPTIONS, timestampNTZFormat=TIMESTAMP_FORMAT),
+                       f"{out_dir}/{name}.csv")
 
 
 def read_story_export(spark: SparkSession, path: str) -> DataFrame:
@@ -63,17 +66,10 @@ def export_entities_json(index: DataFrame, out_dir: str, name: str = "entities")
     """
     rows = (index.orderBy(F.desc("total_score"), F.asc("id"))
             .select("name", "type",
-                    F.coalesce(F.col("story_ids"), F.array().cast("array<bigint>")).alias("storyIds"))
-            .persist())
-    try:
-        n = rows.count()
-        opts = {"ignoreNullFields": "false", "encoding": "UTF-8"}
-        rows.write.mode("errorifexists").options(**opts).json(f"{out_dir}/{name}.json")
-        (rows.write.mode("errorifexists").options(**opts).option("compression", "gzip")
-         .json(f"{out_dir}/{name}.json.gz"))
-        return n
-    finally:
-        rows.unpersist()
+                    F.coalesce(F.col("story_ids"), F.array().cast("array<bigint>"))
+                    .alias("storyIds")))
+    return _write_both(rows, "json", {"ignoreNullFields": "false", "encoding": "UTF-8"},
+                       f"{out_dir}/{name}.json")
 
 
 def read_entity_export(spark: SparkSession, out_dir: str, name: str = "entities") -> DataFrame:

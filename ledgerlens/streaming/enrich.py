@@ -12,6 +12,8 @@ the state are rewritten only in the parts a batch touches.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
@@ -22,7 +24,8 @@ from ledgerlens.operators.articles import extract_articles
 from ledgerlens.schemas import ARTICLE_CAPTURES
 from ledgerlens.session import checkpointed
 from ledgerlens.sources.partitioned import PartitionedTable, url_part
-from ledgerlens.streaming.ingest import batch_version, ensure_started, story_table
+from ledgerlens.streaming.ingest import (batch_version, ensure_started, story_table,
+                                         stream_name)
 
 CONTENT = ["title", "body", "authors", "image", "publish_date", "summary"]
 
@@ -61,18 +64,21 @@ def _choice(latest: DataFrame) -> DataFrame:
 
 
 def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
-                 state: PartitionedTable) -> None:
+                 state: PartitionedTable, stream: str = "enrich") -> None:
     """Merge the batch's captures into the state and patch stories whose URL's chosen
     capture changed.
 
     A chosen capture is either one of the batch's own (its page was parsed
     now) or a fallback from an earlier batch that a newly arrived refused
-    primary brings into play; fallbacks therefore keep their extracted
-    article in the state, primaries do not need to.
+    primary brings into play. The state keeps every capture's article, for
+    that case and for stories that are loaded after it.
+
+    Stories are committed before the state. A batch that was stopped in
+    between finds the state as it was, sees the same changes and completes it.
     """
     spark = captures.sparkSession
-    version = batch_version(batch_id)
-    if stories.has_version(spark, version):
+    version = batch_version(stream, batch_id)
+    if state.has_version(spark, version):
         return
     batch = captures.dropDuplicates(["capture_id"])
     slim = _latest(batch.select("url", "tier", "capture_id", "fetched_at", "error",
@@ -100,14 +106,40 @@ def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
     hit = (story.filter(enrich.pending_filter()).select("id", "source_url")
            .join(changed.select(F.col("url").alias("source_url")), "source_url", "left_semi"))
     ranges = stories.parts_of(hit)
-    keep_content = F.col("tier") == "fallback"
-    stored = merged.select(*[F.when(keep_content, F.col(c)).alias(c) if c in CONTENT else F.col(c)
-                             for c in STATE_COLUMNS])
     untouched = (state.read(spark, buckets).join(urls, "url", "left_anti")
                  if state.layout(spark) is not None else spark.createDataFrame([], STATE))
-    state.write(untouched.unionByName(stored), version, parts=buckets, key=["url", "tier"])
-    patched = enrich.apply_enrichment(stories.read(spark, ranges), results)
-    stories.write(patched, version, parts=ranges, key=["id"])
+    next_state = untouched.unionByName(merged.select(*STATE_COLUMNS))
+    if not stories.has_version(spark, version):
+        patched = enrich.apply_enrichment(stories.read(spark, ranges), results)
+        stories.write(patched, version, parts=ranges, key=["id"])
+    state.write(next_state, version, parts=buckets, key=["url", "tier"])
+
+
+def enrich_late_stories(spark: SparkSession, stories: PartitionedTable,
+                        state: PartitionedTable) -> None:
+    """Patch stories that were loaded after the captures of the articles they cite.
+
+    These are pending stories that no result has touched yet. Patching them again changes
+    nothing, so a stopped run can simply be repeated.
+    """
+    if state.layout(spark) is None:
+        return
+    untouched = F.col("errors").isNull()
+    for column in CONTENT:
+        untouched = untouched & F.col(column).isNull()
+    choice = _choice(state.read(spark))
+    cited = choice.select(F.col("url").alias("source_url"))
+    late = (stories.read(spark).filter(enrich.pending_filter() & untouched)
+            .select("id", "source_url").join(cited, "source_url", "left_semi"))
+    ranges = stories.parts_of(late)
+    if not ranges:
+        return
+    rows = stories.read(spark, ranges)
+    waiting = rows.filter(F.coalesce(enrich.pending_filter() & untouched, F.lit(False)))
+    others = rows.join(waiting.select("id"), "id", "left_anti")
+    patched = enrich.apply_enrichment(waiting, choice.select("url", *CONTENT, "error"))
+    stories.write(others.select(*rows.columns).unionByName(patched.select(*rows.columns)),
+                  f"late-{time.time_ns()}", parts=ranges, key=["id"])
 
 
 def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, state_path: str,
@@ -115,11 +147,13 @@ def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, stat
     """Run the enrichment stream over the capture files present; return the story table."""
     stories, state = story_table(story_path), state_table(state_path)
     ensure_started(stories, initial)
+    name = stream_name("enrich", checkpoint)
     stream = (spark.readStream.schema(ARTICLE_CAPTURES)
               .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob))
     query = (stream.writeStream.trigger(availableNow=True)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, i: enrich_batch(df, i, stories, state))
+             .foreachBatch(lambda df, i: enrich_batch(df, i, stories, state, name))
              .start())
     query.awaitTermination()
+    enrich_late_stories(spark, stories, state)
     return stories.read(spark)
