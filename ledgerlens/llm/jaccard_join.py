@@ -195,23 +195,25 @@ def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """(node, root): each linked node with the smallest node of its component.
 
-    Every round points nodes at the smallest neighbour and links what pointed at them,
-    halving distances, until nothing changes.
+    Alternates two moves until nothing changes (Kiveris et al., 2014): every node hands its
+    larger neighbours to the smallest node it knows, then its smaller ones. Distances shrink
+    quickly, and only one star around each component's smallest node stays as it is.
     """
-    edges = checkpointed(links.select("a", "b").filter("a <> b").distinct())
+    edges = checkpointed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                         .filter("a <> b").distinct())
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-            F.col("a").alias("node"), F.least("a", "m").alias("root"))
-        # Each edge becomes a link between the two ends' smallest neighbours, and each node
-        # keeps a link to its own.
-        moved = (edges.join(least.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
-                 .join(least.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
-                 .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")))
-        kept = least.select(F.col("root").alias("a"), F.col("node").alias("b"))
-        following = checkpointed(moved.unionByName(kept).filter("a <> b").distinct())
+        least = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                 .groupBy("a").agg(F.min("b").alias("near")))
+        large = checkpointed(edges.join(least, "a").select(
+            F.least("a", "near").alias("a"), "b").distinct())
+        low = large.groupBy("b").agg(F.min("a").alias("root"))
+        small = large.join(low, "b")
+        following = checkpointed(
+            low.select(F.col("root").alias("a"), "b").unionByName(
+                small.filter("a <> root").select(F.col("root").alias("a"), F.col("a").alias("b")))
+            .distinct())
         if following.count() == edges.count() and following.exceptAll(edges).isEmpty():
-            return following.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+            return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
         edges = following
 
 
