@@ -169,8 +169,8 @@ def section_headers(content: DataFrame) -> DataFrame:
     cands = (content.select("page_id", "pos", "tag", "stext", "parent_pos", "anc_pos",
                             tier.alias("tier")).filter(F.col("tier").isNotNull()))
     inline = inline_categories(content)
-    own = inline.select("page_id", "pos").unionByName(
-        inline.select("page_id", F.col("heading_pos").alias("pos"))).distinct()
+    own = checkpointed(inline.select(
+        "page_id", F.explode(F.array("pos", "heading_pos")).alias("pos")).distinct())
     cands = cands.join(own, ["page_id", "pos"], "left_anti")
     best = Window.partitionBy("page_id")
     order = F.when(F.col("tier") == 0, F.lit("")).otherwise(F.col("tag"))
@@ -388,7 +388,8 @@ def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN)
     """Items of pages with category headers."""
     content = root_elements(elements)
     sectioned = assign_sections(content, section_headers(content))
-    return complete_items(content, segment_items(content, sectioned), platform_domain)
+    return complete_items(content, checkpointed(segment_items(content, sectioned)),
+                          platform_domain)
 
 
 def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
@@ -405,7 +406,7 @@ def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAI
     content = content.join(headed, "page_id", "left_anti")
     inline = inline_categories(content).groupBy(
         "page_id", F.col("heading_pos").alias("pos")).agg(F.lit(True).alias("inline"))
-    content = content.join(inline, ["page_id", "pos"], "left")
+    content = checkpointed(content.join(inline, ["page_id", "pos"], "left"))
     header_like = F.col("stext").rlike("^" + SECTION_PATTERN) & F.col("inline").isNull()
     strongs = _first_descendant_text(content, "strong", "h3", "_strong")
     rest = (content.filter((F.col("tag") == "#text") & F.array_contains("anc_tags", "h3")
@@ -443,9 +444,9 @@ def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAI
     owned = starts.join(blocks, ["page_id", "parent_pos"]).filter(
         (F.col("block_pos") > F.col("item_pos"))
         & (F.col("_stop").isNull() | (F.col("block_pos") < F.col("_stop"))))
-    return complete_items(content.drop("inline"), owned.select(
+    return complete_items(content.drop("inline"), checkpointed(owned.select(
         "page_id", "item_pos", "item_section_type", "item_section", "block_pos", "tag", "stext",
-        "attrs"), platform_domain)
+        "attrs")), platform_domain)
 
 
 def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:

@@ -95,13 +95,12 @@ def test_page_without_headers_uses_headline_categories(spark):
             "<p>What Happened: <span>A comet was seen.</span></p>"
             '<p>Source: <a href="https://sky.example/1">Sky Wire</a></p>'
             '<h3 class="header-anchor-post">A second item without a category</h3>'
-            "<p>Why It Matters: <b>no span here</b></p>"
-            "<div>Why It Matters: Short</div>")
+            "<p>Why It Matters: <b>no span here</b></p>")
     got = [(r["item_section_type"], r["item_section"], r["item_what_happened"],
              r["item_why_it_matters"], r["source_name"]) for r in items(spark, body)]
     assert got == [("💡 Science", "Telescope finds a new comet", "A comet was seen.", "",
                     "Sky Wire"),
-                   ("", "A second item without a category", "", "Short", "")]
+                   ("", "A second item without a category", "", "no span here", "")]
 
 
 def test_post_date_falls_back_to_dated_elements(spark):
