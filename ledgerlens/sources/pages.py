@@ -13,9 +13,7 @@ def read_page_attempts(captures: DataFrame, max_attempts: int = 3) -> DataFrame:
 
     A success has no error and some html; ties go to the smaller capture id
     (for successes) or the larger one (for failures). Attempts beyond
-    ``max_attempts`` are ignored. The winner is chosen on small columns and
-    only the winning captures' pages are read back, so the html of losing
-    attempts is never shuffled. A URL that never succeeds yields its error
+    ``max_attempts`` are ignored. The winner is chosen on small columns. A URL that never succeeds yields its error
     row and does not stop the job.
     """
     tried = captures.filter(F.col("attempt") <= max_attempts)
