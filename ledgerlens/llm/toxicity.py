@@ -44,9 +44,16 @@ def _grams(text: bytes) -> np.ndarray:
     return grams
 
 
-def _document_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.unique(_grams(t)) for t in texts] or [_grams(b"")]),
-                     return_counts=True)
+def _document_counts(texts: list[bytes], block: int = 128) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each 6-gram occurs; memory holds one block of texts' grams at a time."""
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for start in range(0, len(texts), block):
+        found, seen = np.unique(
+            np.concatenate([np.unique(_grams(t)) for t in texts[start:start + block]]),
+            return_counts=True)
+        grams, at = np.unique(np.concatenate([grams, found]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, seen]), len(grams)).astype(np.int64)
+    return grams, counts
 
 
 def marking_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
