@@ -12,7 +12,7 @@ from ledgerlens.operators.gazetteer import match_gazetteer
 from ledgerlens.operators.recognizer import (held_out, recognize_entities, train_recognizer,
                                             training_spans)
 from ledgerlens.session import checkpointed, warehouse_dir
-from ledgerlens.sources.snapshots import write_snapshot
+from ledgerlens.sources.snapshots import write_together
 from ledgerlens.tables import load
 
 
@@ -23,19 +23,29 @@ class EntityIndex:
     scores: DataFrame
 
 
-def entity_index(spark: SparkSession, folder: str) -> EntityIndex:
-    """Build the index from ``stories`` and ``mentions``.
+def index_of(story: DataFrame, mentions: DataFrame) -> EntityIndex:
+    """Build the index of the stories' mentions.
 
     The scored mentions feed both the entity dimension and the bridge, so
     they are checkpointed once (lineage cut in the shared checkpoint folder).
     """
-    story = load(spark, folder, "stories")
-    scored = checkpointed(ent.scored_mentions(story, load(spark, folder, "mentions")))
+    scored = checkpointed(ent.scored_mentions(story, mentions))
     entity = ent.build_entities(scored)
     bridge = ent.link_story_entities(scored, entity)
     return EntityIndex(entity, bridge, ent.entity_scores(entity, bridge, k=1000))
 
 
+def entity_index(spark: SparkSession, folder: str) -> EntityIndex:
+    """The index of ``stories`` and ``mentions``."""
+    return index_of(load(spark, folder, "stories"), load(spark, folder, "mentions"))
+
+
+def save_index(index: EntityIndex, path: str) -> str:
+    """Save entities and bridge under one commit, since their ids belong together."""
+    return write_together({"entity": (index.entity, ["id"]),
+                           "story_entity": (index.bridge, ["story_id", "entity_id"])}, path)
+
+
 def entity_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return ent.entity_corpus(load(spark, folder, "stories"))
 
@@ -59,13 +69,10 @@ def build_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_entity_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the entity table and the bridge as new snapshots; return the bridge
-    with names and types, read back from the written snapshot."""
-    index = entity_index(spark, folder)
-    base = warehouse_dir(spark)
-    write_snapshot(index.entity, f"{base}/entity", key=["id"])
-    path = write_snapshot(index.bridge, f"{base}/story_entity", key=["story_id", "entity_id"])
-    return spark.read.parquet(path)
+    """Write the entity table and the bridge as one new version; return the bridge
+    with names and types, read back from it."""
+    path = save_index(entity_index(spark, folder), f"{warehouse_dir(spark)}/entity_index")
+    return spark.read.parquet(f"{path}/story_entity")
 
 
 def entity_scores(spark: SparkSession, folder: str) -> DataFrame:
