@@ -174,7 +174,7 @@ def split_at_spaces(text: str) -> list[str]:
 class Encoder:
     """Encodes blocks of texts, remembering the pieces seen so far in bounded memory."""
 
-    def __init__(self, table: MergeTable, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, table: MergeTable | None, pattern: str = SPLIT_PATTERN) -> None:
         import regex
 
         self.table, self.words = table, regex.compile(pattern).findall
@@ -195,16 +195,20 @@ class Encoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = [self.words(p) for p in pieces]
-        coded = self._encode_words({w for words in split for w in words}).__getitem__
-        return [b"".join(map(coded, words)) for words in split]
+        words = set().union(*split)
+        coded = {w: self.pieces[w[1:]] for w in words if w[0] == " " and w[1:] in self.pieces}
+        coded.update(self._encode_words(words.difference(coded)))
+        return [b"".join([coded[w] for w in words]) for words in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
         split = [split_at_spaces(text) for text in texts]
-        firsts = self._encode_pieces([pieces.pop(0) for pieces in split])
-        new = set().union(*split).difference(self.pieces)
+        firsts = [pieces.pop(0) for pieces in split]
+        wanted = set().union(*split)
+        new = wanted.difference(self.pieces)
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces = {p: self.pieces[p] for p in wanted.difference(new)}
+        firsts = self._encode_pieces(firsts)
         plain = {" " + p for p in new if p.isalpha()}  # letters only: one word each
         self.pieces.update((w[1:], ids) for w, ids in self._encode_words(plain).items())
         mixed = [p for p in new if not p.isalpha()]

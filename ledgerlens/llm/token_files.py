@@ -12,16 +12,16 @@ from __future__ import annotations
 import gc
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_bpe import id_lists, split_at_spaces
+from ledgerlens.llm.byte_bpe import SPLIT_PATTERN, Encoder, id_lists
 from ledgerlens.llm.text_blocks import text_slices
 
-CACHED_PIECES = 300_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
@@ -32,47 +32,46 @@ ORC_OPTIONS = {
 }
 
 
-class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` byte-level BPE, each distinct piece once.
+def _visible_bytes() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
 
-    Pieces begin at a space before a word, where the tokenizer also begins a token, so the
-    ids of a text are those of its pieces. New pieces are encoded in long runs; a run's ids
-    are cut where their byte lengths reach the end of a piece.
+    Printable bytes stand for themselves, the others for the characters from 256 on.
     """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
-    def __init__(self, definition: str) -> None:
+
+class LibraryEncoder(Encoder):
+    """Encodes texts with the byte-level BPE model of a ``tokenizers`` definition.
+
+    Each distinct word goes to the model once; strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, pattern: str = SPLIT_PATTERN) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        vocabulary = self.tokenizer.get_vocab()
-        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():  # one character stands for one byte
-            self.size[number] = len(token)
-        self.pieces: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(c.ids, "<i4") for c in coded]
-
-    def _learn(self, pieces: list[str], run: int = 2000) -> None:
-        groups = [pieces[i:i + run] for i in range(0, len(pieces), run)]
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
-            ends = np.cumsum([len(p.encode()) + 1 for p in group])
-            cuts = np.searchsorted(np.cumsum(self.size[ids]), ends, side="left") + 1
-            packed, bounds = ids.tobytes(), [0, *(cuts * 4).tolist()]
-            self.pieces.update(zip(group, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
-
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        """Packed 32-bit ids of each text, followed by ``end``."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        split = [split_at_spaces(text) for text in texts]
-        firsts = self._ids([pieces.pop(0) for pieces in split])
-        self._learn(list(set().union(*split).difference(self.pieces)))
-        known = self.pieces.__getitem__
-        return [first.tobytes() + b"".join(map(known, pieces)) + end
-                for first, pieces in zip(firsts, split)]
+        super().__init__(None, pattern)
+        self.tokenize = Tokenizer.from_str(definition).model.tokenize
+        self.visible = _visible_bytes()
+
+    def _show(self, word: str) -> str:
+        """The word as the vocabulary spells its bytes."""
+        if word.isascii() and word[1:].isalpha() and word[0] == " ":
+            return self.visible[32] + word[1:]
+        return word.encode().decode("latin-1").translate(self.visible)
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        coded = [self.tokenize(s) for s in map(self._show, words)]
+        packed = np.array([token.id for tokens in coded for token in tokens], "<i4").tobytes()
+        ends = (4 * np.cumsum([0, *map(len, coded)])).tolist()
+        return {w: packed[a:b] for w, a, b in zip(words, ends, ends[1:])}
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> LibraryEncoder:
+    """A Python worker's encoder, which its next tasks use again."""
+    return LibraryEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -92,15 +91,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        encoder, end = PieceEncoder(definition.value), end_id.to_bytes(4, "little")
+        encoder, end = _worker_encoder(definition.value), end_id.to_bytes(4, "little")
         gc.disable()  # the encoder's many small objects form no cycles
         for batch in batches:
             for part in text_slices(batch, "text", 4 << 20):
-                ids = id_lists(encoder.encode(part.column("text").to_pylist(), end))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+                ids = [i + end for i in encoder.encode(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_lists(ids)],
+                                                 ["doc_id", "ids"])
         gc.enable()
 
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -24,20 +24,33 @@ def _library(ranks):
                              special_tokens={})
 
 
-def test_encoder_equals_the_library(ranks):
-    encoder, library = byte_bpe.Encoder(byte_bpe.MergeTable.of(ranks)), _library(ranks)
-    pieces = st.sampled_from([" ", "  ", "\n", "\t", " ", "\x1c", "'s", "aaa", "the", "é", "9", "!"])
+def _check_texts(encoder, expected):
+    pieces = st.sampled_from([" ", "  ", "\n", "\t", " ", "\x1c", "'s", "aaa", "the", "é", "9", "!",
+                              "<|endoftext|>", "\u0085"])
     texts = st.lists(st.one_of(pieces, st.text(max_size=8)), max_size=12).map("".join)
 
     @settings(max_examples=300, deadline=None)
     @given(texts.filter(lambda t: "\ud800" not in t))
     def check(text):
         ids = np.frombuffer(encoder.encode([text])[0], "<i4").tolist()
-        assert ids == library.encode_ordinary(text)
+        assert ids == expected(text)
 
     check()
 
 
+def test_encoder_equals_the_library(ranks):
+    _check_texts(byte_bpe.Encoder(byte_bpe.MergeTable.of(ranks)), _library(ranks).encode_ordinary)
+
+
+def test_model_over_words_equals_the_whole_tokenizer(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    _check_texts(token_files.LibraryEncoder(definition),
+                 lambda text: library.encode(text, add_special_tokens=False).ids)
+
+
 def test_merging_in_an_untrained_vocabulary():
     """A merge may create a pair of lower rank than its own; the result is still greedy."""
     ranks = {bytes([b]): 300 + b for b in range(256)}
