@@ -86,13 +86,30 @@ def valid_name(name: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
             & ~F.lower(name).isin(list(stop_words)))
 
 
+# Names that count although they are shorter, in any case.
+SHORT_NAMES = ["US", "UK", "EU", "UN"]
+
+# Weekdays and months are not entities.
+CALENDAR_WORDS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday",
+                  "january", "february", "march", "april", "may", "june", "july", "august",
+                  "september", "october", "november", "december"]
+
+
+def valid_name_any_case(name: Column) -> Column:
+    """As :func:`valid_name`, but weekdays, months and stop words are refused and short names
+    accepted whatever their case."""
+    return (((F.length(name) >= MIN_NAME_CHARS) | F.upper(name).isin(SHORT_NAMES))
+            & name.rlike(r"^\p{Lu}") & ~F.lower(name).isin(STOP_WORDS + CALENDAR_WORDS))
+
+
 def keep_mentions(mentions: DataFrame, label_types: Mapping[str, str] = LABEL_TYPES,
-                  stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+                  stop_words: Sequence[str] = STOP_WORDS, name_test=None) -> DataFrame:
     """Mentions with a kept label and a plausible stripped name (no de-duplication)."""
     kind = _map_lookup(label_types, F.col("label"))
     name = strip_ws(F.col("text"))
+    plausible = name_test or (lambda c: valid_name(c, stop_words))
     return (mentions.select("story_id", "field", "start", name.alias("name"), kind.alias("type"))
-            .filter(F.col("type").isNotNull() & valid_name(F.col("name"), stop_words)))
+            .filter(F.col("type").isNotNull() & plausible(F.col("name"))))
 
 
 def filter_mentions(mentions: DataFrame, label_types: Mapping[str, str] = LABEL_TYPES,
@@ -154,7 +171,7 @@ def score_story_entities(counts: DataFrame, weights: Mapping[str, int] = FIELD_W
                     (F.col("_first") % _FIELD_SHIFT).cast("int").alias("first_start")))
 
 
-def scored_mentions(story: DataFrame, mentions: DataFrame) -> DataFrame:
+def scored_mentions(story: DataFrame, mentions: DataFrame, name_test=None) -> DataFrame:
     """Scored (story, name, type) rows from raw mentions.
 
     Mentions count only if their story exists and the field is present
@@ -162,7 +179,7 @@ def scored_mentions(story: DataFrame, mentions: DataFrame) -> DataFrame:
     join, de-duplication, counting and scoring all run on that partitioning.
     """
     fields = present_fields(story).repartition("story_id")
-    kept = keep_mentions(mentions).repartition("story_id")
+    kept = keep_mentions(mentions, name_test=name_test).repartition("story_id")
     # Joined on story_id alone (one row per story on the right) so that the
     # story partitioning is reused.
     linked = (kept.join(fields, "story_id")
@@ -170,6 +187,20 @@ def scored_mentions(story: DataFrame, mentions: DataFrame) -> DataFrame:
     return score_story_entities(count_mentions(linked))
 
 
+def name_filter_impact(story: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(name, type, change, story_count, total_score): what the filter of names that ignores
+    case adds to the index and drops from it.
+
+    Both filters look only at the name, so one index of the names that either keeps tells all.
+    """
+    now, intended = valid_name(F.col("name")), valid_name_any_case(F.col("name"))
+    scored = scored_mentions(story, mentions, lambda c: valid_name(c) | valid_name_any_case(c))
+    return (scored.groupBy("name", "type")
+            .agg(F.count(F.lit(1)).alias("story_count"), F.sum("score").alias("total_score"))
+            .select("name", "type", F.when(now & intended, "same").when(intended, "added")
+                    .otherwise("dropped").alias("change"), "story_count", "total_score"))
+
+
 def build_entities(scored: DataFrame) -> DataFrame:
     """Distinct (name, type) with story counts; ids in order of first appearance.
 

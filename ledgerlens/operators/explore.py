@@ -45,6 +45,7 @@ class Selection:
     publications: tuple[str, ...] | None = None
     authors: tuple[str, ...] | None = None
     category: str | None = None
+    months: tuple[str, str] | None = None  # from one 'yyyy-MM' up to, but excluding, another
 
     def facet_predicate(self, facet: str) -> Column:
         if facet == "publication" and self.publications:
@@ -53,12 +54,15 @@ class Selection:
             return F.col("authors").isin(list(self.authors))
         if facet == "category" and self.category is not None:
             return F.col("item_section_type") == F.lit(self.category)
+        if facet == "month" and self.months:
+            start, end = (F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz") for m in self.months)
+            return (F.col("publish_date") >= start) & (F.col("publish_date") < end)
         return F.lit(True)
 
     def predicate(self, skip: str | None = None) -> Column:
         """All facet filters ANDed, leaving out facet ``skip``."""
         out = F.lit(True)
-        for facet in FACETS:
+        for facet in (*FACETS, "month"):
             if facet != skip:
                 out = out & self.facet_predicate(facet)
         return out
@@ -95,6 +99,26 @@ def facet_counts(stories: DataFrame, selection: Selection, k: int = 200,
     return ranked.select("facet", "value", "count", "rank")
 
 
+def panel_counts(stories: DataFrame, selection: Selection) -> DataFrame:
+    """(panel, value, count): all that is recounted when the selection changes.
+
+    Panel 'total' counts the stories passing every filter. The facet panels and 'month' count
+    each present value under every filter but their own; values without stories are left out.
+    """
+    values = {**{f: F.col(c) for f, c in FACETS.items()},
+              "month": F.date_format("publish_date", "yyyy-MM")}
+    rows = F.array(*[F.struct(F.lit(p).alias("panel"), v.alias("value"),
+                              selection.predicate(skip=p).alias("passes"))
+                     for p, v in values.items()])
+    panels = (stories.select(F.explode(rows).alias("r")).select("r.*")
+              .filter(F.col("passes") & present("value"))
+              .groupBy("panel", "value").agg(F.count(F.lit(1)).alias("count")))
+    total = filtered_count(stories, selection).select(
+        F.lit("total").alias("panel"), F.lit("all").alias("value"),
+        F.col("story_count").alias("count"))
+    return total.unionByName(panels)
+
+
 def section_counts(stories: DataFrame, selection: Selection,
                    sections: Sequence[str] = tuple(CONFIGURED_CATEGORIES)) -> DataFrame:
     """Stories per configured category under the other filters; zeros kept, flagged disabled."""

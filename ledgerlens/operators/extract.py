@@ -528,3 +528,36 @@ def discover_post_links(elements: DataFrame, pages: DataFrame, series: str = SER
     return with_base.select("page_id", "pos", "title",
                             absolute_url(F.col("_base"), F.col("relative_url")).alias("url"),
                             "relative_url")
+
+
+def posts_to_fetch(elements: DataFrame, attempts: DataFrame, story: DataFrame,
+                   series: str = SERIES) -> DataFrame:
+    """(url, archive_pages, state, error, stories): every post that archive pages link to.
+
+    ``elements`` are the archive pages' rows, their page ids the capture ids in ``attempts``,
+    which has one row per URL. ``state`` is 'captured', 'failed' or 'untried'; ``stories``
+    counts those loaded under a title of the post, in any case.
+    """
+    href = F.coalesce(F.col("attrs")["href"], F.lit(""))
+    post_like = (href.contains("/p/") | F.array_contains("anc_tags", "article")
+                 | F.exists("anc_classes", lambda c: c.contains("post") | c.contains("entry")))
+    links = filter_post_titles(
+        elements.filter((F.col("tag") == "a") & (href != ""))
+        .select("page_id", href.alias("href"), F.col("stext").alias("title"),
+                post_like.alias("post_like")), series)
+    sure = links.filter("post_like")
+    others = links.filter(~F.col("post_like") & F.col("href").contains("/archive/")).join(
+        sure.select("page_id").distinct(), "page_id", "left_anti")
+    bases = attempts.select(F.col("capture_id").alias("page_id"), F.col("url").alias("base"))
+    found = sure.unionByName(others).join(bases, "page_id").select(
+        "page_id", absolute_url(F.col("base"), F.col("href")).alias("url"),
+        F.lower("title").alias("title"))
+    loaded = story.groupBy(F.lower("post_name").alias("title")).agg(F.count(F.lit(1)).alias("n"))
+    stories = (found.select("url", "title").distinct().join(loaded, "title")
+               .groupBy("url").agg(F.sum("n").alias("stories")))
+    tried = attempts.select("url", F.when(F.col("html").isNotNull(), "captured")
+                            .otherwise("failed").alias("state"), "error")
+    return (found.groupBy("url").agg(F.count_distinct("page_id").alias("archive_pages"))
+            .join(tried, "url", "left").join(stories, "url", "left")
+            .select("url", "archive_pages", F.coalesce("state", F.lit("untried")).alias("state"),
+                    "error", F.coalesce("stories", F.lit(0)).alias("stories")))

@@ -132,3 +132,7 @@ def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ent.field_link_counts(entity_index(spark, folder).bridge)
+
+
+def name_filter_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return ent.name_filter_impact(load(spark, folder, "stories"), load(spark, folder, "mentions"))

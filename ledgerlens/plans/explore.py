@@ -6,15 +6,18 @@ The explorer's default selection is its saved view: the publication
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import clean, explore, views
+from ledgerlens.operators import clean, explore, search, views
 from ledgerlens.operators.explore import Selection
 from ledgerlens.plans.entities import entity_index
 from ledgerlens.tables import load
 
 SAVED_SELECTION = Selection(publications=("Northgate Wire",), category="🔥 In Markets News")
 MONTH_RANGE = ("2025-01", "2026-07")
+SELECTED_MONTHS = ("2025-04", "2026-04")
 ENTITY_NAME = "Varenna"
 
 
@@ -86,3 +89,14 @@ def filter_by_entity(spark: SparkSession, folder: str, name: str = ENTITY_NAME)
 def search_entities(spark: SparkSession, folder: str) -> DataFrame:
     index = entity_index(spark, folder)
     return explore.search_entities(index.scores, load(spark, folder, "search_queries"))
+
+
+def explorer_month_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every count of the explorer, with the saved selection limited to a range of months."""
+    selection = replace(SAVED_SELECTION, months=SELECTED_MONTHS)
+    return explore.panel_counts(_explorer(spark, folder), selection)
+
+
+def search_stories(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_stories(load(spark, folder, "stories"),
+                                 load(spark, folder, "search_queries"))

@@ -118,13 +118,25 @@ def discover_post_links(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("page_id", "capture_id")
 
 
+def post_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post URL: its first successful capture, or the error of its last one."""
+    captures = load(spark, folder, "page_captures")
+    return pages.read_page_attempts(captures.filter(F.col("page_kind") == "post"))
+
+
 def extract_post_items(spark: SparkSession, folder: str) -> DataFrame:
     """Items of the first successful capture of each post URL."""
-    chosen = pages.read_page_attempts(load(spark, folder, "page_captures"))
-    posts = chosen.filter((F.col("page_kind") == "post") & F.col("html").isNotNull())
+    posts = post_attempts(spark, folder).filter(F.col("html").isNotNull())
     return extract.extract_items(flatten(posts, id_col="capture_id"))
 
 
+def posts_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    attempts = pages.read_page_attempts(load(spark, folder, "page_captures"))
+    archives = attempts.filter((F.col("page_kind") == "archive") & F.col("html").isNotNull())
+    elements = checkpointed(flatten(archives, id_col="capture_id").filter(F.col("tag") == "a"))
+    return extract.posts_to_fetch(elements, attempts, load(spark, folder, "stories"))
+
+
 def ingest_post_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Extract items from captured posts, append them to a new staging CSV folder and
     return the staged rows read back."""
