@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import SPLIT_PATTERN, Encoder, id_lists
 from ledgerlens.llm.text_blocks import text_slices
+from ledgerlens.session import checkpointed
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -130,9 +131,10 @@ def token_offsets(tokens: DataFrame) -> DataFrame:
                 ["doc_id", "position", "n_tokens", "ids_crc32"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    sizes = tokens.mapInArrow(
+    # Read twice below; a few numbers for each document, so that the ids are read once.
+    sizes = checkpointed(tokens.mapInArrow(
         run, f"doc_id {kind}, position bigint, n_tokens bigint, ids_crc32 bigint"
-    ).withColumn("file", F.shiftright("position", 33))
+    ).withColumn("file", F.shiftright("position", 33)))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = sizes.groupBy("file").agg(F.sum("n_tokens").alias("n"))  # a row for each file
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
