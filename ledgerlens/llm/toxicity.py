@@ -1,12 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on toxic text. Every window
-of a document is compressed with either; the bytes that the toxic dictionary saves measure how
-much the window shares with toxic text. The savings over all windows are turned into a
+Every window of a document is compressed with two zstandard dictionaries, an ordinary and a toxic
+one; the bytes that the toxic dictionary saves measure how much the window shares with toxic text. The savings over all windows are turned into a
 probability by a calibration on labelled documents that the dictionaries have not seen.
 
-Texts of both kinds are mostly alike, so the toxic dictionary extends the ordinary one by the
-strings that mark toxic documents: runs of byte 6-grams far more frequent in them.
+Texts of both kinds are mostly alike, so a dictionary trained on toxic texts would hold mostly
+ordinary strings. The ordinary dictionary is trained; the toxic one extends it by all strings that
+mark toxic documents: runs of byte 6-grams significantly more frequent in them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from ledgerlens.llm.text_blocks import LOWER_ASCII
 
 GRAM = 6
 WINDOW, OVERLAP = 256, 24
-ORDINARY_BYTES, TOXIC_STRINGS = 8192, 100
+ORDINARY_BYTES = 8192
+RISK = 0.01  # that any 6-gram is taken for a mark by chance
 
 
 @dataclass
@@ -56,34 +57,68 @@ def _document_counts(texts: list[bytes], block: int = 128) -> tuple[np.ndarray,
     return grams, counts
 
 
+def _evidence(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
+    """Minus the logarithm of a bound on the chance that strings without a meaning lean so far
+    to toxic documents, which are ``share`` of all (Chernoff's bound on the binomial tail)."""
+    total = np.maximum(toxic + ordinary, 1)
+    here = toxic / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = (np.where(here > 0, here * np.log(here / share), 0)
+                + np.where(here < 1, (1 - here) * np.log((1 - here) / (1 - share)), 0))
+    return np.where(here > share, total * gain, 0)
+
+
+def _cores(places: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Which of a text's 6-grams are marks and not just the surroundings of a clearer one."""
+    here = weight[places]
+    near = np.lib.stride_tricks.sliding_window_view(np.pad(here, GRAM - 1), 2 * GRAM - 1).max(1)
+    return (here > 0) & (2 * here >= near)
+
+
 def marking_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     """Strings that mark toxic documents, most frequent first.
 
-    A 6-gram marks them if its chi-square statistic over documents reaches a quarter of the
-    largest; neighbouring marks form one string.
+    A 6-gram marks them if chance explains its share of toxic documents with a probability of
+    at most ``RISK`` over all 6-grams, however frequent others are. It has to do so where no
+    overlapping 6-gram is twice as clear, or parts of common words next to an insult would
+    count. Neighbouring marks form one string; strings with no mark of their own are left out.
     """
     grams, seen = _document_counts(toxic)
     others, counts = _document_counts(ordinary)
     if not len(grams) or not len(others):
         return []
     at = np.minimum(np.searchsorted(others, grams), len(others) - 1)
-    here, there = seen / len(toxic), np.where(others[at] == grams, counts[at], 0) / len(ordinary)
-    pool = (here * len(toxic) + there * len(ordinary)) / (len(toxic) + len(ordinary))
-    weight = np.where(here > there, (here - there) ** 2 / np.maximum(pool * (1 - pool), 1e-9), 0)
-    marks = grams[weight >= max(weight.max() / 4, 1e-12)]
+    there = np.where(others[at] == grams, counts[at], 0)
+    share, least = len(toxic) / (len(toxic) + len(ordinary)), np.log(len(grams) / RISK)
+    weight = _evidence(seen, there, share)
+    weight[weight < least] = 0
+    texts = [t for t in toxic if len(t) >= GRAM]
+    alone = np.zeros(len(grams), np.int64)
+    for text in texts:
+        places = np.searchsorted(grams, _grams(text))
+        alone[np.unique(places[_cores(places, weight)])] += 1
+    weight[_evidence(alone, there, share) < least] = 0
     strings: Counter[bytes] = Counter()
-    for text in toxic:
-        edges = np.flatnonzero(np.diff(np.isin(_grams(text), marks).astype(np.int8),
-                                       prepend=0, append=0))
+    for text in texts:
+        cores = _cores(np.searchsorted(grams, _grams(text)), weight)
+        edges = np.flatnonzero(np.diff(cores.astype(np.int8), prepend=0, append=0))
         strings.update(text[a:b + GRAM - 1] for a, b in zip(edges[::2], edges[1::2]))
-    return [s for s, _ in strings.most_common(TOXIC_STRINGS)]
+    known: set[int] = set()
+    chosen = []
+    for string, _ in strings.most_common():
+        marks = set(_grams(string).tolist())
+        if not marks <= known:
+            known |= marks
+            chosen.append(string)
+    return chosen
 
 
 def _compressor(dictionary: bytes):
     import zstandard
 
+    reach = max(14, len(dictionary).bit_length())  # all of the dictionary can be found
     settings = zstandard.ZstdCompressionParameters(
-        window_log=16, chain_log=14, hash_log=14, search_log=4, min_match=4, target_length=32,
+        window_log=reach + 2, chain_log=reach, hash_log=reach, search_log=4, min_match=4, target_length=32,
         strategy=zstandard.STRATEGY_GREEDY, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=0, write_checksum=0, write_dict_id=0)
     content = zstandard.ZstdCompressionDict(dictionary,

@@ -23,7 +23,7 @@ def _auc(scores, labels):
     ("quality", quality_cnn.fit_quality, quality_cnn.quality_score, 0.9),
     ("toxic", toxicity.fit_toxicity, toxicity.toxicity_score, 0.7)])
 def test_held_out_accuracy(spark, sample, odd_docs, label, fit, score, least):
-    """A quarter of the labels is held out; a third of the toxic ones are wrong on purpose."""
+    """A quarter of the labels is held out."""
     docs, labels = sample
     held = fold("doc_id", 4) == 2
     model = fit(docs, labels.filter(~held))
@@ -42,6 +42,22 @@ def test_without_labels(spark, odd_docs, fit, score):
     assert rows.between(0, 1).all() and rows.nunique() == 1
 
 
+def test_rare_insults_mark_toxic_texts_beside_a_common_one():
+    """Made-up texts: one insult is in most toxic texts, each of 150 others in a few."""
+    random = np.random.default_rng(3)
+    words = [bytes(random.integers(97, 123, 7).astype(np.uint8)) for _ in range(450)]
+    common, rare, plain = words[0], words[1:151], words[151:]
+
+    def text(*insults):
+        return b" ".join([*random.choice(plain, 20), *insults, *random.choice(plain, 20)])
+
+    toxic = [text(*([common] if i % 10 else []), *random.choice(plain, 3), rare[i % 150])
+             for i in range(6000)]
+    strings = b"|".join(toxicity.marking_strings(toxic, [text() for _ in range(6000)]))
+    assert all(insult in strings for insult in [common, *rare])
+    assert sum(word in strings for word in plain) < 3
+
+
 def test_language_model(spark, odd_docs, no_docs):
     learn = F.col("doc_id") % 3 != 0
     rows = interpolated_lm.score_texts(odd_docs, learn).collect()
