@@ -71,15 +71,18 @@ def _card(found: str, key: bytes) -> str | None:
     return _refill(found, new + luhn_digit(new))
 
 
-def _phone(found: str, key: bytes) -> str | None:
-    """A North American number: area and exchange begin with 2 to 9."""
-    digits = re.sub(r"\D", "", found)[-10:]
-    if digits[0] < "2" or digits[3] < "2":
-        return None
-    number = permute(int(digits), 10 ** 10, key, "phone",
-                     lambda n: n // 10 ** 9 > 1 and n // 10 ** 6 % 10 > 1)
-    prefix = re.sub(r"\D", "", found)[:-10]
-    return _refill(found, prefix + str(number))
+def _phone(found: str, key: bytes) -> str:
+    """A number in North American format.
+
+    Area and exchange codes in use begin with 2 to 9; the new codes do so where the old ones did.
+    """
+    def in_use(n: int) -> tuple[bool, bool]:
+        return n // 10 ** 9 > 1, n // 10 ** 6 % 10 > 1
+
+    digits = re.sub(r"\D", "", found)
+    old = int(digits[-10:])
+    number = permute(old, 10 ** 10, key, "phone", lambda n: in_use(n) == in_use(old))
+    return _refill(found, digits[:-10] + str(number).zfill(10))
 
 
 def _address(found: str, key: bytes) -> str | None:
@@ -152,7 +155,7 @@ def _social(found: str, key: bytes) -> str | None:
     return _refill(found, str(permute(number, 10 ** 9, key, "ssn", valid)).zfill(9))
 
 
-# Each kind's format; the first that matches at a place decides.
+# Each kind's format; the first that matches at a place decides. Cards are searched for last.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+", _secret),
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
@@ -160,28 +163,74 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "date": (r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d)", _date),
     "social": (r"(?<!\d)\d{3}-\d\d-\d{4}(?!\d)", _social),
     "ipv4": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    "card": (r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
 }
+_FORMATS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+_GROUPS = re.compile(r"(?<!\d)\d{3,}(?:[ -]\d{3,})*(?!\d)")
+_SPACED = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
 # Few texts need the full search.
 _HINT = re.compile(r"\d\d|@|AKIA|password=|token = ")
 
 
-def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many values were replaced."""
-    if not _HINT.search(text):
-        return text, 0
-    count = 0
+Found = Iterator[tuple[int, int, str]]  # start, end and pseudonym
 
-    def replace(match: re.Match) -> str:
-        nonlocal count
+
+def _by_format(text: str, key: bytes) -> Found:
+    for match in _FORMATS.finditer(text):
         new = KINDS[match.lastgroup][1](match.group(), key)
-        count += new is not None
-        return match.group() if new is None else new
+        if new is not None:
+            yield *match.span(), new
 
-    return _FORMATS.sub(replace, text), count
 
+def _grouped_cards(text: str, key: bytes) -> Found:
+    """Cards in one piece or in groups of three digits and more, also beside other numbers.
 
-_FORMATS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+    Where several readings have a right checksum, one of 16 digits is taken, or else the longest.
+    """
+    for run in _GROUPS.finditer(text):
+        groups = [m.span() for m in re.finditer(r"\d+", run.group())]
+        readings = []
+        for first, (start, _) in enumerate(groups):
+            digits = 0
+            for last in range(first, len(groups)):
+                digits += groups[last][1] - groups[last][0]
+                if digits > 19:
+                    break
+                new = _card(run.group()[start:groups[last][1]], key) if digits > 12 else None
+                if new is not None:
+                    readings.append((digits != 16, -digits, first, last, new))
+        taken: dict[int, tuple[int, str]] = {}
+        used: set[int] = set()
+        for _, _, first, last, new in sorted(readings):
+            if used.isdisjoint(range(first, last + 1)):
+                used.update(range(first, last + 1))
+                taken[first] = last, new
+        for first, (last, new) in sorted(taken.items()):
+            yield run.start() + groups[first][0], run.start() + groups[last][1], new
+
+
+def _spaced_cards(text: str, key: bytes) -> Found:
+    """Cards with spaces or hyphens at any place."""
+    for match in _SPACED.finditer(text):
+        new = _card(match.group(), key)
+        if new is not None:
+            yield *match.span(), new
+
+
+def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and how many values were replaced."""
+    if not _HINT.search(text):
+        return text, 0
+    pieces = [text]  # at odd places, pseudonyms
+    for search in (_by_format, _grouped_cards, _spaced_cards):
+        new_pieces = []
+        for i, piece in enumerate(pieces):
+            at = 0
+            for start, end, new in search(piece, key) if i % 2 == 0 else ():
+                new_pieces += [piece[at:start], new]
+                at = end
+            new_pieces.append(piece[at:])
+        pieces = new_pieces
+    return "".join(pieces), len(pieces) // 2
 
 
 def pseudonyms(text: Column, key: bytes) -> Column:

@@ -66,6 +66,31 @@ def test_pseudonyms_keep_formats_and_link_values():
     assert joined == card and pseudonymise("4539148803436467", b"other")[0] != card
 
 
+def test_every_phone_number_is_replaced_within_its_format():
+    """Made-up numbers, some with codes that are not in use."""
+    new = {}
+    for number in ("+1 (124) 555-4766", "+1 (017) 155-7713", "415-055-2671", "415-555-2671"):
+        new[number], count = pseudonymise(f"call {number}.", b"key")
+        assert count == 1 and number not in new[number]
+        assert re.sub(r"\d", "9", new[number]) == re.sub(r"\d", "9", f"call {number}.")
+        for old, fresh in zip(re.findall(r"\d{3}", number), re.findall(r"\d{3}", new[number])):
+            assert (old < "2") == (fresh < "2")
+    assert len(set(new.values())) == 4
+
+
+def test_cards_beside_other_numbers():
+    """A well-known test card and made-up numbers around it."""
+    card = pseudonymise("4111111111111111", b"key")[0]
+    spaced = " ".join(card[i:i + 4] for i in range(0, 16, 4))
+    for text in ("{spaced} 123", "{card} 12/27", "no 7 {card}", "{card} {card}", "12 {card} 34",
+                 "{spaced} {spaced} 999"):
+        old = text.format(card="4111111111111111", spaced="4111 1111 1111 1111")
+        new = text.format(card=card, spaced=spaced)
+        assert pseudonymise(old, b"key") == (new, text.count("{"))
+    new, count = pseudonymise("12 415-555-2671 4111111111111111 2024-02-29", b"key")
+    assert count == 3 and card in new and "555-2671" not in new and "2024-02-29" not in new
+
+
 def test_column(odd_docs):
     rows = odd_docs.select("text", pseudonyms(F.col("text"), b"key").alias("new")).collect()
     assert all(r["new"]["text"] == r["text"] and r["new"]["replaced"] == 0 for r in rows)
