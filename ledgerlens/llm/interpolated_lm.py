@@ -5,26 +5,25 @@ it occurs at all, and a uniform share. How far each is trusted depends on how fr
 context is; the mixture weights of each frequency class are learned by expectation-maximisation
 on counts from which the occurrence at hand was deleted, so that it is predicted, not recalled.
 
-Contexts are the hash classes of the previous word, so their table has a fixed size whatever
-the corpus. Word and word-after-context counts have no such bound: occurrences are dealt by
-word to many tasks, packed by block, and each task counts and scores its words' occurrences.
-The most frequent words are dealt by word and context, so none falls to a single task.
+The context is the previous word. Words and pairs of words are counted by their 64-bit hashes,
+first within each block of texts; the blocks' counts are dealt by hash to many tasks, summed
+there, and the totals go back to the blocks that hold the word or pair. However frequent a pair
+is, a task gets it once from each block, and no table has to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_blocks import (LOWER_ASCII, WordHashes, mix, text_bytes, text_slices)
+from ledgerlens.llm.text_blocks import LOWER_ASCII, WordHashes, mix, text_bytes, text_slices
 from ledgerlens.session import checkpointed
 
-CONTEXTS = 1 << 16
-FREQUENT = 2048  # a word with more than 1/FREQUENT of all tokens is dealt by context too
 PART_TOKENS = 2_000_000
 CLASSES, STEPS = 48, 64  # context-frequency classes; half-powers of two in the histogram
 END = b""  # the token after a text's last word, and the context of its first
@@ -42,108 +41,79 @@ def _tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndar
     return hashes.of(words), np.array(counts, np.int64)
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
-    """(word, n): how often each word occurs in the rows to learn from."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
-                words, n = np.unique(_tokens(text_bytes(part.column("text")), hashes)[0],
-                                     return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counted = rows.filter("learn").select("text").mapInArrow(run, "word bigint, n bigint")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _pack(words: np.ndarray, contexts: np.ndarray, texts: np.ndarray) -> bytes:
-    """Occurrences sorted by word; each word is stored once, other numbers as byte planes."""
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of numbers as compressed byte planes."""
     import zstandard
 
-    distinct, counts = np.unique(words, return_counts=True)
-    planes = [a.astype(kind).view(np.uint8).reshape(len(a), -1).T.tobytes()
-              for a, kind in ((counts, "<u4"), (contexts, "<u2"), (texts, "<u4"))]
-    head = np.array([len(distinct), len(words)], "<i8").tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(
-        b"".join([head, distinct.astype("<u8").tobytes(), *planes]))
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays]
+    head = np.array([len(a) for a in arrays], "<i8").tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([head, *planes]))
 
 
-def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(blob: bytes, *kinds: str) -> list[np.ndarray]:
     import zstandard
 
     data = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
-    kinds, total = data[:16].view("<i8").tolist()
-    at, result = 16 + 8 * kinds, [data[16:16 + 8 * kinds].view("<u8")]
-    for length, kind in ((kinds, "<u4"), (total, "<u2"), (total, "<u4")):
+    at, result = 8 * len(kinds), []
+    for length, kind in zip(data[:at].view("<i8").tolist(), kinds):
         width = np.dtype(kind).itemsize
         plane = data[at:at + length * width].reshape(width, length)
         result.append(np.ascontiguousarray(plane.T).view(kind).ravel())
         at += length * width
-    return tuple(result)
-
+    return result
 
-def _dealt(rows: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
-    """A row for each text (part null) and packed occurrences for each part of the words."""
-    known = rows.sparkSession.sparkContext.broadcast(frequent)  # fewer than FREQUENT words
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Texts as packed word hashes, many in a row; ``learned`` counts the tokens to learn from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        names = ["part", "first", "id", "learn", "n_tokens", "packed"]
         for batch in batches:
             for block in text_slices(batch, "text", 8 << 20):
                 words, counts = _tokens(text_bytes(block.column("text")), hashes)
-                count = block.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(count, pa.int32()), block.column("row"), block.column("id"),
-                     block.column("learn"), pa.array(counts), pa.nulls(count, pa.binary())], names)
-                classes = (words & np.uint64(CONTEXTS - 1)).astype(np.int64)
-                before = np.append(0, classes[:-1])
-                starts = np.cumsum(counts) - counts
-                before[starts] = hashes[END] & (CONTEXTS - 1)
-                learn = block.column("learn").to_numpy(zero_copy_only=False)
-                text = np.repeat(np.arange(count) * 2 + learn, counts)
-                deal = np.where(np.isin(words, known.value),
-                                mix(words + before.astype(np.uint64)), mix(words)) % np.uint64(parts)
-                order = np.lexsort((words, deal))
-                cuts = np.searchsorted(deal[order], np.arange(parts + 1))
-                packed = []
-                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        at = order[a:b]
-                        packed.append((part, _pack(words[at], before[at], text[at])))
-                first = block.column("row")[0].as_py()
-                size = len(packed)
+                distinct, codes = np.unique(words, return_inverse=True)
+                learn = block.column("learn").to_numpy(zero_copy_only=False).astype(bool)
+                ids = pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()),
+                                               block.column("id"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in packed], pa.int32()),
-                     pa.array([first] * size, pa.int64()), pa.nulls(size, block.column("id").type),
-                     pa.nulls(size, pa.bool_()), pa.nulls(size, pa.int64()),
-                     pa.array([b for _, b in packed], pa.binary())], names)
+                    [block.column("row").slice(0, 1), ids, pa.array([int(counts.sum())]),
+                     pa.array([int(counts[learn].sum())]),
+                     pa.array([_pack(distinct, codes.astype("<u4"), counts.astype("<i8"),
+                                     learn.astype("u1"))], pa.binary())],
+                    ["block", "ids", "tokens", "learned", "packed"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"part int, first bigint, id {kind}, learn boolean, "
-                                "n_tokens bigint, packed binary")
-
-
-class _Part:
-    """All occurrences of a part's words, with their counts in the training texts."""
-
-    def __init__(self, blocks: list[tuple[int, bytes]], known: dict) -> None:
-        unpacked = [(first, *_unpack(blob)) for first, blob in blocks]
-        distinct = np.unique(np.concatenate([u[1] for u in unpacked]))
-        word = np.concatenate([np.repeat(np.searchsorted(distinct, kinds).astype(np.int32), counts)
-                               for _, kinds, counts, _, _ in unpacked])
-        context = np.concatenate([u[3] for u in unpacked])
-        self.learn = np.concatenate([(u[4] & 1).astype(bool) for u in unpacked])
-        self.row = np.concatenate([u[0] + (u[4] >> 1).astype(np.int64) for u in unpacked])
-        del unpacked
-        alone = np.bincount(word, self.learn, len(distinct))
-        at = np.minimum(np.searchsorted(known["words"], distinct), len(known["words"]) - 1)
-        if len(known["words"]):  # only some contexts of these words are here
-            alone = np.where(known["words"][at] == distinct, known["counts"][at], alone)
-        _, pair = np.unique(word.astype(np.int64) * CONTEXTS + context, return_inverse=True)
-        self.pair = np.bincount(pair, self.learn)[pair]
-        self.word, self.context = alone[word], known["contexts"][context]
+    return rows.mapInArrow(run, f"block bigint, ids array<{kind}>, tokens bigint, learned bigint, "
+                                "packed binary")
+
+
+class _Block:
+    """The tokens of a block; ``keys`` are the hashes of its words and pairs, each once."""
+
+    def __init__(self, packed: bytes) -> None:
+        self.distinct, self.codes, self.counts, learn = _unpack(packed, "<u8", "<u4", "<i8", "u1")
+        self.text_learn = learn.astype(bool)
+        self.learn = np.repeat(self.text_learn, self.counts)
+        # Every text ends with END, so the block's words include it.
+        self.before = np.append(self.codes[:1], self.codes[:-1])
+        self.before[np.cumsum(self.counts) - self.counts] = np.searchsorted(
+            self.distinct, np.uint64(WordHashes()[END]))
+        pairs = mix(mix(self.distinct)[self.before] + self.distinct[self.codes])
+        self.keys, at = np.unique(np.concatenate([self.distinct, pairs]), return_inverse=True)
+        self.word_at, self.pair_at = at[:len(self.distinct)], at[len(self.distinct):]
+
+    def learned(self) -> np.ndarray:
+        """For each key, twice its count in the texts to learn from, and one more for a word."""
+        counts = np.bincount(self.pair_at, self.learn, len(self.keys)).astype("<u4")
+        counts[self.word_at] = np.bincount(self.codes, self.learn, len(self.distinct))
+        counts *= 2
+        counts[self.word_at] += 1
+        return counts
+
+    def set_totals(self, totals: np.ndarray) -> None:
+        """Take each key's count over all blocks."""
+        words = totals[self.word_at]
+        self.word, self.context = words[self.codes], words[self.before]
+        self.pair = totals[self.pair_at]
 
     def estimates(self, deleted: int, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Context class, share after the context and share overall, less ``deleted``."""
@@ -153,19 +123,65 @@ class _Part:
         return np.minimum(level, CLASSES - 1), after, (self.word - deleted) / max(1, tokens - deleted)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], known: dict) -> Iterator[_Part]:
-    """The parts in a sorted partition, one at a time."""
-    blocks, current = [], None
-    for batch in batches:
-        for part, first, blob in zip(*(batch.column(c).to_pylist()
-                                       for c in ("part", "first", "packed"))):
-            if part != current and blocks:
-                yield _Part(blocks, known)
-                blocks = []
-            current = part
-            blocks.append((first, blob))
-    if blocks:
-        yield _Part(blocks, known)
+def _grouped(batches: Iterator[pa.RecordBatch], key: str, *columns: str) -> Iterator[list[tuple]]:
+    """Rows of a sorted partition with the same key, as (key, *columns); lists stay Arrow arrays."""
+    def values(column: pa.Array) -> list:
+        if pa.types.is_list(column.type):
+            return [x.values for x in column]
+        return column.to_pylist()
+
+    rows = (row for batch in batches for row in zip(*(values(batch.column(c))
+                                                      for c in (key, *columns))))
+    for _, group in groupby(rows, lambda row: row[0]):
+        yield list(group)
+
+
+def _totals(blocks: DataFrame, parts: int) -> DataFrame:
+    """(block, part, kinds, packed): the total counts of a block's keys, cut into ranges.
+
+    ``kinds`` adds up to the number of distinct words in the texts to learn from.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(p << 64) // parts for p in range(parts)], np.uint64)
+        for batch in batches:
+            for first, packed in zip(*(batch.column(c).to_pylist() for c in ("block", "packed"))):
+                block = _Block(packed)
+                counts = block.learned()
+                cuts = np.append(np.searchsorted(block.keys, edges), len(block.keys))
+                asked = [(part, _pack(block.keys[a:b], counts[a:b]))
+                         for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p for p, _ in asked], pa.int32()),
+                     pa.array([first] * len(asked), pa.int64()),
+                     pa.array([b for _, b in asked], pa.binary())], ["part", "block", "packed"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _grouped(batches, "part", "block", "packed"):
+            asked = [_unpack(packed, "<u8", "<u4") for _, _, packed in rows]
+            keys, at = np.unique(np.concatenate([k for k, _ in asked]), return_inverse=True)
+            counts = np.concatenate([c for _, c in asked])
+            totals = np.bincount(at, counts >> 1, len(keys)).astype("<i8")
+            is_word = np.zeros(len(keys), bool)
+            is_word[at[counts & 1 == 1]] = True
+            ends = np.cumsum([len(k) for k, _ in asked])
+            packed = [_pack(totals[a]) for a in np.split(at, ends[:-1])]
+            kinds = [int((is_word & (totals > 0)).sum())] + [0] * (len(rows) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b for _, b, _ in rows], pa.int64()),
+                 pa.array([p for p, _, _ in rows], pa.int32()), pa.array(kinds, pa.int64()),
+                 pa.array(packed, pa.binary())], ["block", "part", "kinds", "packed"])
+
+    asked = blocks.select("block", "packed").mapInArrow(ask, "part int, block bigint, packed binary")
+    return asked.repartition(max(parts, 8), "part").sortWithinPartitions("part").mapInArrow(
+        answer, "block bigint, part int, kinds bigint, packed binary")
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Block]]:
+    """The blocks of a sorted partition with their totals, and their texts' ids."""
+    for (_, ids, packed), *totals in _grouped(batches, "block", "ids", "packed"):
+        block = _Block(packed)
+        block.set_totals(np.concatenate([_unpack(t, "<i8")[0] for _, _, t in totals]))
+        yield ids, block
 
 
 def _half_powers(share: np.ndarray) -> np.ndarray:
@@ -205,28 +221,21 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = checkpointed(_word_counts(rows))
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    often = words.filter(F.col("n") > tokens / FREQUENT).orderBy(
-        F.col("word") < 0, "word").toArrow()  # fewer than FREQUENT rows, in unsigned order
-    classes = words.groupBy(F.col("word").bitwiseAND(CONTEXTS - 1).alias("c")).agg(
-        F.sum("n").alias("n")).toArrow()  # at most CONTEXTS rows
-    contexts = np.zeros(CONTEXTS)
-    contexts[classes.column("c").to_numpy()] = classes.column("n").to_numpy()
-    frequent = often.column("word").to_numpy().astype(np.int64).view(np.uint64)
-    known = docs.sparkSession.sparkContext.broadcast(
-        {"words": frequent, "counts": often.column("n").to_numpy(), "contexts": contexts})
-
-    parts = int(tokens // PART_TOKENS) + 1
-    dealt = checkpointed(_dealt(rows, parts, frequent).repartition(
-        max(parts, 8), F.coalesce("part", F.pmod(F.xxhash64("first"), F.lit(parts)).cast("int")))
-        .sortWithinPartitions("part"))
-    packed = dealt.filter("part is not null").select("part", "first", "packed")
+    blocks = checkpointed(_blocks(rows))
+    every, tokens = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "learned")]
+                               ).first()
+    parts = int(every // PART_TOKENS) + 1
+    counted = checkpointed(
+        blocks.select("block", "ids", "packed")
+        .unionByName(_totals(blocks, parts), allowMissingColumns=True)
+        .repartition(max(parts, 8), "block").sortWithinPartitions("block", "part"))  # nulls first
+    kinds = counted.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
+    packed = counted.select("block", "ids", "packed")
     uniform = 1 / (kinds + 1)
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, known.value):
-            level, after, overall = (e[part.learn] for e in part.estimates(1, tokens))
+        for _, block in _counted(batches):
+            level, after, overall = (e[block.learn] for e in block.estimates(1, tokens))
             cells, counts = np.unique(np.ravel_multi_index(
                 (level, _half_powers(after), _half_powers(overall)), (CLASSES, STEPS, STEPS)),
                 return_counts=True)
@@ -236,25 +245,23 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
         F.sum("n").alias("n")).toArrow()  # at most CLASSES * STEPS * STEPS rows
     weights = mixture_weights(cells.column("cell").to_numpy().astype(np.int64),
                               cells.column("n").to_numpy().astype(float), uniform)
+    floor = float(np.log10(tokens + kinds + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, known.value):
-            level, after, overall = part.estimates(0, tokens)
+        for ids, block in _counted(batches):
+            level, after, overall = block.estimates(0, tokens)
             share = weights[level]
             chance = share[:, 0] * after + share[:, 1] * overall + share[:, 2] * uniform
-            texts, at = np.unique(part.row, return_inverse=True)
+            starts = np.cumsum(block.counts) - block.counts
+            known, base, model = (np.add.reduceat(x, starts) for x in (
+                (block.word > 0).astype(np.int64), np.log10(block.word + 1), np.log10(chance)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts), pa.array(np.bincount(at, part.word > 0).astype(np.int64)),
-                 pa.array(np.bincount(at, np.log10(part.word + 1))),
-                 pa.array(np.bincount(at, np.log10(chance)))], ["row", "known", "base", "model"])
-
-    sums = packed.mapInArrow(score, "row bigint, known bigint, base double, model double").groupBy(
-        "row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "model")])
-    texts = dealt.filter("part is null").select(F.col("first").alias("row"), "id", "learn",
-                                                "n_tokens")
-    floor = float(np.log10(tokens + kinds + 1))
-    return texts.join(sums, "row").select(
-        F.col("id").alias(id_col), F.col("learn").alias("learned"), "n_tokens",
-        F.col("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * floor).alias("base_score"),
-        F.col("model").alias("score"))
+                [ids, pa.array(block.text_learn), pa.array(block.counts), pa.array(known),
+                 pa.array(base - block.counts * floor), pa.array(model)],
+                ["id", "learned", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    scored = packed.mapInArrow(score, f"id {kind}, learned boolean, n_tokens bigint, "
+                                      "n_known bigint, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "learned", "n_tokens", "n_known",
+                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import interpolated_lm, quality_cnn, toxicity
 from ledgerlens.llm.labelled import fold
+from ledgerlens.llm.text_blocks import WordHashes
 
 NO_LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -83,11 +84,24 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(sample):
     assert total[0] > total[1]
 
 
-def test_packed_occurrences_round_trip():
+def test_packed_numbers_round_trip():
     random = np.random.default_rng(1)
-    words = np.sort(random.integers(0, 2**63, 50).astype(np.uint64)[random.integers(0, 50, 500)])
-    contexts, texts = random.integers(0, 65536, 500), random.integers(0, 2**31, 500)
-    distinct, counts, context, text = interpolated_lm._unpack(
-        interpolated_lm._pack(words, contexts, texts))
-    assert (np.repeat(distinct, counts) == words).all()
-    assert (context == contexts).all() and (text == texts).all()
+    arrays = [random.integers(0, 2**63, 50).astype("<u8"), random.integers(0, 2**31, 500).astype(
+        "<u4"), np.zeros(0, "<i8"), random.integers(0, 2, 7).astype("u1")]
+    back = interpolated_lm._unpack(interpolated_lm._pack(*arrays), "<u8", "<u4", "<i8", "u1")
+    assert all((a == b).all() and a.dtype == b.dtype for a, b in zip(arrays, back, strict=True))
+
+
+def test_contexts_are_whole_words(spark):
+    """Made-up words; the first two agree in the last 16 bits of their hashes."""
+    seen = {}
+    for i in range(100_000):
+        first, second = seen.setdefault(WordHashes()[b"w%d" % i] & 0xFFFF, i), i
+        if first != second:
+            break
+    a, b = f"w{first}", f"w{second}"
+    texts = [f"{a} left", f"{b} right"] * 50 + [f"{a} right", f"{b} left"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = {r["doc_id"]: r["score"] for r in interpolated_lm.score_texts(
+        docs, F.col("doc_id") < 100).collect()}
+    assert scores[0] > scores[100] + 0.5 and scores[1] > scores[101] + 0.5
