@@ -70,15 +70,17 @@ def _blocks(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_slices(batch, "text", 8 << 20):
                 words, counts = _tokens(text_bytes(block.column("text")), hashes)
-                distinct, codes = np.unique(words, return_inverse=True)
+                distinct, codes, times = np.unique(words, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")  # small codes for frequent words
+                distinct, codes = distinct[order], np.argsort(order)[codes]
                 learn = block.column("learn").to_numpy(zero_copy_only=False).astype(bool)
                 ids = pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()),
                                                block.column("id"))
                 yield pa.RecordBatch.from_arrays(
                     [block.column("row").slice(0, 1), ids, pa.array([int(counts.sum())]),
                      pa.array([int(counts[learn].sum())]),
-                     pa.array([_pack(distinct, codes.astype("<u4"), counts.astype("<i8"),
-                                     learn.astype("u1"))], pa.binary())],
+                     pa.array([_pack(np.diff(distinct, prepend=np.uint64(0)), codes.astype("<u4"),
+                                     counts.astype("<i8"), learn.astype("u1"))], pa.binary())],
                     ["block", "ids", "tokens", "learned", "packed"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -86,18 +88,21 @@ def _blocks(rows: DataFrame) -> DataFrame:
                                 "packed binary")
 
 
+def _before(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The word before each token; before a text's first word stands END, as after its last."""
+    before = np.append(codes[-1:], codes[:-1])
+    before[np.cumsum(counts) - counts] = codes[-1]
+    return before
+
+
 class _Block:
     """The tokens of a block; ``keys`` are the hashes of its words and pairs, each once."""
 
     def __init__(self, packed: bytes) -> None:
-        self.distinct, self.codes, self.counts, learn = _unpack(packed, "<u8", "<u4", "<i8", "u1")
-        self.text_learn = learn.astype(bool)
+        steps, self.codes, self.counts, self.text_learn = _unpack(packed, "<u8", "<u4", "<i8", "u1")
+        self.distinct = np.cumsum(steps, dtype=np.uint64)
         self.learn = np.repeat(self.text_learn, self.counts)
-        # Every text ends with END, so the block's words include it.
-        self.before = np.append(self.codes[:1], self.codes[:-1])
-        self.before[np.cumsum(self.counts) - self.counts] = np.searchsorted(
-            self.distinct, np.uint64(WordHashes()[END]))
-        pairs = mix(mix(self.distinct)[self.before] + self.distinct[self.codes])
+        pairs = mix(mix(self.distinct)[_before(self.codes, self.counts)] + self.distinct[self.codes])
         self.keys, at = np.unique(np.concatenate([self.distinct, pairs]), return_inverse=True)
         self.word_at, self.pair_at = at[:len(self.distinct)], at[len(self.distinct):]
 
@@ -109,11 +114,21 @@ class _Block:
         counts[self.word_at] += 1
         return counts
 
-    def set_totals(self, totals: np.ndarray) -> None:
-        """Take each key's count over all blocks."""
-        words = totals[self.word_at]
-        self.word, self.context = words[self.codes], words[self.before]
-        self.pair = totals[self.pair_at]
+    def with_totals(self, totals: np.ndarray) -> bytes:
+        """The packed tokens with each key's count over all blocks in place of its hash."""
+        return _pack(self.codes, self.counts, self.text_learn, totals[self.word_at],
+                     totals[self.pair_at])
+
+
+class _Counted:
+    """The tokens of a block with the total counts of words, contexts and pairs."""
+
+    def __init__(self, packed: bytes) -> None:
+        codes, self.counts, learn, words, self.pair = _unpack(
+            packed, "<u4", "<i8", "u1", "<i8", "<i8")
+        self.text_learn = learn.astype(bool)
+        self.learn = np.repeat(self.text_learn, self.counts)
+        self.word, self.context = words[codes], words[_before(codes, self.counts)]
 
     def estimates(self, deleted: int, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Context class, share after the context and share overall, less ``deleted``."""
@@ -148,7 +163,7 @@ def _totals(blocks: DataFrame, parts: int) -> DataFrame:
                 block = _Block(packed)
                 counts = block.learned()
                 cuts = np.append(np.searchsorted(block.keys, edges), len(block.keys))
-                asked = [(part, _pack(block.keys[a:b], counts[a:b]))
+                asked = [(part, _pack(np.diff(block.keys[a:b], prepend=np.uint64(0)), counts[a:b]))
                          for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p for p, _ in asked], pa.int32()),
@@ -158,7 +173,8 @@ def _totals(blocks: DataFrame, parts: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _grouped(batches, "part", "block", "packed"):
             asked = [_unpack(packed, "<u8", "<u4") for _, _, packed in rows]
-            keys, at = np.unique(np.concatenate([k for k, _ in asked]), return_inverse=True)
+            keys, at = np.unique(np.concatenate([np.cumsum(steps, dtype=np.uint64)
+                                                 for steps, _ in asked]), return_inverse=True)
             counts = np.concatenate([c for _, c in asked])
             totals = np.bincount(at, counts >> 1, len(keys)).astype("<i8")
             is_word = np.zeros(len(keys), bool)
@@ -176,12 +192,20 @@ def _totals(blocks: DataFrame, parts: int) -> DataFrame:
         answer, "block bigint, part int, kinds bigint, packed binary")
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Block]]:
-    """The blocks of a sorted partition with their totals, and their texts' ids."""
-    for (_, ids, packed), *totals in _grouped(batches, "block", "ids", "packed"):
-        block = _Block(packed)
-        block.set_totals(np.concatenate([_unpack(t, "<i8")[0] for _, _, t in totals]))
-        yield ids, block
+def _with_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block of a sorted partition with the totals that follow it."""
+    for (_, ids, _, packed), *totals in _grouped(batches, "block", "ids", "kinds", "packed"):
+        counts = np.concatenate([_unpack(t[3], "<i8")[0] for t in totals])
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+             pa.array([sum(t[2] for t in totals)], pa.int64()),
+             pa.array([_Block(packed).with_totals(counts)], pa.binary())], ["ids", "kinds", "packed"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Counted]]:
+    for batch in batches:
+        for ids, packed in zip(batch.column("ids"), batch.column("packed")):
+            yield ids.values, _Counted(packed.as_py())
 
 
 def _half_powers(share: np.ndarray) -> np.ndarray:
@@ -225,12 +249,14 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     every, tokens = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "learned")]
                                ).first()
     parts = int(every // PART_TOKENS) + 1
+    kind = rows.schema["id"].dataType.simpleString()
     counted = checkpointed(
         blocks.select("block", "ids", "packed")
         .unionByName(_totals(blocks, parts), allowMissingColumns=True)
-        .repartition(max(parts, 8), "block").sortWithinPartitions("block", "part"))  # nulls first
+        .repartition(max(parts, 8), "block").sortWithinPartitions("block", "part")  # nulls first
+        .mapInArrow(_with_totals, f"ids array<{kind}>, kinds bigint, packed binary"))
     kinds = counted.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
-    packed = counted.select("block", "ids", "packed")
+    packed = counted.select("ids", "packed")
     uniform = 1 / (kinds + 1)
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +286,6 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                  pa.array(base - block.counts * floor), pa.array(model)],
                 ["id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
-    kind = rows.schema["id"].dataType.simpleString()
     scored = packed.mapInArrow(score, f"id {kind}, learned boolean, n_tokens bigint, "
                                       "n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "learned", "n_tokens", "n_known",

@@ -105,3 +105,16 @@ def test_contexts_are_whole_words(spark):
     scores = {r["doc_id"]: r["score"] for r in interpolated_lm.score_texts(
         docs, F.col("doc_id") < 100).collect()}
     assert scores[0] > scores[100] + 0.5 and scores[1] > scores[101] + 0.5
+
+
+def test_a_repeated_pair_is_dealt_once_by_each_block(spark):
+    """Made-up texts that repeat one pair of words."""
+    docs = spark.createDataFrame([(i, "again and " * 20_000) for i in range(8)],
+                                 "row bigint, text string").repartition(4)
+    rows = docs.select("row", F.col("row").alias("id"), F.lit(True).alias("learn"), "text")
+    blocks = interpolated_lm._blocks(rows).collect()
+    for row in blocks:
+        block = interpolated_lm._Block(row["packed"])
+        assert len(block.keys) == 3 + 4  # words with the end, and pairs of them
+        assert block.learned().max() // 2 == 20_000 * len(row["ids"])
+    assert sum(r["learned"] for r in blocks) == 8 * 40_001
