@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import block_naming, byte_bpe, decontaminate, jaccard_join, toxicity
 from ledgerlens.session import scratch_path
 
-REJECT_TOXIC = 0.5
-
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row, the same whenever the stored table is read.
@@ -32,9 +30,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are probably toxic."""
+    """Drop documents that count as toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.filter(toxicity.toxicity_score(F.col("text"), model) < REJECT_TOXIC)
+    return docs.filter(toxicity.toxicity_score(F.col("text"), model) < toxicity.TOXIC)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

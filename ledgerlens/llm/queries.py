@@ -58,19 +58,20 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every text, learned outside the fifth of documents that is held out."""
     docs, held = _table(spark, folder, "documents"), fold("doc_id", 5) == 0
     model = quality_cnn.fit_quality(docs, _table(spark, folder, "labels").filter(~held))
-    return _scored(docs, held, quality_cnn.quality_score(F.col("text"), model))
+    return _scored(docs, held, quality_cnn.quality_score(F.col("text"), model), 0.3)
 
 
 def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text, learned outside the quarter of documents that is held out."""
     docs, held = _table(spark, folder, "documents"), fold("doc_id", 4) == 2
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").filter(~held))
-    return _scored(docs, held, toxicity.toxicity_score(F.col("text"), model))
+    return _scored(docs, held, toxicity.toxicity_score(F.col("text"), model),
+                   toxicity.TOXIC)
 
 
-def _scored(docs: DataFrame, held: Column, score: Column) -> DataFrame:
+def _scored(docs: DataFrame, held: Column, score: Column, least: float) -> DataFrame:
     return docs.select("doc_id", held.alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.3).cast("int"))
+        "predicted", (F.col("score") >= least).cast("int"))
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from ledgerlens.llm.text_blocks import LOWER_ASCII
 GRAM = 6
 WINDOW, OVERLAP = 256, 24
 ORDINARY_BYTES = 8192
+TOXIC = 0.3  # the score from which a text counts as toxic
 RISK = 0.01  # that any 6-gram is taken for a mark by chance
 
 

@@ -2,11 +2,13 @@
 
 import collections
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import interpolated_lm, quality_cnn, toxicity
 from ledgerlens.llm.labelled import fold
 from ledgerlens.llm.text_blocks import WordHashes
@@ -43,6 +45,15 @@ def test_without_labels(spark, odd_docs, fit, score):
     assert rows.between(0, 1).all() and rows.nunique() == 1
 
 
+def test_corpus_keeps_no_text_that_counts_as_toxic(spark, sample):
+    docs, labels = sample
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = docs.select(toxicity.toxicity_score(F.col("text"), model).alias("score")).toPandas()
+    kept = corpus_pipeline.remove_toxic(spark, docs, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    assert scores["score"].between(0.3, 0.5).any()
+    assert kept.count() == (scores["score"] < 0.3).sum()
+
+
 def test_rare_insults_mark_toxic_texts_beside_a_common_one():
     """Made-up texts: one insult is in most toxic texts, each of 150 others in a few."""
     random = np.random.default_rng(3)
