@@ -111,8 +111,15 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int,
         (rank - first).cast("long").alias("slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` as one Parquet folder per shard, in slot order."""
-    places = placed.select(id_col, "shard", "slot")
-    (docs.join(places, id_col).repartition("shard").sortWithinPartitions("shard", "slot")
-     .drop("slot").write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, path: str,
+                 id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write every row of ``docs`` to one Parquet folder per shard, in slot order.
+
+    Rows are matched with their places by number, so ids may be null or repeated.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    keyed = rows.withColumn("_key", F.struct(id_col, "_row"))
+    places = hilbert_shards(keyed, dimensions, shards, "_key", text_col).select(
+        F.col("_key._row").alias("_row"), "shard", F.col("slot").alias("_slot"))
+    (rows.join(places, "_row").repartition("shard").sortWithinPartitions("shard", "_slot")
+     .drop("_row", "_slot").write.partitionBy("shard").parquet(path))

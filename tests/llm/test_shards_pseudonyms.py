@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hilbert_shards import hilbert_index, hilbert_shards
+from ledgerlens.llm.hilbert_shards import hilbert_index, hilbert_shards, write_shards
 from ledgerlens.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonyms
 
 
@@ -39,6 +39,15 @@ def test_shards(odd_docs, no_docs, sample):
     assert spread.agg(F.avg("n")).first()[0] < 14
 
 
+def test_written_shards_hold_every_row_once(spark, odd_docs, tmp_path):
+    """Also rows with a null or repeated id."""
+    write_shards(odd_docs, ["source", "n_chars"], 4, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert collections.Counter(written.select(odd_docs.columns).collect()) == collections.Counter(
+        odd_docs.collect())
+    assert sorted(r["count"] for r in written.groupBy("shard").count().collect()) == [3, 4, 4, 4]
+
+
 def test_permutation():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(permute(i, size, b"k", "t") for i in range(size)) == list(range(size))
