@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (block_naming, byte_bpe, decontaminate, hilbert_shards,
-                            interpolated_lm, jaccard_join, pseudonyms, quality_cnn, token_files,
-                            toxicity)
+from ledgerlens.llm import (block_naming, byte_bpe, cross_polytope, decontaminate,
+                            hilbert_shards, interpolated_lm, jaccard_join, piece_table, pseudonyms,
+                            quality_cnn, spelling_variants, token_files, toxicity)
 from ledgerlens.llm.labelled import fold
 from ledgerlens.session import scratch_path
 
@@ -103,3 +103,19 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", pseudonyms.pseudonyms(F.col("text"), key).alias("new")).select(
         "doc_id", "new.text", "new.replaced")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to near copies with its label, and its component."""
+    return cross_polytope.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How half of the texts are rearranged for fill-in-the-middle training, with checksums."""
+    return piece_table.fill_in_middle(_table(spark, folder, "documents")).drop("output")
+
+
+def frequent_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words with their more frequent spellings; one run in 199 is mistyped first."""
+    words = spelling_variants.count_words(_table(spark, folder, "documents"), damaged_every=199)
+    return spelling_variants.spelling_variants(words)
