@@ -13,10 +13,12 @@ import gc
 import heapq
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from ledgerlens.llm.text_blocks import text_slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 NO_PAIR = np.int32(2**31 - 1)
-CACHED_PIECES = 300_000
+CACHED_PIECES, CACHED_CHARACTERS = 600_000, 8_000_000  # that an encoder remembers
+BLOCK = 4 << 20  # bytes of texts that are encoded together
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -97,8 +100,8 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     inside[ends] = False
     code[inside] = np.frombuffer(b"".join(words), np.uint8)
     token = table.single[code]
-    following = np.arange(1, len(token) + 1)
-    previous = np.arange(-1, len(token) - 1)
+    following = np.arange(1, len(token) + 1, dtype=np.int32)
+    previous = np.arange(-1, len(token) - 1, dtype=np.int32)
     pair = np.full(len(token), NO_PAIR, np.int32)
     pair[:-1] = table.first[code[:-1], code[1:]]
 
@@ -118,7 +121,7 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
                 heapq.heappush(queue, rank)
             index[rank].append(positions[start:end])
 
-    first = np.flatnonzero(pair != NO_PAIR)
+    first = np.flatnonzero(pair != NO_PAIR).astype(np.int32)
     if len(first):
         add(first)
     odd: list[np.ndarray] = []
@@ -159,16 +162,23 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
 
 
 # A space that white space or the end follows. Elsewhere a space always begins a new word.
-_ODD_SPACE = re.compile(r" (?=\s|\Z)")
+ODD_SPACE = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 _WORD_SPACE = re.compile(r" (?=\S)")
 
 
-def split_at_spaces(text: str) -> list[str]:
-    """Cut a text before spaces that begin a word; the pieces after the first lack that space.
+def split_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before spaces that begin a word; the pieces after the first lack that space.
 
     The split pattern never matches across such a cut, so pieces can be encoded alone.
     """
-    return _WORD_SPACE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+    pieces = pc.split_pattern(texts, " ")
+    odd = pc.match_substring_regex(texts, ODD_SPACE)
+    if pc.any(odd).as_py():
+        again = pa.array([_WORD_SPACE.split(t) for t in texts.filter(odd).to_pylist()], pieces.type)
+        place = np.arange(len(texts))
+        place[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(again))
+        pieces = pa.concat_arrays([pieces, again]).take(pa.array(place))
+    return pieces
 
 
 class Encoder:
@@ -179,6 +189,7 @@ class Encoder:
 
         self.table, self.words = table, regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}  # ids of a piece with a space before it
+        self.characters = 0  # in all remembered pieces
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         ranks = self.table.ranks
@@ -200,29 +211,60 @@ class Encoder:
         coded.update(self._encode_words(words.difference(coded)))
         return [b"".join([coded[w] for w in words]) for words in split]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text."""
-        split = [split_at_spaces(text) for text in texts]
-        firsts = [pieces.pop(0) for pieces in split]
-        wanted = set().union(*split)
-        new = wanted.difference(self.pieces)
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces = {p: self.pieces[p] for p in wanted.difference(new)}
-        firsts = self._encode_pieces(firsts)
+    def _recall(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces that follow a space; new ones are encoded and remembered."""
+        ids = list(map(self.pieces.get, pieces))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        if len(self.pieces) > CACHED_PIECES or self.characters > CACHED_CHARACTERS:
+            self.pieces = {p: known for p, known in zip(pieces, ids) if known is not None}
+            self.characters = sum(map(len, self.pieces))
+        new = [pieces[i] for i in missing]
+        self.characters += sum(map(len, new))
         plain = {" " + p for p in new if p.isalpha()}  # letters only: one word each
         self.pieces.update((w[1:], ids) for w, ids in self._encode_words(plain).items())
         mixed = [p for p in new if not p.isalpha()]
         self.pieces.update(zip(mixed, self._encode_pieces([" " + p for p in mixed])))
-        known = self.pieces.__getitem__
-        return [first + b"".join(map(known, pieces)) for first, pieces in zip(firsts, split)]
-
-
-def id_lists(packed: list[bytes]) -> pa.ListArray:
-    """Packed ids as an Arrow column of integer lists, without unpacking them."""
-    offsets = np.zeros(len(packed) + 1, np.int64)
-    np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-    values = np.frombuffer(b"".join(packed), "<i4")
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+        for i, piece in zip(missing, new):
+            ids[i] = self.pieces[piece]
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; no text may be null.
+
+        Python sees each distinct piece once; Arrow puts the pieces' ids in the texts' order.
+        """
+        split = split_at_spaces(texts)
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        flat = split.flatten()
+        bounds -= bounds[0]
+        firsts = flat.take(pa.array(bounds[:-1])).dictionary_encode()
+        later = np.ones(len(flat), bool)
+        later[bounds[:-1]] = False
+        others = flat.filter(pa.array(later)).dictionary_encode()
+        place = np.empty(len(flat), np.int64)
+        place[later] = others.indices.to_numpy()
+        place[~later] = len(others.dictionary) + firsts.indices.to_numpy()
+        known, new = (x.dictionary.to_numpy(zero_copy_only=False) for x in (others, firsts))
+        packed = pa.array(self._recall(known.tolist()) + self._encode_pieces(new.tolist()),
+                          pa.large_binary())
+        return _joined(packed.take(pa.array(place)), bounds)
+
+
+def _joined(packed: pa.LargeBinaryArray, bounds: np.ndarray) -> pa.ListArray:
+    """Lists of 32-bit ids: the packed ids from one bound to the next, joined."""
+    ends = np.frombuffer(packed.buffers()[1], np.int64)[:len(packed) + 1] // 4
+    ids = np.frombuffer(packed.buffers()[2] or b"", "<i4")[:ends[-1]]
+    return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids))
+
+
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """Without garbage collection: an encoder's many small objects form no cycles."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
@@ -239,36 +281,52 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(MergeTable(**table.value), pattern)
-        token_bytes = {rank: raw for raw, rank in encoder.table.ranks.items()}.__getitem__
-        gc.disable()  # the encoder's many small objects form no cycles
-        for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
-                packed = encoder.encode(part.column("text").to_pylist())
-                columns = [part.column("id"), id_lists(packed)]
-                names = ["id", "ids"]
-                if decode:
-                    columns.append(pa.array(
-                        [b"".join(map(token_bytes, np.frombuffer(p, "<i4").tolist()))
-                         for p in packed], pa.binary()))
-                    names.append("decoded")
-                yield pa.RecordBatch.from_arrays(columns, names)
-        gc.enable()
+        vocabulary = Vocabulary(encoder.table.ranks)
+        with no_collection():
+            for batch in batches:
+                for part in text_slices(batch, "text", BLOCK):
+                    ids = encoder.encode(part.column("text"))
+                    columns, names = [part.column("id"), ids], ["id", "ids"]
+                    if decode:
+                        columns.append(vocabulary.decode(ids))
+                        names.append("decoded")
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, ids array<int>" + (", decoded binary" if decode else "")
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+class Vocabulary:
+    """The bytes of every token, to decode whole columns of ids."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.large_binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list's tokens, joined; a null list gives none."""
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        parts = self.tokens.take(ids.flatten())
+        ends = np.frombuffer(parts.buffers()[1], np.int64)[:len(parts) + 1]
+        bounds = ends[np.cumsum([0, *counts])].astype(np.int32)
+        return pa.Array.from_buffers(
+            pa.binary(), len(ids), [None, pa.py_buffer(bounds.tobytes()), parts.buffers()[2]])
+
+
 def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                      ids_col: str = "ids") -> DataFrame:
     """(id, text): token ids back to text; a null list gives an empty text."""
-    vocabulary = tokens.sparkSession.sparkContext.broadcast({r: t for t, r in ranks.items()})
+    known = tokens.sparkSession.sparkContext.broadcast(ranks)
     rows = tokens.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(known.value)
         for batch in batches:
-            texts = [b"".join(map(vocabulary.value.__getitem__, ids or ())).decode(errors="replace")
-                     for ids in batch.column("ids").to_pylist()]
+            texts = [raw.decode(errors="replace")
+                     for raw in vocabulary.decode(batch.column("ids")).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 

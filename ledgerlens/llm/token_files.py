@@ -9,7 +9,6 @@ the number of tokens before it.
 
 from __future__ import annotations
 
-import gc
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_bpe import SPLIT_PATTERN, Encoder, id_lists
+from ledgerlens.llm.byte_bpe import BLOCK, SPLIT_PATTERN, Encoder, no_collection
 from ledgerlens.llm.text_blocks import text_slices
 from ledgerlens.session import checkpointed
 
@@ -56,14 +55,17 @@ class LibraryEncoder(Encoder):
         self.tokenize = Tokenizer.from_str(definition).model.tokenize
         self.visible = _visible_bytes()
 
-    def _show(self, word: str) -> str:
-        """The word as the vocabulary spells its bytes."""
-        if word.isascii() and word[1:].isalpha() and word[0] == " ":
-            return self.visible[32] + word[1:]
-        return word.encode().decode("latin-1").translate(self.visible)
+    def _shown(self, words: list[str]) -> list[str]:
+        """The words as the vocabulary spells their bytes.
+
+        Byte 255 is in no UTF-8 text, so it can stand between them.
+        """
+        joined = "\udcff".join(words).encode("utf-8", "surrogateescape")
+        return joined.decode("latin-1").translate(self.visible).split(self.visible[255])
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        coded = [self.tokenize(s) for s in map(self._show, words)]
+        words = list(words)
+        coded = [self.tokenize(s) for s in self._shown(words)] if words else []
         packed = np.array([token.id for tokens in coded for token in tokens], "<i4").tobytes()
         ends = (4 * np.cumsum([0, *map(len, coded)])).tolist()
         return {w: packed[a:b] for w, a, b in zip(words, ends, ends[1:])}
@@ -92,14 +94,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _worker_encoder(definition.value), end_id.to_bytes(4, "little")
-        gc.disable()  # the encoder's many small objects form no cycles
-        for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
-                ids = [i + end for i in encoder.encode(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_lists(ids)],
-                                                 ["doc_id", "ids"])
-        gc.enable()
+        encoder = _worker_encoder(definition.value)
+        with no_collection():
+            for batch in batches:
+                for part in text_slices(batch, "text", BLOCK):
+                    ids = encoder.encode(part.column("text"))
+                    ends = ids.offsets.to_numpy()
+                    values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+                    ids = pa.ListArray.from_arrays(
+                        pa.array(ends + np.arange(len(ends), dtype=np.int32)), pa.array(values))
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     (rows.mapInArrow(run, f"doc_id {kind}, ids array<int>")

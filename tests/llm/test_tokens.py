@@ -5,6 +5,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -32,8 +33,8 @@ def _check_texts(encoder, expected):
     @settings(max_examples=300, deadline=None)
     @given(texts.filter(lambda t: "\ud800" not in t))
     def check(text):
-        ids = np.frombuffer(encoder.encode([text])[0], "<i4").tolist()
-        assert ids == expected(text)
+        ids = encoder.encode(pa.array([text, "", text]))
+        assert ids.to_pylist() == [expected(text), [], expected(text)]
 
     check()
 
