@@ -123,8 +123,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id, one stays. Other columns of ``docs`` are ignored.
     """
     named = name_documents(docs, id_col, text_col, block_bytes)
-    groups = named.groupBy("level", "name").agg(
-        F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join can split the rows of a very large group.
+    groups = checkpointed(named.groupBy("level", "name").agg(
+        F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
     return named.join(groups, ["level", "name"]).select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), F.col("digest").alias("text_sha256"))

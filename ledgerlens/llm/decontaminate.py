@@ -5,8 +5,9 @@ and documents are hashed under the same masks at every word position, so a seed
 its counterpart when ignored words were replaced. Around each meeting the words are compared
 one by one; a document is contaminated when enough of them agree within a window.
 
-Benchmark seeds are summarised in a bit table of fixed size. Tasks use it to drop the document
-positions that cannot match anything; what is left meets the benchmark in an ordinary join.
+Benchmark seeds are summarised in a bit table sized by their number. Tasks use it to drop the
+document positions that cannot match anything; what is left meets the benchmark in an ordinary
+join. For a benchmark too large for such a table, all positions go to the join.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_blocks import WORDS_ONLY, WordHashes, mix, text_bytes, text_slices
+from ledgerlens.session import checkpointed
 
-# Places that count. Two substitutions in any eleven words leave at least one mask intact
-# somewhere in a window.
-MASKS = ("11101001011", "11010011101", "10110111")
+# Places that count. Whichever words an accepted overlap has replaced, one mask misses them all
+# at some position: the first two hold for one replaced word in eight, the last one for two in
+# the middle of eleven to fourteen.
+MASKS = ("11111", "11100111", "11100000111")
 WINDOW, AGREE = 16, 13  # words compared together, and how many must be equal
-REACH = WINDOW - 8  # words looked at on either side of a seed
+SHORT, LEAST = 8, 5  # items below SHORT words must be equal as a whole, below LEAST they don't count
+REACH = WINDOW - LEAST  # words looked at on either side of a seed
 CONTEXT = max(map(len, MASKS)) + 2 * REACH
-CELLS = 1 << 24  # of the bit table
+LARGEST_TABLE = 1 << 28  # bits
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -40,9 +44,31 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-def _cells(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells of the bit table that a seed sets."""
-    return seeds >> np.uint64(40), seeds & np.uint64(CELLS - 1)
+def _bit_table(items: DataFrame) -> np.ndarray | None:
+    """A Bloom filter of the seeds with two bits each, as 64-bit words; None if it got too large.
+
+    At most an eighth of the bits are set.
+    """
+    bits = 1 << max(20, (16 * items.count()).bit_length())
+    if bits > LARGEST_TABLE:
+        return None
+    cell = F.explode(F.array(F.shiftrightunsigned("seed", 32), F.col("seed"))).alias("cell")
+    words = items.select(cell).select((F.col("cell").bitwiseAND(bits - 1)).alias("cell")).groupBy(
+        F.shiftright("cell", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("set")).toArrow()
+    table = np.zeros(bits // 64, np.uint64)
+    table[words.column("word").to_numpy()] = words.column("set").to_numpy().view(np.uint64)
+    return table
+
+
+def _may_hold(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Which of the seeds the table may hold."""
+    held = np.ones(len(seeds), bool)
+    for shift in (0, 32):
+        cell = (seeds >> np.uint64(shift)) & np.uint64(64 * len(table) - 1)
+        bit = table[cell >> np.uint64(6)] >> (cell & np.uint64(63))
+        held &= (bit & np.uint64(1)).astype(bool)
+    return held
 
 
 def _context(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -64,11 +90,8 @@ def _seeds(rows: DataFrame, table: np.ndarray | None) -> DataFrame:
                     words = hashes.of(text.translate(WORDS_ONLY).split())
                     for mask in MASKS:
                         found = seed_hashes(words, mask)
-                        if shared is None:
-                            at = np.arange(len(found))
-                        else:
-                            one, two = _cells(found)
-                            at = np.flatnonzero(shared.value[one] & shared.value[two])
+                        at = (np.arange(len(found)) if shared is None else
+                              np.flatnonzero(_may_hold(shared.value, found)))
                         if len(at):
                             owners.append(np.full(len(at), row))
                             seeds.append(found[at])
@@ -103,7 +126,7 @@ def _agreement(pairs: DataFrame, id_kind: str, item_kind: str) -> DataFrame:
             best = (sums[:, WINDOW:] - sums[:, :-WINDOW]).max(1)
             # An item shorter than the window has to agree in the same proportion.
             length = np.minimum((theirs != 0).sum(1), WINDOW)
-            good = best * WINDOW >= AGREE * length
+            good = np.where(length < SHORT, best == length, best * WINDOW >= AGREE * length)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).filter(pa.array(good)) for c in ("id", "item_id", "at")),
                  pa.array(best[good].astype(np.int32))], ["id", "item_id", "at", "agreeing"])
@@ -119,16 +142,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     An overlap is a window of 16 words, aligned without gaps, of which at least 13 are equal
     (for shorter items the same share of all words). Case and ASCII punctuation don't count.
     ``first_word`` is the position of the first seed found, ``agreeing`` the most equal words
-    in one window. Clean documents, null texts and texts or items of fewer than eight words
-    give no rows; repeated rows give one.
+    in one window. Items of five to seven words must occur as they are; shorter ones say too
+    little and are ignored. Clean documents and null texts give no rows; repeated rows give one.
     """
-    items = _seeds(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col)
-                                    .alias("text")).distinct(), None)
-    table = np.zeros(CELLS, bool)
-    cells = items.select(F.explode(F.array(
-        F.shiftrightunsigned("seed", 40), F.col("seed").bitwiseAND(CELLS - 1))).alias("cell"))
-    table[cells.distinct().toArrow().column("cell").to_numpy()] = True  # at most CELLS rows
-    found = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), table)
+    items = checkpointed(_seeds(benchmark.select(
+        F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct(), None))
+    found = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
+                   _bit_table(items))
     pairs = found.join(items.select(F.col("id").alias("item_id"), "seed",
                                     F.col("around").alias("item_around")), "seed")
     kinds = [pairs.schema[c].dataType.simpleString() for c in ("id", "item_id")]

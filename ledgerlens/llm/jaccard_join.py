@@ -32,7 +32,8 @@ SHINGLE = 5
 SKETCH = 128  # sampled tokens in a document's sketch, one byte of each
 MARGIN = 0.16  # a sketch's estimate may fall short of the similarity by this (over 4 sigma)
 BUCKET = 256  # sets compared all against all
-TILE = 512  # sets of one side of a comparison between parts of a large group
+TILE = 512  # sets of one side of an exact comparison between parts of a large family
+SKETCHES = 8192  # sketches of one side of a comparison between parts of a large bucket
 DEPTH = 3  # splits before a bucket that does not shrink is compared in tiles
 
 
@@ -110,13 +111,19 @@ def _token_sets(rows: DataFrame) -> DataFrame:
 
 
 def _components(count: int, similar) -> np.ndarray:
-    """Smallest member of each item's component; ``similar(i)`` marks i's partners after i."""
-    label = np.arange(count)
-    for i in range(count - 1):
-        for other in np.unique(label[i + 1:][similar(i)]):
-            if other != label[i]:
-                low, high = min(other, label[i]), max(other, label[i])
-                label[label == high] = low
+    """Smallest member of each item's component; ``similar(i, others)`` marks i's partners.
+
+    Items found once aren't compared with each other again, so a group of items that are
+    mostly alike takes few comparisons.
+    """
+    label, left = np.arange(count), np.arange(count)
+    while len(left):
+        root, queue, left = left[0], [left[0]], left[1:]
+        while queue and len(left):
+            near = similar(queue.pop(), left)
+            label[left[near]] = root
+            queue.extend(left[near])
+            left = left[~near]
     return label
 
 
@@ -138,7 +145,7 @@ def _compare_sketches(groups: DataFrame, least: float) -> DataFrame:
             node = group["node"].to_numpy()
             sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SKETCH)
             label = _components(
-                len(node), lambda i: (sketch[i + 1:] == sketch[i]).mean(1) >= least)
+                len(node), lambda i, others: (sketch[others] == sketch[i]).mean(1) >= least)
             linked = label != np.arange(len(node))
             low.append(node[label[linked]])
             high.append(node[linked])
@@ -180,7 +187,7 @@ def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
         sizes = level.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         level = checkpointed(level.join(sizes, "path"))
         ready = level if depth == DEPTH else level.filter(F.col("n") <= BUCKET)
-        found.append(checkpointed(_compare_sketches(_tile_pairs(ready, TILE), least)))
+        found.append(checkpointed(_compare_sketches(_tile_pairs(ready, SKETCHES), least)))
         level = level.filter(F.col("n") > BUCKET)
         if depth == DEPTH or level.isEmpty():
             break
@@ -253,7 +260,7 @@ def _exact_links(members: DataFrame, threshold: float) -> DataFrame:
                 tile = group["tile"].to_numpy()
                 similar &= tile[:, None] != tile
             node = group["node"].to_numpy()
-            label = _components(len(node), lambda i: similar[i, i + 1:])
+            label = _components(len(node), lambda i, others: similar[i, others])
             parts.append(pd.DataFrame({"node": node, "links": similar @ group["copies"].to_numpy(),
                                        "root": node[label]}))
         return pd.concat(parts)
@@ -297,9 +304,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           .select("row", "id", F.coalesce("root", "node", "row").alias("root"),
                                   F.coalesce(F.col("copies") - 1 + F.coalesce(
                                       "partners", F.lit(0)), F.lit(0)).alias("links")))
-    groups = placed.groupBy("root").agg(
+    # Stored, so that the join can split the rows of a very large class.
+    groups = checkpointed(placed.groupBy("root").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"),
-        F.count(F.lit(1)).alias("class_size"))
+        F.count(F.lit(1)).alias("class_size")))
     return placed.join(groups, "root").select(
         F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_size", "links",
         (F.col("row") == F.col("first.row")).alias("kept"))

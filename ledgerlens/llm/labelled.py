@@ -20,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     """At most ``rows`` distinct texts of each label value 0 and 1, with their labels.
 
     The sample depends only on the ids, not on partitioning or table size. Rows with a null
-    id, text or label are left out.
+    id, text or label are left out, and so are texts over ``LONGEST_TEXT``.
     """
     known = labels.select(F.col(id_col), F.col(label).cast("int").alias("label"))
     picked = None

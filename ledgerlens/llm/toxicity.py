@@ -26,6 +26,7 @@ from ledgerlens.llm.text_blocks import LOWER_ASCII
 GRAM = 6
 WINDOW, OVERLAP = 256, 24
 ORDINARY_BYTES = 8192
+PIECES = 100_000  # of ordinary texts, spread evenly, that the dictionary is trained on
 TOXIC = 0.3  # the score from which a text counts as toxic
 RISK = 0.01  # that any 6-gram is taken for a mark by chance
 
@@ -158,11 +159,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     learn = np.arange(len(texts)) % 3 != 0
     toxic = [t for t, y, k in zip(low, marked, learn) if k and y == 1]
     ordinary = [t for t, y, k in zip(low, marked, learn) if k and y == 0]
-    base, strings = b" " * 8, b""
+    strings = b""
     pieces = [t[i:i + 64] for t in ordinary for i in range(0, len(t), 64)]
-    if toxic and len(pieces) > 1000:
-        base = zstandard.train_dictionary(2 * ORDINARY_BYTES, pieces[:100_000], k=24, d=6)
-        base = base.as_bytes()[-ORDINARY_BYTES:]
+    pieces = pieces[::len(pieces) // PIECES + 1]
+    try:
+        base = zstandard.train_dictionary(2 * ORDINARY_BYTES, pieces, k=24, d=6).as_bytes()
+    except zstandard.ZstdError:  # too little text to choose from: take all of it
+        base = b" " * 8 + b"".join(pieces)
+    base = base[-ORDINARY_BYTES:]
     if toxic and ordinary:
         strings = b"".join(reversed(marking_strings(toxic, ordinary)))
     savings = WindowSavings(base, strings)

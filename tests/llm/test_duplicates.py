@@ -2,10 +2,13 @@
 
 import collections
 import hashlib
+import itertools
+import math
 import re
 
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import decontaminate
 from ledgerlens.llm.block_naming import exact_duplicates
 from ledgerlens.llm.decontaminate import benchmark_overlaps
 from ledgerlens.llm.jaccard_join import connected, near_duplicates, runs_needed
@@ -93,3 +96,31 @@ def test_benchmark_overlaps(spark, odd_docs, no_docs):
     assert benchmark_overlaps(no_docs, benchmark).count() == 0
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
     assert benchmark_overlaps(docs.filter(F.col("doc_id") < 20), benchmark).count() == 0
+
+
+def test_every_accepted_substitution_is_found(spark):
+    """All placements of as many replaced words as an item's length allows, for short items too."""
+    items, docs = [], []
+    for length in range(5, 17):
+        words = [f"w{length}x{i}" for i in range(length)]
+        items.append((length, " ".join(words)))
+        replaced = 0 if length < 8 else length - math.ceil(13 * length / 16)
+        for places in itertools.combinations(range(length), replaced):
+            docs.append((length, "before it " + " ".join(
+                f"new{i}" if i in places else w for i, w in enumerate(words)) + " after it"))
+        if length < 8:  # one word differs: not the same item
+            docs.append((-length, " ".join([*words[:-1], "other"])))
+    table = spark.createDataFrame([(i, *d) for i, d in enumerate(docs)],
+                                  "doc_id int, length int, text string").repartition(4).cache()
+    found = benchmark_overlaps(table, spark.createDataFrame(items, "item_id int, text string"))
+    expected = {(i, length) for i, (length, _) in enumerate(docs) if length > 0}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
+def test_large_benchmark_needs_no_table(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "LARGEST_TABLE", 0)
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text), (2, "nothing of the kind is in this text")],
+                                 "doc_id int, text string")
+    benchmark = spark.createDataFrame([(7, text)], "item_id int, text string")
+    assert [r["doc_id"] for r in benchmark_overlaps(docs, benchmark).collect()] == [1]
