@@ -16,17 +16,24 @@ from ledgerlens.llm import block_naming, byte_bpe, decontaminate, jaccard_join,
 from ledgerlens.session import scratch_path
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, the same whenever the stored table is read.
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(row, doc): the rows of ``docs`` with a number each, stored so that numbers never change.
 
-    Operators judge rows by it, so null and repeated document ids need no special care.
+    Operators judge rows by number, so null and repeated document ids need no special care.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    path = scratch_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"),
+                F.struct("*").alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered ``docs`` without the rows whose numbers are in ``dropped``."""
-    return docs.join(dropped.select("_row").distinct(), "_row", "left_anti").drop("_row")
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("row", "doc.doc_id", "doc.text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` without those whose numbers are in ``dropped``."""
+    return rows.join(dropped.select("row").distinct(), "row", "left_anti").select("doc.*")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,22 +44,23 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest id."""
-    rows = _numbered(docs)
+    rows = _numbered(spark, docs)
     named = block_naming.exact_duplicates(
-        rows.select(F.struct("doc_id", "_row").alias("key"), "text"), id_col="key")
-    return _without(rows, named.filter("not kept").select("key._row"))
+        _texts(rows).select(F.struct("doc_id", "row").alias("key"), "text"), id_col="key")
+    return _without(rows, named.filter("not kept").select("key.row"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    rows = _numbered(docs)
-    return _without(rows, jaccard_join.near_duplicates(rows, id_col="_row").filter("not kept"))
+    rows = _numbered(spark, docs)
+    classes = jaccard_join.near_duplicates(_texts(rows), id_col="row")
+    return _without(rows, classes.filter("not kept"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    rows, benchmark = _numbered(docs), spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(rows, decontaminate.benchmark_overlaps(rows, benchmark, id_col="_row"))
+    rows, benchmark = _numbered(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(rows, decontaminate.benchmark_overlaps(_texts(rows), benchmark, id_col="row"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
