@@ -20,7 +20,8 @@ from ledgerlens.session import checkpointed
 MAX_LINK_DENSITY = 0.5
 SUMMARY_SENTENCES = 5
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z?)?$"
+_ISO = (r"^(\d{4})-(\d{2})-(\d{2})"
+        r"(?:T(\d{2}):(\d{2})(?::(\d{2}(?:\.\d{1,6})?)\d*)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$")
 
 
 def page_elements(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
@@ -31,14 +32,17 @@ def page_elements(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
 
 
 def parse_iso_timestamp(c: Column) -> Column:
-    """ISO date-time (a trailing Z read as UTC wall-clock time) or ISO date at midnight,
-    as TIMESTAMP_NTZ; anything else NULL. Independent of the session time zone."""
+    """ISO date-time or ISO date (midnight) as TIMESTAMP_NTZ; anything else NULL.
+
+    Seconds may be missing. Z or an offset is dropped: the wall-clock time stays as printed,
+    whatever the session time zone.
+    """
     def part(i: int) -> Column:
         return F.regexp_extract(c, _ISO, i)
 
     has_time = part(4) != ""
     zero = F.lit(0)
-    secs = F.when(has_time, part(6).cast("decimal(8,6)")).otherwise(zero.cast("decimal(8,6)"))
+    secs = F.when(part(6) != "", part(6).cast("decimal(8,6)")).otherwise(zero.cast("decimal(8,6)"))
     ts = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
                                   F.when(has_time, part(4).cast("int")).otherwise(zero),
                                   F.when(has_time, part(5).cast("int")).otherwise(zero), secs)

@@ -484,17 +484,34 @@ def filter_post_titles(links: DataFrame, series: str = SERIES,
     return links.filter(title.isNotNull() & ok & (exact | daily))
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` segments resolved (RFC 3986, 5.2.4)."""
+    steps = F.split(F.substring(path, F.lit(2), F.length(path)), "/")
+
+    def step(done: Column, segment: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", done).otherwise(
+            F.array_append(done, segment))
+
+    kept = F.aggregate(steps, F.array().cast("array<string>"), step)
+    ends_open = F.element_at(steps, -1).isin(".", "..") & (F.size(kept) > 0)
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(ends_open, "/").otherwise(""))
+
+
 def absolute_url(base: Column, href: Column) -> Column:
-    """``href`` resolved against ``base`` (scheme-relative, root-relative and relative)."""
+    """``href`` resolved against the URL ``base``, as browsers do (RFC 3986, 5.2.2)."""
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
-    directory = F.regexp_extract(base, r"^([^?#]*/)", 1)
+    folder = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    path = F.regexp_extract(href, r"^([^?#]*)", 1)
+    rest = F.substring(href, F.length(path) + 1, F.length(href))
+    merged = F.when(path.startswith("/"), path).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), path))
     return (F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
             .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-            .when(href.startswith("/"), F.concat(origin, href))
-            .when(href.startswith("?") | href.startswith("#"),
-                  F.concat(F.regexp_extract(base, r"^([^?#]*)", 1), href))
-            .otherwise(F.concat(directory, href)))
+            .when(href.startswith("?"), F.concat(F.regexp_extract(base, r"^([^?#]*)", 1), href))
+            .when(path == "", F.concat(F.regexp_extract(base, r"^([^#]*)", 1), href))
+            .otherwise(F.concat(origin, _without_dots(merged), rest)))
 
 
 def discover_post_links(elements: DataFrame, pages: DataFrame, series: str = SERIES) -> DataFrame:

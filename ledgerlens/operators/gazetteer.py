@@ -1,6 +1,10 @@
-"""Exact dictionary matching of listed names in story text, as a Spark join.
+"""Exact dictionary matching of listed names in story text.
 
-Texts and names are cut into the same pieces: maximal runs of letters and
+The names form a tree of common beginnings, written as one regular expression, so each text is
+searched for all names at once where it lies, and no text is shuffled. The expression tries
+longer names first and continues after each match.
+
+A list too long for that is matched by a join (:func:`join_names`). Texts and names are cut into the same pieces: maximal runs of letters and
 digits, and single other characters. A listed name can only match where a
 piece starts (its preceding character is then not a letter or digit) and
 must cover whole pieces, so a match is an equi-join of the text piece at a
@@ -12,12 +16,17 @@ that text's (few) matches.
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.entities import FIELDS, entity_corpus
 
 ALNUM = r"[\p{L}\p{N}]"
+TREE_NAMES, TREE_DEPTH = 50_000, 200  # names, and characters of a name, that a tree may hold
 PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]"
 
 
@@ -34,14 +43,58 @@ def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
         "name", "label", F.col("_p")[0].alias("first_piece"), F.size("_p").alias("n_pieces"))
 
 
+def name_tree(names: Iterable[str]) -> str:
+    """A regular expression for the longest of the names at a place, as whole words.
+
+    Names with a common beginning share it, so a text character is compared once for all.
+    """
+    branches: dict[str, list[str]] = {}
+    for name in names:
+        branches.setdefault(name[:1], []).append(name[1:])
+    ends = branches.pop("", None) is not None
+    options = []
+    for first, rest in sorted(branches.items()):
+        shared = os.path.commonprefix(rest)
+        options.append(re.escape(first + shared) + name_tree([r[len(shared):] for r in rest]))
+    if ends:
+        options.append(f"(?!{ALNUM})")
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
 def match_gazetteer(story: DataFrame, gazetteer: DataFrame,
                     fields: list[str] = FIELDS) -> DataFrame:
     """Non-overlapping, longest-first matches of listed names in the story fields:
     (story_id, field, start, text, label)."""
     names = gazetteer_names(gazetteer)
+    size = names.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("name")).alias("longest")).first()
+    corpus = entity_corpus(story, fields)
+    if size["n"] > TREE_NAMES or (size["longest"] or 0) > TREE_DEPTH:
+        return join_names(corpus, names)
+    listed = [r["name"] for r in names.select("name").collect()]  # at most TREE_NAMES
+    # A character of no name marks where matches begin and end.
+    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not any(c in n for n in listed))
+    tree = f"(?<!{ALNUM}){name_tree(listed)}" if listed else "(?!)"
+    cut = F.split(F.regexp_replace(F.translate("text", mark, "\ufffd"), tree, f"{mark}$0{mark}"), mark)
+    starts = F.aggregate("cut", F.array(F.lit(0)), lambda done, piece: F.array_append(
+        done, F.element_at(done, -1) + F.length(piece)))
+    # Every second piece is a match.
+    found = F.filter(F.arrays_zip(F.col("cut").alias("text"), starts.alias("start")),
+                     lambda piece, i: i % 2 == 1)
+    hits = corpus.select("story_id", "field", cut.alias("cut")).select(
+        "story_id", "field", F.explode(found).alias("m"))
+    return hits.select("story_id", "field", "m.start", F.col("m.text").alias("name")).join(
+        F.broadcast(names.select("name", "label")), "name").select(
+        "story_id", "field", "start", F.col("name").alias("text"), "label")
+
+
+def join_names(corpus: DataFrame, names: DataFrame) -> DataFrame:
+    """What :func:`match_gazetteer` returns, for lists of any length.
+
+    ``corpus`` has (story_id, field, text), ``names`` comes from :func:`gazetteer_names`.
+    """
     longest = names.agg(F.max("n_pieces")).first()[0] or 1
     # Texts are hash-partitioned by story once; the piece windows reuse it.
-    corpus = entity_corpus(story, fields).repartition("story_id")
+    corpus = corpus.repartition("story_id")
     exploded = corpus.select("story_id", "field",
                              F.posexplode(pieces(F.col("text"))).alias("idx", "piece"))
     w = Window.partitionBy("story_id", "field").orderBy("idx")

@@ -1,6 +1,6 @@
 """Incremental jobs: captured pages and article captures as file streams.
 
-Each micro-batch runs the batch operators and commits a new snapshot of the
-story table named after the batch id. A batch replayed after a stop finds
-its own commit and is skipped, so a restart resumes where it left off.
+Each micro-batch changes the story table only in the id ranges it touches, under a name made
+of the stream's and the batch's (:mod:`ledgerlens.sources.story_ranges`). A batch replayed after
+a stop finds its saved change, so a restart resumes where the stream left off.
 """

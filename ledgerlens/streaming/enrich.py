@@ -1,159 +1,121 @@
 """Streaming enrichment: arriving article captures patch pending stories.
 
-The latest capture per (url, tier) is kept as a small state table (capture
-ids, times and outcomes only) split into URL buckets, so a fallback that
-arrives in a later batch than its primary still replaces a refused
-primary. A URL's result changes only when its chosen capture changes, and
-then the chosen capture is one of the batch's own, whose page is at hand;
-so each batch parses only its own pages and patches only the stories of
-URLs whose choice it changed. The story table (split into id ranges) and
-the state are rewritten only in the parts a batch touches.
+Spark keeps a state for each URL: its newest capture of either tier and which of them counts.
+So a fallback that arrives after its primary, or before it, still replaces a primary that was
+refused. When a URL's choice changes, the chosen page leaves the state operator, is parsed once,
+and its article is kept by micro-batch; the stories that cite it are then patched in the id
+ranges that hold them.
 """
 
 from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
 
 from ledgerlens.operators import enrich
 from ledgerlens.operators.articles import extract_articles
 from ledgerlens.schemas import ARTICLE_CAPTURES
 from ledgerlens.session import checkpointed
-from ledgerlens.sources.partitioned import PartitionedTable, url_part
-from ledgerlens.streaming.ingest import (batch_version, ensure_started, story_table,
-                                         stream_name)
+from ledgerlens.sources.story_ranges import (change_stories, patch_stories, read_stories,
+                                             start_table)
+from ledgerlens.streaming.chosen import ChosenCaptures
+from ledgerlens.streaming.ingest import change_name, stream_name
 
 CONTENT = ["title", "body", "authors", "image", "publish_date", "summary"]
+CHOSEN = "url string, capture_id bigint, error string, html string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-STATE = StructType([
-    StructField("url", StringType()), StructField("tier", StringType()),
-    StructField("capture_id", LongType()), StructField("fetched_at", TimestampNTZType()),
-    StructField("error", StringType()), StructField("ok", BooleanType()),
-    StructField("title", StringType()), StructField("body", StringType()),
-    StructField("authors", StringType()), StructField("image", StringType()),
-    StructField("publish_date", TimestampNTZType()), StructField("summary", StringType()),
-])
-STATE_COLUMNS = STATE.fieldNames()
 
+def chosen_captures(captures: DataFrame) -> DataFrame:
+    """(url, capture_id, error, html): changes of choice in a stream of article captures."""
+    at = F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("at")
+    return (captures.select("url", "tier", "capture_id", at, "error", "html").groupBy("url")
+            .transformWithState(ChosenCaptures(enrich.REFUSED), CHOSEN, "Append", "None"))
 
-def state_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, url_part, STATE)
 
+def saved_articles(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest article, or error, of each URL; None before the first batch."""
+    try:
+        articles = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    row = F.struct(*CONTENT, "error")
+    return articles.groupBy("url").agg(F.max_by(row, "batch").alias("a")).select("url", "a.*")
 
-def _latest(attempts: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "capture_id")
-    row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c not in ("url", "tier")])
-    return (attempts.groupBy("url", "tier").agg(F.max_by(row, order).alias("r"))
-            .select("url", "tier", "r.*"))
 
+def enrich_batch(chosen: DataFrame, batch_id: int, stories: str, articles: str,
+                 stream: str = "enrich") -> None:
+    """Parse the pages that were chosen in this batch, keep their articles and patch stories.
 
-def _choice(latest: DataFrame) -> DataFrame:
-    """Per URL with a primary: the chosen capture row (primary, or the fallback when the
-    primary was refused and a fallback exists)."""
-    per_url = (latest.groupBy("url")
-               .agg(F.max(F.when(F.col("tier") == "primary", F.struct(*STATE_COLUMNS))).alias("p"),
-                    F.max(F.when(F.col("tier") == "fallback", F.struct(*STATE_COLUMNS))).alias("f"))
-               .filter(F.col("p").isNotNull()))
-    use_f = F.coalesce(F.col("p.error").rlike(enrich.REFUSED), F.lit(False)) & F.col("f").isNotNull()
-    chosen = F.when(use_f, F.col("f")).otherwise(F.col("p"))
-    return per_url.select("url", *[chosen[c].alias(c) for c in STATE_COLUMNS if c != "url"])
+    Everything a batch writes replaces what an earlier attempt at it wrote.
+    """
+    spark = chosen.sparkSession
+    # The state operator runs once; everything below reads its stored output.
+    chosen = checkpointed(chosen)
+    pages = chosen.filter(enrich.captured_ok()).select("capture_id", "html")
+    results = chosen.select("url", "capture_id", "error").join(
+        extract_articles(pages), "capture_id", "left").select("url", *CONTENT, "error")
+    (results.withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.partitionBy("batch").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(articles))
+    if chosen.isEmpty():
+        return
+    results = spark.read.parquet(articles).filter(F.col("batch") == batch_id).drop("batch")
 
+    def change() -> DataFrame | None:
+        cited = results.select(F.col("url").alias("source_url"))
+        waiting = enrich.pending_stories(read_stories(spark, stories))
+        return patch_stories(spark, stories, waiting.join(cited, "source_url", "left_semi"),
+                             lambda rows: enrich.apply_enrichment(rows, results))
 
-def enrich_batch(captures: DataFrame, batch_id: int, stories: PartitionedTable,
-                 state: PartitionedTable, stream: str = "enrich") -> None:
-    """Merge the batch's captures into the state and patch stories whose URL's chosen
-    capture changed.
+    change_stories(spark, stories, change_name(stream, batch_id), change)
 
-    A chosen capture is either one of the batch's own (its page was parsed
-    now) or a fallback from an earlier batch that a newly arrived refused
-    primary brings into play. The state keeps every capture's article, for
-    that case and for stories that are loaded after it.
 
-    Stories are committed before the state. A batch that was stopped in
-    between finds the state as it was, sees the same changes and completes it.
-    """
-    spark = captures.sparkSession
-    version = batch_version(stream, batch_id)
-    if state.has_version(spark, version):
-        return
-    batch = captures.dropDuplicates(["capture_id"])
-    slim = _latest(batch.select("url", "tier", "capture_id", "fetched_at", "error",
-                                enrich.captured_ok().alias("ok"),
-                                *[F.lit(None).cast(STATE[c].dataType).alias(c) for c in CONTENT]))
-    pages = (batch.filter(enrich.captured_ok()).select("capture_id", "html")
-             .join(slim.filter("ok").select("capture_id"), "capture_id", "left_semi"))
-    # Several writes and checks below read the batch's articles; compute them once.
-    newest = checkpointed(slim.drop(*CONTENT).join(extract_articles(pages), "capture_id", "left")
-                          .select(*STATE_COLUMNS))
-    buckets = state.parts_of(newest)
-    urls = newest.select("url").distinct()
-    if state.layout(spark) is None:
-        old = spark.createDataFrame([], STATE)
-    else:
-        old = state.read(spark, buckets).join(urls, "url", "left_semi")
-    merged = _latest(old.unionByName(newest))
-    before = _choice(old).select("url", F.col("capture_id").alias("_before"))
-    after = _choice(merged)
-    changed = checkpointed(
-        after.join(before, "url", "left")
-        .filter(F.col("_before").isNull() | (F.col("_before") != F.col("capture_id"))))
-    results = changed.select("url", *CONTENT, "error")
-    story = stories.read(spark)
-    hit = (story.filter(enrich.pending_filter()).select("id", "source_url")
-           .join(changed.select(F.col("url").alias("source_url")), "source_url", "left_semi"))
-    ranges = stories.parts_of(hit)
-    untouched = (state.read(spark, buckets).join(urls, "url", "left_anti")
-                 if state.layout(spark) is not None else spark.createDataFrame([], STATE))
-    next_state = untouched.unionByName(merged.select(*STATE_COLUMNS))
-    if not stories.has_version(spark, version):
-        patched = enrich.apply_enrichment(stories.read(spark, ranges), results)
-        stories.write(patched, version, parts=ranges, key=["id"])
-    state.write(next_state, version, parts=buckets, key=["url", "tier"])
-
-
-def enrich_late_stories(spark: SparkSession, stories: PartitionedTable,
-                        state: PartitionedTable) -> None:
+def enrich_late_stories(spark: SparkSession, stories: str, articles: str) -> None:
     """Patch stories that were loaded after the captures of the articles they cite.
 
     These are pending stories that no result has touched yet. Patching them again changes
     nothing, so a stopped run can simply be repeated.
     """
-    if state.layout(spark) is None:
+    results = saved_articles(spark, articles)
+    if results is None:
         return
-    untouched = F.col("errors").isNull()
+    untouched = enrich.pending_filter() & F.col("errors").isNull()
     for column in CONTENT:
         untouched = untouched & F.col(column).isNull()
-    choice = _choice(state.read(spark))
-    cited = choice.select(F.col("url").alias("source_url"))
-    late = (stories.read(spark).filter(enrich.pending_filter() & untouched)
-            .select("id", "source_url").join(cited, "source_url", "left_semi"))
-    ranges = stories.parts_of(late)
-    if not ranges:
+    untouched = F.coalesce(untouched, F.lit(False))
+    late = (read_stories(spark, stories).filter(untouched).select("id", "source_url")
+            .join(results.select(F.col("url").alias("source_url")), "source_url", "left_semi"))
+    late = checkpointed(late)
+    if late.isEmpty():
         return
-    rows = stories.read(spark, ranges)
-    waiting = rows.filter(F.coalesce(enrich.pending_filter() & untouched, F.lit(False)))
-    others = rows.join(waiting.select("id"), "id", "left_anti")
-    patched = enrich.apply_enrichment(waiting, choice.select("url", *CONTENT, "error"))
-    stories.write(others.select(*rows.columns).unionByName(patched.select(*rows.columns)),
-                  f"late-{time.time_ns()}", parts=ranges, key=["id"])
 
+    def patch(rows: DataFrame) -> DataFrame:
+        return enrich.apply_enrichment(rows.filter(untouched), results).unionByName(
+            rows.filter(~untouched))
 
-def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, state_path: str,
+    change_stories(spark, stories, f"late-{time.time_ns()}",
+                   lambda: patch_stories(spark, stories, late, patch))
+
+
+def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, article_path: str,
                   checkpoint: str, initial: DataFrame, files_per_batch: int = 1) -> DataFrame:
-    """Run the enrichment stream over the capture files present; return the story table."""
-    stories, state = story_table(story_path), state_table(state_path)
-    ensure_started(stories, initial)
+    """Run the enrichment stream over the capture files present; return the story table.
+
+    ``article_path`` keeps the articles found, by micro-batch; it belongs to this stream.
+    """
+    start_table(story_path, initial)
     name = stream_name("enrich", checkpoint)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(ARTICLE_CAPTURES)
               .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob))
-    query = (stream.writeStream.trigger(availableNow=True)
+    query = (chosen_captures(stream).writeStream.trigger(availableNow=True)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, i: enrich_batch(df, i, stories, state, name))
+             .foreachBatch(lambda df, i: enrich_batch(df, i, story_path, article_path, name))
              .start())
     query.awaitTermination()
-    enrich_late_stories(spark, stories, state)
-    return stories.read(spark)
+    enrich_late_stories(spark, story_path, article_path)
+    return read_stories(spark, story_path)

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from ledgerlens.operators import gazetteer
 from ledgerlens.operators.entities import FIELDS
 from ledgerlens.operators.gazetteer import match_gazetteer
 from ledgerlens.tables import load
@@ -39,7 +40,14 @@ def scan(texts, labels):
     return sorted(out)
 
 
-def test_longest_leftmost_non_overlapping(spark):
+@pytest.fixture(params=["tree", "join"])
+def way(request, monkeypatch):
+    """Both ways to match: a short list's tree, and the join for long lists."""
+    if request.param == "join":
+        monkeypatch.setattr(gazetteer, "TREE_NAMES", 0)
+
+
+def test_longest_leftmost_non_overlapping(spark, way):
     story = spark.createDataFrame(
         [(1, "Acme Group met Acme.", "Acme Groupie", None, "", "x"),
          (2, "New York Times and New York", None, None, "(Émile)", "A-Acme")],
@@ -62,7 +70,7 @@ def test_longest_leftmost_non_overlapping(spark):
 
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
-def test_matches_direct_scan(spark, sub):
+def test_matches_direct_scan(spark, sub, way):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], sub)
     story, gaz = load(spark, folder, "stories"), load(spark, folder, "gazetteer")
     labels = {}
@@ -73,3 +81,21 @@ def test_matches_direct_scan(spark, sub):
              for f in FIELDS if r[f]]
     got = sorted(tuple(r) for r in match_gazetteer(story, gaz).collect())
     assert got == scan(texts, labels)
+
+
+def test_texts_are_not_shuffled(spark, small_folder):
+    story, listed = load(spark, small_folder, "stories"), load(spark, small_folder, "gazetteer")
+    plan = match_gazetteer(story, listed)._jdf.queryExecution().executedPlan().toString()
+    texts = plan.split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in texts and "Exchange" not in texts and "Window" not in plan
+    assert match_gazetteer(story, listed.limit(0)).count() == 0
+
+
+def test_odd_names(spark):
+    """Names that regular expressions could misread, and marks that a text already holds."""
+    names = ["a.b", "C++", "(x)", "$1", "Q\\E", "\ue000x", "a", "a b"]
+    text = "a.b axb C++ C++x (x) $1 Q\\E \ue000x \ue001 a b\ue001a 🔥 a"
+    story = spark.createDataFrame([(1, text)], "id long, title string")
+    listed = spark.createDataFrame([(n, "ORG") for n in names], "name string, label string")
+    found = sorted(tuple(r) for r in match_gazetteer(story, listed, ["title"]).collect())
+    assert found == scan([(1, "title", text)], dict.fromkeys(names, "ORG"))

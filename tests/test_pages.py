@@ -188,7 +188,7 @@ def test_workers_need_no_installed_package(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=600)
-    assert "ROWS 5" in out.stdout, out.stdout[-500:] + out.stderr[-2000:]
+    assert "ROWS 6" in out.stdout, out.stdout[-500:] + out.stderr[-2000:]
 
 
 class _Links(HTMLParser):

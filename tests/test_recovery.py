@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import io, merge
 from ledgerlens.schemas import ARTICLE_CAPTURES, STORIES
+from ledgerlens.sources import story_ranges
 from ledgerlens.sources.snapshots import KeyViolation
+from ledgerlens.sources.story_ranges import change_stories, read_stories, start_table
 from ledgerlens.streaming import enrich as stream
-from ledgerlens.streaming.ingest import ensure_started, ingest_batch, story_table, stream_name
+from ledgerlens.streaming.ingest import ingest_batch, stream_name
 
 PAGE = "<body><h1>Found</h1><p>The article text, long enough to be kept as a paragraph.</p></body>"
 
@@ -34,53 +36,72 @@ def _captures(spark, *rows):
 @pytest.fixture
 def tables(spark):
     base = tempfile.mkdtemp(prefix="run-")
-    stories, state = story_table(f"{base}/stories"), stream.state_table(f"{base}/state")
-    ensure_started(stories, _stories(spark, (1, "https://a.example/1"), (2, "https://a.example/2")))
-    return stories, state
+    stories, articles = f"{base}/stories", f"{base}/articles"
+    start_table(stories, _stories(spark, (1, "https://a.example/1"), (2, "https://a.example/2")))
+    return stories, articles
 
 
 def _titles(spark, stories):
-    return {r["id"]: r["title"] for r in stories.read(spark).collect()}
+    return {r["id"]: r["title"] for r in read_stories(spark, stories).collect()}
 
 
-def test_stop_between_the_two_commits(spark, tables, monkeypatch):
-    stories, state = tables
+@pytest.mark.parametrize("broken", ["write_snapshot", "_overwrite"])
+def test_stop_before_and_after_the_change_is_saved(spark, tables, monkeypatch, broken):
+    stories, articles = tables
     batch = _captures(spark, (10, "https://a.example/1"))
 
     def stop(*_, **__):
         raise RuntimeError("stopped")
 
-    for broken in (stories, state):
-        monkeypatch.setattr(broken, "write", stop)
-        with pytest.raises(RuntimeError):
-            stream.enrich_batch(batch, 0, stories, state)
-        monkeypatch.undo()
-    stream.enrich_batch(batch, 0, stories, state)
-    assert _titles(spark, stories) == {1: "Found", 2: None}
-    assert state.read(spark).count() == 1
+    monkeypatch.setattr(story_ranges, broken, stop)
+    with pytest.raises(RuntimeError):
+        stream.enrich_batch(batch, 0, stories, articles)
+    monkeypatch.undo()
+    assert _titles(spark, stories) == {1: None, 2: None}
+    for _ in range(2):  # the replay, and one more
+        stream.enrich_batch(batch, 0, stories, articles)
+        assert _titles(spark, stories) == {1: "Found", 2: None}
+    assert stream.saved_articles(spark, articles).count() == 1
 
 
 def test_two_streams_share_a_story_table(spark, tables):
-    stories, state = tables
+    stories, articles = tables
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001",
                                             "page_captures.parquet"))
     ingest_batch(pages, 0, stories, stream_name("ingest", "/a"))
-    after = stories.read(spark).count()
+    after = read_stories(spark, stories).count()
     assert after > 2
-    stream.enrich_batch(_captures(spark, (10, "https://a.example/1")), 0, stories, state,
+    stream.enrich_batch(_captures(spark, (10, "https://a.example/1")), 0, stories, articles,
                         stream_name("enrich", "/b"))
-    assert _titles(spark, stories)[1] == "Found" and stories.read(spark).count() == after
+    assert _titles(spark, stories)[1] == "Found"
+    assert read_stories(spark, stories).count() == after
 
 
 def test_story_loaded_after_its_capture(spark, tables):
-    stories, state = tables
-    stream.enrich_batch(_captures(spark, (10, "https://a.example/3")), 0, stories, state)
-    more = stories.read(spark).unionByName(_stories(spark, (3, "https://a.example/3")))
-    stories.write(more.checkpoint(), "loaded", key=["id"])
-    stream.enrich_late_stories(spark, stories, state)
+    stories, articles = tables
+    stream.enrich_batch(_captures(spark, (10, "https://a.example/3")), 0, stories, articles)
+    change_stories(spark, stories, "loaded", lambda: read_stories(spark, stories).unionByName(
+        _stories(spark, (3, "https://a.example/3"))))
+    stream.enrich_late_stories(spark, stories, articles)
     assert _titles(spark, stories) == {1: None, 2: None, 3: "Found"}
 
 
+def test_refused_primary_after_its_fallback(spark):
+    """A page kept from an earlier batch counts once the primary turns out to be refused."""
+    base = tempfile.mkdtemp(prefix="run-")
+    made = _captures(spark, (1, "https://a.example/1"), (2, "https://a.example/1"))
+    fallback = made.filter("capture_id = 1").withColumn("tier", F.lit("fallback"))
+    refused = made.filter("capture_id = 2").withColumns(
+        {"error": F.lit("HTTP 403"), "html": F.lit(None).cast("string")})
+    story = _stories(spark, (1, "https://a.example/1"))
+    args = (f"{base}/in/*.parquet", f"{base}/stories", f"{base}/articles", f"{base}/check", story)
+    titles = []
+    for part in (fallback, refused):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        titles.append(stream.stream_enrich(spark, *args).first()["title"])
+    assert titles == [None, "Found"]
+
+
 def _folder(spark, **tables):
     base = tempfile.mkdtemp(prefix="tables-")
     for name, rows in tables.items():

@@ -3,12 +3,17 @@
 # Names, bylines, URLs and texts in the rows built here are made up for the tests.
 
 import datetime as dt
+import itertools
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import clean, entities, explore, merge
+from ledgerlens.operators.articles import parse_iso_timestamp
+from ledgerlens.operators.clean import flag_bad_authors
 from ledgerlens.operators.enrich import apply_enrichment
 from ledgerlens.operators.explore import Selection
+from ledgerlens.operators.extract import absolute_url
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.schemas import STAGED_ITEMS, STORIES, STORY_COLUMNS
 
@@ -228,3 +233,35 @@ def test_enrichment_invariants_on_sample_tables(spark):
     assert both.filter(~attempted & changed).count() == 0
     assert both.filter(attempted & ~F.col("errors").eqNullSafe(F.col("r_error"))).count() == 0
     assert patched.count() == story.count() == patched.select("id").distinct().count()
+
+
+def test_like_patterns_with_backslashes(spark):
+    """A backslash makes any next character literal, and stands for itself at the end."""
+    names = ["O'Neil, Ana", "50% off", "50 off", "a_b", "aXb", "back\\", "c\\d"]
+    story = spark.createDataFrame(list(enumerate(names)), "id bigint, authors string")
+    patterns = ["O\\'Neil%", "50\\%%", "a\\_b", "back\\", "c\\\\d", "\\c\\\\%"]
+    found = flag_bad_authors(story, spark.createDataFrame([(p,) for p in patterns], "pattern string"))
+    assert {r["authors"]: r["pattern_count"] for r in found.collect()} == {
+        "O'Neil, Ana": 1, "50% off": 1, "a_b": 1, "back\\": 1, "c\\d": 2}
+
+
+def test_iso_times(spark):
+    times = {"2025-03-07T10:00": "2025-03-07 10:00:00", "2025-03-07": "2025-03-07 00:00:00",
+             "2025-03-07T10:00:05.5+02:00": "2025-03-07 10:00:05.500000",
+             "2025-03-07T10:00:00Z": "2025-03-07 10:00:00", "2025-03-07T25:00": None, "soon": None}
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    found = {r["t"]: r["at"] and str(r["at"]) for r in
+             df.select("t", parse_iso_timestamp(F.col("t")).alias("at")).collect()}
+    assert found == times
+
+
+def test_links_equal_urljoin(spark):
+    """Links made of all short runs of path segments, against pages at several depths."""
+    parts = ["p", "..", ".", "one"]
+    paths = ["/".join(c) for n in (1, 2, 3, 4) for c in itertools.product(parts, repeat=n)]
+    hrefs = [x + p + y for p in paths for x in ("", "/") for y in ("", "/")] + [
+        "?q=1", "#top", "p?a=/../b#c", "//other.example/x", "mailto:a@b.example", "https://o.example/../a"]
+    bases = ["https://n.example", "https://n.example/", "https://n.example/a/b/c?x=/y/z#f"]
+    df = spark.createDataFrame([(b, h) for b in bases for h in hrefs], "base string, href string")
+    rows = df.withColumn("url", absolute_url(F.col("base"), F.col("href"))).collect()
+    assert [r for r in rows if r["url"] != urljoin(r["base"], r["href"])] == []
