@@ -119,6 +119,31 @@ def panel_counts(stories: DataFrame, selection: Selection) -> DataFrame:
     return total.unionByName(panels)
 
 
+def entity_panels(stories: DataFrame, scores: DataFrame, story_entity: DataFrame,
+                  selection: Selection) -> DataFrame:
+    """(name, panel, value, count): what each name's choice would leave in the panels.
+
+    A name of the index stands for its entities of any type. Counts are those of
+    :func:`panel_counts` over the stories that mention it, in one pass for all names; every
+    name has a 'total', even if it is 0.
+    """
+    top = F.broadcast(scores.select(F.col("id").alias("entity_id"), "name"))  # the index's size
+    links = story_entity.select("entity_id", "story_id").join(top, "entity_id").select(
+        "name", F.col("story_id").alias("id")).distinct()
+    values = {"total": F.lit("all"), **{f: F.col(c) for f, c in FACETS.items()}}
+    rows = F.array(*[F.struct(F.lit(p).alias("panel"), v.alias("value"),
+                              selection.predicate(skip=p).alias("passes"))
+                     for p, v in values.items()])
+    shown = stories.select("id", F.explode(rows).alias("r")).select("id", "r.*").filter(
+        F.col("passes") & present("value"))
+    counts = links.join(shown, "id").groupBy("name", "panel", "value").agg(
+        F.count(F.lit(1)).alias("count"))
+    empty = scores.select("name", F.lit("total").alias("panel"), F.lit("all").alias("value"),
+                          F.lit(0).cast("long").alias("count"))
+    return counts.unionByName(empty).groupBy("name", "panel", "value").agg(
+        F.max("count").alias("count"))
+
+
 def section_counts(stories: DataFrame, selection: Selection,
                    sections: Sequence[str] = tuple(CONFIGURED_CATEGORIES)) -> DataFrame:
     """Stories per configured category under the other filters; zeros kept, flagged disabled."""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import entities as ent
 from ledgerlens.operators import views
 from ledgerlens.operators.gazetteer import match_gazetteer
-from ledgerlens.operators.recognizer import (held_out, recognize_entities, train_recognizer,
-                                            training_spans)
+from ledgerlens.operators.name_tagger import (NameTagger, recognize_names, tag_names,
+                                             tagger_accuracy, tagger_table, train_tagger)
 from ledgerlens.session import checkpointed, warehouse_dir
-from ledgerlens.sources.snapshots import write_together
+from ledgerlens.sources.snapshots import write_snapshot, write_together
 from ledgerlens.tables import load
 
 
@@ -115,14 +115,23 @@ def match_gazetteer_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return match_gazetteer(load(spark, folder, "stories"), load(spark, folder, "gazetteer"))
 
 
+def _learned_tagger(spark: SparkSession, folder: str) -> NameTagger:
+    """A name tagger that has not seen every fifth annotated text, saved for later use."""
+    tagger = train_tagger(load(spark, folder, "annotated_texts").filter("text_id % 5 <> 0"))
+    write_snapshot(tagger_table(spark, tagger), f"{warehouse_dir(spark)}/name_tagger")
+    return tagger
+
+
+def train_name_recognizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the name tagger and compare what it finds in unseen texts with their annotations."""
+    unseen = load(spark, folder, "annotated_texts").filter("text_id % 5 = 0")
+    return tagger_accuracy(tag_names(unseen, _learned_tagger(spark, folder)))
+
+
 def recognize_entities_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the span recognizer on the mention table (stories outside the held-out
-    fifth) and label candidate spans of every story."""
-    story = load(spark, folder, "stories")
-    labelled = checkpointed(training_spans(story, load(spark, folder, "mentions")))
-    train, _ = held_out(labelled)
-    model = train_recognizer(train)
-    return recognize_entities(model, story)
+    """Names in all story fields, found by the tagger that the annotated texts train."""
+    corpus = ent.entity_corpus(load(spark, folder, "stories"))
+    return recognize_names(corpus, _learned_tagger(spark, folder))
 
 
 def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:

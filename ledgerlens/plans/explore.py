@@ -97,6 +97,13 @@ def explorer_month_range(spark: SparkSession, folder: str) -> DataFrame:
     return explore.panel_counts(_explorer(spark, folder), selection)
 
 
+def explorer_entity_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The explorer's counts for each name of the entity index, under the saved selection."""
+    index = entity_index(spark, folder)
+    return explore.entity_panels(_explorer(spark, folder), index.scores, index.bridge,
+                                 SAVED_SELECTION)
+
+
 def search_stories(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_stories(load(spark, folder, "stories"),
                                  load(spark, folder, "search_queries"))
