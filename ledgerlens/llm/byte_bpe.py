@@ -28,7 +28,7 @@ from ledgerlens.llm.text_blocks import text_slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 NO_PAIR = np.int32(2**31 - 1)
-CACHED_PIECES, CACHED_CHARACTERS = 600_000, 8_000_000  # that an encoder remembers
+CACHED_PIECES, CACHED_CHARACTERS = 300_000, 6_000_000  # that an encoder remembers
 BLOCK = 4 << 20  # bytes of texts that are encoded together
 
 
