@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +17,20 @@ from ledgerlens.llm import block_naming, byte_bpe, decontaminate, jaccard_join,
 from ledgerlens.session import scratch_path
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(row, doc): the rows of ``docs`` with a number each, stored so that numbers never change.
+def _placed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(row, doc): the rows of ``docs``, each with its place in the files it is read from.
 
-    Operators judge rows by number, so null and repeated document ids need no special care.
+    Places stay the same however the files are cut into tasks. Operators judge rows by them, so
+    null and repeated document ids need no special care. Rows that no file holds are stored first.
     """
-    path = scratch_path(spark, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"),
-                F.struct("*").alias("doc")).write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        place = docs.metadataColumn("_metadata")
+        row = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
+        return docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"))
+    except AnalysisException:
+        path = scratch_path(spark, "documents")
+        docs.write.parquet(path)
+        return _placed(spark, spark.read.parquet(path))
 
 
 def _texts(rows: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``rows`` without those whose numbers are in ``dropped``."""
+    """The documents of ``rows`` without those whose places are in ``dropped``."""
     return rows.join(dropped.select("row").distinct(), "row", "left_anti").select("doc.*")
 
 
@@ -44,7 +50,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest id."""
-    rows = _numbered(spark, docs)
+    rows = _placed(spark, docs)
     named = block_naming.exact_duplicates(
         _texts(rows).select(F.struct("doc_id", "row").alias("key"), "text"), id_col="key")
     return _without(rows, named.filter("not kept").select("key.row"))
@@ -52,14 +58,14 @@ def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    rows = _numbered(spark, docs)
+    rows = _placed(spark, docs)
     classes = jaccard_join.near_duplicates(_texts(rows), id_col="row")
     return _without(rows, classes.filter("not kept"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    rows, benchmark = _numbered(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    rows, benchmark = _placed(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
     return _without(rows, decontaminate.benchmark_overlaps(_texts(rows), benchmark, id_col="row"))
 
 
