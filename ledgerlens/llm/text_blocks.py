@@ -16,7 +16,7 @@ WORDS_ONLY = bytes(
     for c in range(256))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20
                 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts together hold about ``limit`` bytes.
 
@@ -40,7 +40,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word, remembered for as long as the table stays small."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 17
 
     def __missing__(self, word: bytes) -> int:
         import xxhash

@@ -56,6 +56,11 @@ def test_other_partitions_between_call_and_read(spark, sample, folder, tmp_path,
         spark.conf.unset(setting)
 
 
+def test_rows_that_no_file_holds(spark, odd_docs, folder):
+    kept = STAGES["exact_duplicates"](spark, odd_docs, folder)
+    assert kept.schema == odd_docs.schema and 0 < kept.count() < odd_docs.count()
+
+
 def test_encoded_texts_decode(spark, odd_docs, no_docs, folder):
     rows = STAGES["byte_pair_encoding"](spark, odd_docs, folder).collect()
     assert len(rows) == odd_docs.count() and all(r["decodes"] for r in rows)
