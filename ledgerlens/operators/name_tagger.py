@@ -169,12 +169,15 @@ def train_tagger(annotated: DataFrame, max_iter: int = 12, ridge: float = 1e-5)
 
 def tag_names(texts: DataFrame, tagger: NameTagger, text_col: str = "text") -> DataFrame:
     """``texts`` with ``found``, the names in each text; null texts have none."""
-    shared = texts.sparkSession.sparkContext.broadcast(tagger)  # of fixed size
+    model = (tagger.tags, tagger.weights, tagger.constant)
+    shared = texts.sparkSession.sparkContext.broadcast(model)  # of fixed size
 
     @F.pandas_udf(NAMES)
-    def find(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: [dict(zip(("start", "length", "label"), n))
-                                        for n in shared.value.find(text)])
+    def find(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        here = NameTagger(*shared.value)  # keeps the words it has seen
+        for column in columns:
+            yield column.map(lambda text: [dict(zip(("start", "length", "label"), n))
+                                           for n in here.find(text)])
 
     return texts.withColumn("found", find(F.col(text_col)))
 
