@@ -2,8 +2,10 @@
 
 import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.html import flatten_batches
 from ledgerlens.operators.articles import content_root, extract_articles, page_elements
 from ledgerlens.operators.clean import flag_bad_authors
 from ledgerlens.operators.extract import extract_items
@@ -100,3 +102,10 @@ def test_name_offsets_count_an_emoji_once(spark):
     text = "🔥 Acme and Zoë 🛡️ Acme"
     assert [(r["start"], r["text"]) for r in found] == [
         (2, "Acme"), (text.index("Zoë"), "Zoë"), (text.rindex("Acme"), "Acme")]
+
+
+def test_long_pages_leave_in_small_batches():
+    page = "<body>" + "<i>word</i>" * 9_000 + "</body>"
+    pages = pa.record_batch({"page_id": [1, 2], "html": [page, None]})
+    sizes = [b.num_rows for b in flatten_batches(iter([pages]))]
+    assert sum(sizes) == 18_003 and max(sizes) <= 4_000
