@@ -104,6 +104,13 @@ def test_name_offsets_count_an_emoji_once(spark):
         (2, "Acme"), (text.index("Zoë"), "Zoë"), (text.rindex("Acme"), "Acme")]
 
 
+def test_articles_are_never_gathered_for_a_join(spark):
+    pages = _pages(spark, "<h1>Harbour</h1><p>The harbour opened. Ships came.</p>")
+    found = extract_articles(pages)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_pages_leave_in_small_batches():
     page = "<body>" + "<i>word</i>" * 9_000 + "</body>"
     pages = pa.record_batch({"page_id": [1, 2], "html": [page, None]})
