@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.html import flatten_batches
-from ledgerlens.operators.articles import content_root, extract_articles, page_elements
+from ledgerlens.operators.articles import (content_root, extract_articles, page_elements,
+                                           summarize)
 from ledgerlens.operators.clean import flag_bad_authors
 from ledgerlens.operators.extract import extract_items
 from ledgerlens.operators.gazetteer import match_gazetteer
@@ -111,6 +112,14 @@ def test_articles_are_never_gathered_for_a_join(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_summary_keeps_the_best_sentences_in_text_order(spark):
+    rows = spark.createDataFrame(
+        [(1, "Harbour", "The sky. Ships left. A harbour for ships. It is.\n\nShips, ships! Rain."),
+         (2, None, "It is. It was."), (3, "Harbour", None)], "page_id long, title string, body string")
+    found = {r["page_id"]: r["summary"] for r in summarize(rows, n=2).collect()}
+    assert found == {1: "A harbour for ships. Ships, ships!", 2: None, 3: None}
+
+
 def test_long_pages_leave_in_small_batches():
     page = "<body>" + "<i>word</i>" * 9_000 + "</body>"
     pages = pa.record_batch({"page_id": [1, 2], "html": [page, None]})
