@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate
+from ledgerlens.llm import decontaminate, jaccard_join
 from ledgerlens.llm.block_naming import exact_duplicates
 from ledgerlens.llm.decontaminate import benchmark_overlaps
 from ledgerlens.llm.jaccard_join import connected, near_duplicates, runs_needed
@@ -67,6 +67,22 @@ def test_large_family_of_near_copies(spark):
     assert {(r["class_id"], r["class_size"], r["links"]) for r in rows} == {(0, 600, 599)}
 
 
+def test_near_copies_are_not_multiplied_by_splits(spark, monkeypatch):
+    compared = []
+
+    def count_rows(rows, tile, deal=jaccard_join._tile_pairs):
+        compared.append((tile, rows.count()))
+        return deal(rows, tile)
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", count_rows)
+    common = " ".join(f"w{i}" for i in range(300))
+    texts = [(i, f"{common} end{i}") for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {(r["class_id"], r["links"]) for r in found.collect()} == {(0, 399)}
+    runs = runs_needed(0.8, 0.9999)
+    assert sum(n for tile, n in compared if tile == jaccard_join.SKETCHES) <= 400 * runs
+
+
 def test_connected_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a int, b int")
     found = {r["node"]: r["root"] for r in connected(links).collect()}
