@@ -31,6 +31,7 @@ OUTSIDE = "O"
 WORD = re.compile(r"[^\W_]+|[^\w\s]|_")
 NEIGHBOURS = range(-3, 4)  # places, relative to a word, whose words describe it
 BUCKETS = 1 << 15  # for hashed features
+WORDS_KEPT = 1 << 16  # whose scores a task remembers
 SURELY = 0.999  # a word this likely outside of names separates them
 NAMES = "array<struct<start: int, length: int, label: string>>"
 
@@ -76,60 +77,98 @@ class NameTagger:
     tags: list[str]
     weights: np.ndarray  # (features, tags)
     constant: np.ndarray
-    known: dict = field(default_factory=dict)  # words seen so far -> scores by place and tag
+    known: dict = field(default_factory=dict)  # words seen so far -> row in ``scores``
 
     def __post_init__(self) -> None:
         self.follow = np.array([[0 if may_follow(a, b) else -np.inf for b in self.tags]
                                 for a in self.tags])
-
-    def _scores(self, word: str | None) -> np.ndarray:
-        if word not in self.known:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            self.known[word] = np.stack(
-                [self.weights[buckets(word, place)].sum(0) for place in NEIGHBOURS])
-        return self.known[word]
-
-    def _log_chances(self, words: list[str]) -> np.ndarray:
-        """(words, tags): log probability of each word's tags, judged alone."""
-        reach = NEIGHBOURS[-1]
-        edge = [self._scores(None)] * reach
-        by_place = np.stack([*edge, *map(self._scores, words), *edge])
-        total = self.constant + sum(by_place[reach + p:reach + p + len(words), k]
-                                    for k, p in enumerate(NEIGHBOURS))
+        self.scores = np.zeros((0, len(NEIGHBOURS), len(self.tags)), np.float32)
+
+    def _rows_of(self, words: list[str | None]) -> np.ndarray:
+        """Each word's row in ``scores``: what it adds, by place, to the tags around it."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+            self.scores = self.scores[:0]
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.scores = np.concatenate([self.scores, np.stack([np.stack(
+                [self.weights[buckets(w, place)].sum(0) for place in NEIGHBOURS]) for w in new])])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, count=len(words))
+
+    def _log_chances(self, rows: np.ndarray) -> np.ndarray:
+        """(words, tags): log probability of each word's tags, judged alone.
+
+        The first and last words only describe their neighbours.
+        """
+        count = len(rows) - len(NEIGHBOURS) + 1
+        total = self.constant + sum(self.scores[rows[k:k + count], k]
+                                    for k in range(len(NEIGHBOURS)))
         total -= total.max(1, keepdims=True)
         return total - np.log(np.exp(total).sum(1, keepdims=True))
 
-    def _best_path(self, chances: np.ndarray) -> np.ndarray:
-        """The most probable tags of consecutive words, between words outside of names."""
-        outside = self.tags.index(OUTSIDE)
-        best, back = self.follow[outside] + chances[0], []
-        for row in chances[1:]:
-            reached = best[:, None] + self.follow
-            back.append(reached.argmax(0))
-            best = reached.max(0) + row
-        path = [int((best + self.follow[:, outside]).argmax())]
+    def _best_paths(self, chances: np.ndarray) -> np.ndarray:
+        """(runs, words): the most probable tags of runs of equally many words, each between
+        words outside of names. ``chances`` has (runs, words, tags)."""
+        outside, each = self.tags.index(OUTSIDE), np.arange(len(chances))
+        best, back = self.follow[outside] + chances[:, 0], []
+        for k in range(1, chances.shape[1]):
+            reached = best[:, :, None] + self.follow
+            back.append(reached.argmax(1))
+            best = reached.max(1) + chances[:, k]
+        path = [(best + self.follow[:, outside]).argmax(1)]
         for step in reversed(back):
-            path.append(int(step[path[-1]]))
-        return np.array(path[::-1])
+            path.append(step[each, path[-1]])
+        return np.stack(path[::-1], 1)
+
+    def find_all(self, texts: list[str | None]) -> list[list[tuple[int, int, str]]]:
+        """(start, length, label) of each name in each text, in order, never overlapping."""
+        found: list[list] = [[] for _ in texts]
+        edge = [None] * NEIGHBOURS[-1]
+        words, begins = list(edge), []
+        for text in texts:
+            begins.append(len(words) - len(edge))
+            words += WORD.findall(text or "") + edge
+        if len(words) <= 2 * len(edge):
+            return found
+        chances = self._log_chances(self._rows_of(words))
+        outside = self.tags.index(OUTSIDE)
+        unsure = chances[:, outside] < np.log(SURELY)
+        unsure &= np.fromiter((w is not None for w in words[len(edge):-len(edge)]), bool,
+                              count=len(chances))
+        borders = np.flatnonzero(np.diff(unsure.astype(np.int8), prepend=0, append=0))
+        starts, sizes = borders[::2], borders[1::2] - borders[::2]
+        tags = np.full(len(chances), outside)
+        for size in np.unique(sizes):
+            places = starts[sizes == size][:, None] + np.arange(size)
+            tags[places] = self._best_paths(chances[places])
+        named = np.flatnonzero(tags != outside)
+        owners = np.searchsorted(begins, named, side="right") - 1
+        current, spans = -1, []
+        for at, owner in zip(named.tolist(), owners.tolist()):
+            if owner != current:
+                current, spans = owner, [m.span() for m in WORD.finditer(texts[owner])]
+            start, end = spans[at - begins[owner]]
+            kind, _, label = self.tags[tags[at]].partition("-")
+            if kind == "B":
+                found[owner].append([start, end, label])
+            else:
+                found[owner][-1][1] = end
+        return [[(a, b - a, label) for a, b, label in names] for names in found]
 
     def find(self, text: str | None) -> list[tuple[int, int, str]]:
-        """(start, length, label) of each name in a text, in order, never overlapping."""
-        places = [m.span() for m in WORD.finditer(text or "")]
-        if not places:
-            return []
-        chances = self._log_chances([text[a:b] for a, b in places])
-        unsure = chances[:, self.tags.index(OUTSIDE)] < np.log(SURELY)
-        edges = np.flatnonzero(np.diff(unsure.astype(np.int8), prepend=0, append=0))
-        names = []
-        for start, end in zip(edges[::2], edges[1::2]):
-            for at, tag in zip(range(start, end), self._best_path(chances[start:end])):
-                kind, _, label = self.tags[tag].partition("-")
-                if kind == "B":
-                    names.append([places[at][0], places[at][1], label])
-                elif kind == "I":
-                    names[-1][1] = places[at][1]
-        return [(a, b - a, label) for a, b, label in names]
+        """The names in one text."""
+        return self.find_all([text])[0]
+
+
+def slices(texts: list[str | None], chars: int = 200_000) -> Iterator[slice]:
+    """Runs of texts that together hold about ``chars`` characters."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "") + 1
+        if size >= chars or end == len(texts):
+            yield slice(start, end)
+            start, size = end, 0
 
 
 def train_tagger(annotated: DataFrame, max_iter: int = 12, ridge: float = 1e-5) -> NameTagger:
@@ -138,20 +177,25 @@ def train_tagger(annotated: DataFrame, max_iter: int = 12, ridge: float = 1e-5)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[tuple, list[str]] = {}  # few: annotated texts repeat most of their words
+        numbers = list(map(str, range(BUCKETS)))
 
         def names_of(word: str | None, place: int) -> list[str]:
             if (word, place) not in known:
-                known[word, place] = [str(b) for b in buckets(word, place)]
+                known[word, place] = [numbers[b] for b in buckets(word, place)]
             return known[word, place]
 
         for batch in batches:
-            rows = []
-            for text, names in zip(batch["text"], batch["names"]):
-                words, tags = tags_of(text, names)
-                padded = [None] * 3 + words + [None] * 3
-                rows += [([b for p in NEIGHBOURS for b in names_of(padded[i + 3 + p], p)], tag)
-                         for i, tag in enumerate(tags)]
-            yield pd.DataFrame(rows, columns=["buckets", "tag"])
+            # A word is described by many strings, so few texts are turned into rows at a time.
+            for part in slices(batch["text"].tolist(), 20_000):
+                if len(known) > WORDS_KEPT:
+                    known.clear()
+                rows = []
+                for text, names in zip(batch["text"][part], batch["names"][part]):
+                    words, tags = tags_of(text, names)
+                    padded = [None] * 3 + words + [None] * 3
+                    rows += [([b for p in NEIGHBOURS for b in names_of(padded[i + 3 + p], p)], tag)
+                             for i, tag in enumerate(tags)]
+                yield pd.DataFrame(rows, columns=["buckets", "tag"])
 
     seen = annotated.filter("text is not null").select("text", "names").mapInPandas(
         tokens, "buckets array<string>, tag string").persist()
@@ -176,8 +220,10 @@ def tag_names(texts: DataFrame, tagger: NameTagger, text_col: str = "text") -> D
     def find(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         here = NameTagger(*shared.value)  # keeps the words it has seen
         for column in columns:
-            yield column.map(lambda text: [dict(zip(("start", "length", "label"), n))
-                                           for n in here.find(text)])
+            texts = column.tolist()
+            yield pd.Series([[dict(zip(("start", "length", "label"), n)) for n in names]
+                             for part in slices(texts) for names in here.find_all(texts[part])],
+                            dtype=object)
 
     return texts.withColumn("found", find(F.col(text_col)))
 

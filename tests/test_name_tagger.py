@@ -50,3 +50,9 @@ def test_words_and_tags():
     names = [{"start": 3, "length": 15, "label": "ORG"}, {"start": 0, "length": None, "label": "ORG"}]
     assert tagger.tags_of("to Bank of Orvenna.", names) == (
         ["to", "Bank", "of", "Orvenna", "."], ["O", "B-ORG", "I-ORG", "I-ORG", "O"])
+
+
+def test_texts_read_together_do_not_touch_each_other(saved):
+    texts = ["the Bank of", None, "Orvenna and Miro van", "", "Teskel raised rates in Ulvarre"] * 3
+    assert saved.find_all(texts) == [saved.find(text) for text in texts]
+    assert [(s.start, s.stop) for s in tagger.slices(["ab", None, "abcd", "a"], 4)] == [(0, 2), (2, 3), (3, 4)]
