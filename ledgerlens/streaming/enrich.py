@@ -25,53 +25,68 @@ from ledgerlens.streaming.chosen import ChosenCaptures
 from ledgerlens.streaming.ingest import change_name, stream_name
 
 CONTENT = ["title", "body", "authors", "image", "publish_date", "summary"]
-CHOSEN = "url string, capture_id bigint, error string, html string"
+CHOSEN = "url string, capture_id bigint, error string, html string, step int"
+ARTICLES = ("url string, title string, body string, authors string, image string, "
+            "publish_date timestamp_ntz, summary string, error string, step int, batch bigint")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def chosen_captures(captures: DataFrame) -> DataFrame:
-    """(url, capture_id, error, html): changes of choice in a stream of article captures."""
+    """(url, capture_id, error, html, step): changes of choice in a stream of article captures.
+
+    ``arrival`` orders the captures' files.
+    """
     at = F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("at")
-    return (captures.select("url", "tier", "capture_id", at, "error", "html").groupBy("url")
+    return (captures.select("url", "tier", "capture_id", at, "error", "html", "arrival")
+            .groupBy("url")
             .transformWithState(ChosenCaptures(enrich.REFUSED), CHOSEN, "Append", "None"))
 
 
 def saved_articles(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest article, or error, of each URL; None before the first batch."""
     try:
-        articles = spark.read.parquet(path)
+        articles = spark.read.schema(ARTICLES).parquet(path)
     except AnalysisException:
         return None
     row = F.struct(*CONTENT, "error")
-    return articles.groupBy("url").agg(F.max_by(row, "batch").alias("a")).select("url", "a.*")
+    return articles.groupBy("url").agg(F.max_by(row, F.struct("batch", "step")).alias("a")).select("url", "a.*")
 
 
 def enrich_batch(chosen: DataFrame, batch_id: int, stories: str, articles: str,
                  stream: str = "enrich") -> None:
     """Parse the pages that were chosen in this batch, keep their articles and patch stories.
 
-    Everything a batch writes replaces what an earlier attempt at it wrote.
+    Captures may have a ``step``: a URL's later ones patch what the earlier ones left. Everything
+    a batch writes replaces what an earlier attempt at it wrote.
     """
     spark = chosen.sparkSession
+    if "step" not in chosen.columns:
+        chosen = chosen.withColumn("step", F.lit(1))
     # The state operator runs once; everything below reads its stored output.
     chosen = checkpointed(chosen)
     pages = chosen.filter(enrich.captured_ok()).select("capture_id", "html")
-    results = chosen.select("url", "capture_id", "error").join(
-        extract_articles(pages), "capture_id", "left").select("url", *CONTENT, "error")
+    # Articles are large, so they are not gathered for the join.
+    results = chosen.select("url", "capture_id", "error", "step").join(
+        extract_articles(pages).hint("merge"), "capture_id", "left").select(
+        "url", *CONTENT, "error", "step")
     (results.withColumn("batch", F.lit(batch_id).cast("long"))
      .write.partitionBy("batch").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(articles))
-    if chosen.isEmpty():
-        return
-    results = spark.read.parquet(articles).filter(F.col("batch") == batch_id).drop("batch")
+    steps = chosen.agg(F.max("step")).first()[0] or 0
+    results = spark.read.schema(ARTICLES).parquet(articles).filter(F.col("batch") == batch_id)
+    name = change_name(stream, batch_id)
+    for step in range(1, steps + 1):
+        found = results.filter(F.col("step") == step).drop("batch", "step")
+        change_stories(spark, stories, name if step == 1 else f"{name}-{step}",
+                       lambda found=found: _patched_ranges(spark, stories, found))
 
-    def change() -> DataFrame | None:
-        cited = results.select(F.col("url").alias("source_url"))
-        waiting = enrich.pending_stories(read_stories(spark, stories))
-        return patch_stories(spark, stories, waiting.join(cited, "source_url", "left_semi"),
-                             lambda rows: enrich.apply_enrichment(rows, results))
 
-    change_stories(spark, stories, change_name(stream, batch_id), change)
+def _patched_ranges(spark: SparkSession, stories: str, results: DataFrame) -> DataFrame | None:
+    """The next rows of the id ranges that hold pending stories with a result."""
+    cited = results.select(F.col("url").alias("source_url"))
+    waiting = enrich.pending_stories(read_stories(spark, stories))
+    return patch_stories(spark, stories, waiting.join(cited, "source_url", "left_semi"),
+                         lambda rows: enrich.apply_enrichment(rows, results))
 
 
 def enrich_late_stories(spark: SparkSession, stories: str, articles: str) -> None:
@@ -102,16 +117,20 @@ def enrich_late_stories(spark: SparkSession, stories: str, articles: str) -> Non
 
 
 def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, article_path: str,
-                  checkpoint: str, initial: DataFrame, files_per_batch: int = 1) -> DataFrame:
+                  checkpoint: str, initial: DataFrame, files_per_batch: int = 64) -> DataFrame:
     """Run the enrichment stream over the capture files present; return the story table.
 
-    ``article_path`` keeps the articles found, by micro-batch; it belongs to this stream.
+    ``article_path`` keeps the articles found, by micro-batch; it belongs to this stream. The
+    result does not depend on how many files a micro-batch reads.
     """
     start_table(story_path, initial)
     name = stream_name("enrich", checkpoint)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(ARTICLE_CAPTURES)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob))
+              .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob)
+              .withColumn("arrival", F.concat_ws(" ", F.date_format(
+                  "_metadata.file_modification_time", "yyyy-MM-dd HH:mm:ss.SSS"),
+                  "_metadata.file_path")))
     query = (chosen_captures(stream).writeStream.trigger(availableNow=True)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, i: enrich_batch(df, i, story_path, article_path, name))

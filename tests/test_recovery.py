@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,26 @@ def test_refused_primary_after_its_fallback(spark):
     assert titles == [None, "Found"]
 
 
+def test_files_read_together_patch_in_turn(spark):
+    """A capture that fails after a good one leaves the article and sets the error."""
+    base = tempfile.mkdtemp(prefix="run-")
+    made = _captures(spark, (1, "https://a.example/1"), (2, "https://a.example/1"))
+    failed = made.filter("capture_id = 2").withColumns(
+        {"error": F.lit("timeout"), "html": F.lit(None).cast("string")})
+    for part in (made.filter("capture_id = 1"), failed):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        time.sleep(0.01)  # files are ordered by their time
+    rows, batches = [], []
+    for files in (1, 64):
+        run = f"{base}/{files}"
+        story = stream.stream_enrich(spark, f"{base}/in/*.parquet", f"{run}/stories", f"{run}/articles",
+                                     f"{run}/check", _stories(spark, (1, "https://a.example/1")),
+                                     files_per_batch=files).first()
+        rows.append((story["title"], story["errors"]))
+        batches.append(len([d for d in os.listdir(f"{run}/articles") if d.startswith("batch=")]))
+    assert rows == [("Found", "timeout")] * 2 and batches == [2, 1]
+
+
 def _folder(spark, **tables):
     base = tempfile.mkdtemp(prefix="tables-")
     for name, rows in tables.items():
