@@ -22,7 +22,7 @@ from ledgerlens.session import checkpointed
 from ledgerlens.sources.story_ranges import (change_stories, patch_stories, read_stories,
                                              start_table)
 from ledgerlens.streaming.chosen import ChosenCaptures
-from ledgerlens.streaming.ingest import change_name, stream_name
+from ledgerlens.streaming.ingest import arriving_files, change_name, stream_name
 
 CONTENT = ["title", "body", "authors", "image", "publish_date", "summary"]
 CHOSEN = "url string, capture_id bigint, error string, html string, step int"
@@ -126,11 +126,7 @@ def stream_enrich(spark: SparkSession, captures_glob: str, story_path: str, arti
     start_table(story_path, initial)
     name = stream_name("enrich", checkpoint)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = (spark.readStream.schema(ARTICLE_CAPTURES)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(captures_glob)
-              .withColumn("arrival", F.concat_ws(" ", F.date_format(
-                  "_metadata.file_modification_time", "yyyy-MM-dd HH:mm:ss.SSS"),
-                  "_metadata.file_path")))
+    stream = arriving_files(spark, ARTICLE_CAPTURES, captures_glob, files_per_batch)
     query = (chosen_captures(stream).writeStream.trigger(availableNow=True)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, i: enrich_batch(df, i, story_path, article_path, name))
