@@ -97,3 +97,16 @@ def test_token_files(spark, odd_docs, no_docs, tokenizers):
     empty = tempfile.mkdtemp(prefix="tokens-") + "/t"
     token_files.write_token_files(no_docs, empty, definition, end_id=2)
     assert token_files.token_offsets(token_files.read_token_files(spark, empty)).count() == 0
+
+
+def test_words_are_encoded_without_what_follows_them(tokenizers):
+    """Made-up texts; the pieces remembered are words, and ids are those of the whole text."""
+    with open(f"{tokenizers}/byte_bpe_50k.json") as file:
+        definition = file.read()
+    encoder = token_files.LibraryEncoder(definition)
+    encoder.encode(pa.array(["a word, a word. A word; (word) word's word"]))
+    assert {p for p in encoder.pieces if p.startswith("word")} == {"word"}
+    texts = ["", "a's don't we'll 'S it's'", "x, next  two\n\nx", "x\x00y z\x00", " é. 日本, 語 🔥🔥,",
+             "a 1b2 c_d (e) f-g..h\t i\r\n", "a b\u0301 g\u00ad, h\u00a0i j\x85k", "  lead", "trail  "]
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [t.ids for t in whole]
