@@ -110,3 +110,12 @@ def test_words_are_encoded_without_what_follows_them(tokenizers):
              "a 1b2 c_d (e) f-g..h\t i\r\n", "a b\u0301 g\u00ad, h\u00a0i j\x85k", "  lead", "trail  "]
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(pa.array(texts)).to_pylist() == [t.ids for t in whole]
+
+
+def test_pieces_used_once_are_not_remembered(ranks):
+    """Made-up text; most of its distinct pieces occur once, as names and numbers do."""
+    encoder = byte_bpe.Encoder(byte_bpe.MergeTable.of(ranks))
+    text = " ".join(f"twice {i}x{i}" for i in range(2000)) + " rare, often. often, 7z 7z"
+    assert encoder.encode(pa.array([text])).to_pylist() == [_library(ranks).encode_ordinary(text)]
+    assert set(encoder.pieces) == {"twice", "often", "7z"}
+    assert encoder.characters == len("twiceoften7z")
