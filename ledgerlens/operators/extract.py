@@ -384,25 +384,27 @@ def complete_items(content: DataFrame, item_blocks: DataFrame,
             .filter((F.col("item_what_happened") != "") | (F.col("item_why_it_matters") != "")))
 
 
-def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
-    """Items of pages with category headers."""
+def sectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN,
+                    headers: DataFrame | None = None) -> DataFrame:
+    """Items of pages with category headers; ``headers`` are theirs, if already found."""
     content = root_elements(elements)
-    sectioned = assign_sections(content, section_headers(content))
+    sectioned = assign_sections(content, headers or section_headers(content))
     return complete_items(content, checkpointed(segment_items(content, sectioned)),
                           platform_domain)
 
 
-def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -> DataFrame:
+def unsectioned_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN,
+                      headers: DataFrame | None = None) -> DataFrame:
     """Items of pages where no category header is found.
 
     Headlines are ``h3`` elements carrying the anchor class. A ``strong`` in one holds the
     item's category and the rest is the headline (20 characters of either the rest or the
     full text are enough); without it, the category is the last header-like text before the
     item. An item owns the following siblings up to the next eligible ``h3`` or header-like
-    block.
+    block. ``headers`` are the category headers of all pages, if already found.
     """
     content = root_elements(elements)
-    headed = section_headers(content).select("page_id").distinct()
+    headed = (headers or section_headers(content)).select("page_id").distinct()
     content = content.join(headed, "page_id", "left_anti")
     inline = inline_categories(content).groupBy(
         "page_id", F.col("heading_pos").alias("pos")).agg(F.lit(True).alias("inline"))
@@ -458,8 +460,9 @@ def extract_items(elements: DataFrame, platform_domain: str = PLATFORM_DOMAIN) -
     for each rule or after a lost executor.
     """
     elements = checkpointed(elements)
-    items = sectioned_items(elements, platform_domain).unionByName(
-        unsectioned_items(elements, platform_domain))
+    headers = checkpointed(section_headers(root_elements(elements)))
+    items = sectioned_items(elements, platform_domain, headers).unionByName(
+        unsectioned_items(elements, platform_domain, headers))
     posts = (post_title(elements).join(post_author(elements), "page_id", "full")
              .join(post_date(elements), "page_id", "full"))
     return (items.join(posts, "page_id", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import ENTITY_EXPORT, STORY_EXPORT
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.staging_csv import READ_OPTIONS, WRITE_OPTIONS, blanks_to_null
 
 log = logging.getLogger("ledgerlens")
@@ -64,7 +65,8 @@ def export_entities_json(index: DataFrame, out_dir: str, name: str = "entities")
     ``index`` has name, type, story_ids, total_score and id; a NULL list is
     written as []. Returns the row count.
     """
-    rows = (index.orderBy(F.desc("total_score"), F.asc("id"))
+    # Stored, because sorting and each of the two files read them.
+    rows = (checkpointed(index).orderBy(F.desc("total_score"), F.asc("id"))
             .select("name", "type",
                     F.coalesce(F.col("story_ids"), F.array().cast("array<bigint>"))
                     .alias("storyIds")))
