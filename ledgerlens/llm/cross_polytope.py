near_duplicate_vectors: less Python work per vector and bucket

Symptom: op11 (near_duplicate_vectors) spent most of its CPU time in Python, 395 seconds a GB.
Evidence: hashing ran the Hadamard steps over runs of one or a few numbers, and comparing built, sorted and sliced a small pandas table for each of many small buckets.
Fix: the Hadamard transform keeps rows side by side in memory, with the same sums in the same order; the rows of a task call are sorted once and each bucket is a slice of the columns.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 367 -> 333 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3342 -> 1992 s, shuffle 27.03 -> 27.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 384 -> 438 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,14 +31,18 @@ CROWD = 4096  # vectors that would share a bucket of one hash before another has
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """Fast Walsh-Hadamard transform of each row; the width is a power of two."""
+    """Fast Walsh-Hadamard transform of each row; the width is a power of two.
+
+    The rows lie side by side in memory meanwhile, so that each step adds up long runs.
+    """
     rows, width = x.shape
+    x = np.ascontiguousarray(x.T)
     half = 1
     while half < width:
-        x = x.reshape(rows, width // (2 * half), 2, half)
-        x = np.stack([x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]], 2).reshape(rows, width)
+        x = x.reshape(width // (2 * half), 2, half * rows)
+        x = np.stack([x[:, 0] + x[:, 1], x[:, 0] - x[:, 1]], 1)
         half *= 2
-    return x / math.sqrt(width)
+    return x.reshape(width, rows).T / math.sqrt(width)
 
 
 @dataclass(frozen=True)
@@ -177,16 +181,19 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def _links_in_bucket(group: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(links, root): for each vector its partners' copies, and the least node of its component."""
-    unit = np.frombuffer(b"".join(group["unit"])).reshape(len(group), -1)
-    codes = np.sort(np.stack(group["codes"].to_numpy()), 1)
-    node, copies = group["node"].to_numpy(), group["copies"].to_numpy()
-    tile, code = group["tile"].to_numpy(), group["code"].iloc[0]
+def _links_in_bucket(group: dict[str, np.ndarray], threshold: float
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """(links, root): for each vector its partners' copies, and the least node of its component.
+
+    ``group`` has the columns of the bucket's rows, by ascending node.
+    """
+    node, copies, tile, code = group["node"], group["copies"], group["tile"], group["code"][0]
+    unit = np.frombuffer(b"".join(group["unit"])).reshape(len(node), -1)
+    codes = np.sort(np.stack(group["codes"]), 1)
     across = not group["alone"].all()
-    links, root = np.zeros(len(group), np.int64), np.arange(len(group))
-    step = max(1, (1 << 20) // len(group))
-    for start in range(0, len(group), step):
+    links, root = np.zeros(len(node), np.int64), np.arange(len(node))
+    step = max(1, (1 << 20) // len(node))
+    for start in range(0, len(node), step):
         near = unit[start:start + step] @ unit.T >= threshold
         a, b = np.nonzero(near)
         a += start
@@ -207,14 +214,16 @@ def _found_links(nodes: DataFrame, threshold: float) -> DataFrame:
     tiled = checkpointed(_in_tiles(nodes))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")]
-        for _, group in rows.groupby(["place", "code"], sort=False):
-            group = group.sort_values("node", ignore_index=True)
+        rows = rows.sort_values(["place", "code", "node"])
+        starts = np.flatnonzero(~rows.duplicated(["place", "code"]))
+        columns = {name: rows[name].to_numpy() for name in rows}
+        parts = []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            group = {name: values[start:end] for name, values in columns.items()}
             links, root = _links_in_bucket(group, threshold)
             hit = links > 0
-            parts.append(pd.DataFrame({"node": group["node"][hit], "links": links[hit],
-                                       "root": root[hit]}))
-        return pd.concat(parts)
+            parts.append(np.stack([group["node"][hit], links[hit], root[hit]], 1))
+        return pd.DataFrame(np.concatenate(parts), columns=["node", "links", "root"])
 
     bins = tiled.count() // BIN + 1
     return tiled.groupBy(F.pmod("place", F.lit(bins)).alias("bin")).applyInPandas(

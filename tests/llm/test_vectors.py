@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from ledgerlens.llm.cross_polytope import fit_tables, hadamard, merge, near_vectors
+from ledgerlens.llm.cross_polytope import (_links_in_bucket, fit_tables, hadamard, merge,
+                                            near_vectors)
 
 
 def _expected(rows, threshold=0.93):
@@ -78,3 +79,26 @@ def test_hadamard_keeps_lengths():
 def test_more_vectors_need_more_hashes():
     few, many = (fit_tables(n, 64, 0.93, 0.999) for n in (10_000, 10_000_000))
     assert few.hashes == 1 and many.hashes == 2 and many.tables > few.tables
+
+
+def test_links_in_bucket():
+    """Links count copies, and only in the first bucket that two vectors share."""
+    unit = [np.array(v, float).tobytes() for v in ([1, 0], [1, 0.01], [0, 1], [1, 0.02])]
+    codes = np.empty(4, object)
+    codes[:] = [np.array(c) for c in ([5, 9], [5, 8], [5, 9], [3, 5])]
+    group = {"node": np.array([2, 4, 6, 8]), "copies": np.array([1, 3, 1, 1]),
+             "unit": np.array(unit, object), "codes": codes, "code": np.full(4, 5),
+             "tile": np.zeros(4, int), "alone": np.ones(4, bool)}
+    links, root = _links_in_bucket(group, 0.93)
+    assert links.tolist() == [4, 2, 0, 4] and root.tolist() == [2, 2, 6, 2]
+    links, _ = _links_in_bucket(group | {"code": np.full(4, 9)}, 0.93)
+    assert links.tolist() == [0, 0, 0, 0]
+
+
+def test_hadamard_is_the_matrix_product():
+    for rows, width in [(1, 2), (3, 8), (5, 64)]:
+        matrix = np.ones((1, 1))
+        while len(matrix) < width:
+            matrix = np.block([[matrix, matrix], [matrix, -matrix]])
+        x = np.random.default_rng(rows).normal(size=(rows, width))
+        assert np.allclose(hadamard(x), x @ matrix / np.sqrt(width))
