benchmark_overlaps: texts are searched for seeds together

Symptom: op5 (benchmark_overlaps) spent nine tenths of its CPU time in Python, 139 seconds a GB.
Evidence: profiling a worker's steps showed more than half of the time in seeding and filtering, done for each document and mask in many short array operations.
Fix: the words of about 256 KB of texts lie in one array, with zeros between texts, so each operation runs once for all; seeds that reach past a text's end are left out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 364 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2816 -> 1526 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 97 -> 46 s, peak JVM execution memory of a task 41 -> 41 MB; with hot keys, at 0.6 GB of input CPU 354 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 41 -> 41 MB.

@@ -71,6 +71,19 @@ def _may_hold(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return held
 
 
+def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts in one array, and where each text starts and ends there.
+
+    Zeros follow each text, so no word's context reaches into another text.
+    """
+    sizes = np.array([len(words) for words in texts])
+    starts = np.cumsum(sizes + CONTEXT) - sizes - CONTEXT
+    joined = np.zeros(sizes.sum() + CONTEXT * len(texts), np.uint64)
+    for start, words in zip(starts, texts):
+        joined[start:start + len(words)] = words
+    return joined, starts, starts + sizes
+
+
 def _context(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The words around each position, one row each; 0 beyond the text."""
     padded = np.concatenate([np.zeros(REACH, np.uint64), words, np.zeros(CONTEXT, np.uint64)])
@@ -84,26 +97,28 @@ def _seeds(rows: DataFrame, table: np.ndarray | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                owners, seeds, places, around = [], [], [], []
-                for row, text in enumerate(text_bytes(part.column("text"))):
-                    words = hashes.of(text.translate(WORDS_ONLY).split())
-                    for mask in MASKS:
-                        found = seed_hashes(words, mask)
-                        at = (np.arange(len(found)) if shared is None else
-                              np.flatnonzero(_may_hold(shared.value, found)))
-                        if len(at):
-                            owners.append(np.full(len(at), row))
-                            seeds.append(found[at])
-                            places.append(at)
-                            around.append(_context(words, at))
-                if owners:
-                    flat = np.concatenate(around).view(np.int64).ravel()
+            for part in text_slices(batch, "text", 1 << 18):
+                words, starts, ends = _joined(
+                    [hashes.of(text.translate(WORDS_ONLY).split())
+                     for text in text_bytes(part.column("text"))])
+                owners, seeds, places = [], [], []
+                for mask in MASKS:
+                    found = seed_hashes(words, mask)
+                    at = (np.arange(len(found)) if shared is None else
+                          np.flatnonzero(_may_hold(shared.value, found)))
+                    row = np.searchsorted(starts, at, side="right") - 1
+                    inside = at + len(mask) <= ends[row]
+                    owners.append(row[inside])
+                    places.append(at[inside])
+                    seeds.append(found[at[inside]])
+                row, at = np.concatenate(owners), np.concatenate(places)
+                if len(at):
+                    flat = _context(words, at).view(np.int64).ravel()
                     offsets = np.arange(0, len(flat) + 1, CONTEXT, dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(np.concatenate(owners))),
+                        [part.column("id").take(pa.array(row)),
                          pa.array(np.concatenate(seeds).view(np.int64)),
-                         pa.array(np.concatenate(places).astype(np.int32)),
+                         pa.array((at - starts[row]).astype(np.int32)),
                          pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
                         ["id", "seed", "at", "around"])
 

@@ -6,11 +6,12 @@ import itertools
 import math
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontaminate, jaccard_join
 from ledgerlens.llm.block_naming import exact_duplicates
-from ledgerlens.llm.decontaminate import benchmark_overlaps
+from ledgerlens.llm.decontaminate import CONTEXT, REACH, _context, _joined, benchmark_overlaps
 from ledgerlens.llm.jaccard_join import connected, near_duplicates, runs_needed
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -140,3 +141,24 @@ def test_large_benchmark_needs_no_table(spark, monkeypatch):
                                  "doc_id int, text string")
     benchmark = spark.createDataFrame([(7, text)], "item_id int, text string")
     assert [r["doc_id"] for r in benchmark_overlaps(docs, benchmark).collect()] == [1]
+
+
+def test_joined_texts_keep_their_own_context():
+    """Texts hashed together look as if each stood alone, empty ones too."""
+    texts = [np.arange(1, n + 1, dtype=np.uint64) for n in (0, 3, 0, 40, 1)]
+    words, starts, ends = _joined(texts)
+    for text, start, end in zip(texts, starts, ends):
+        assert (words[start:end] == text).all()
+        alone = np.concatenate([np.zeros(REACH), text, np.zeros(CONTEXT)])
+        for at in range(len(text)):
+            assert (_context(words, np.array([start + at]))[0] == alone[at:at + CONTEXT]).all()
+
+
+def test_overlap_across_two_documents_does_not_count(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    first, second = passage[:passage.index(" word6")], passage[passage.index("word6"):]
+    docs = spark.createDataFrame([(1, first), (2, second), (3, None), (4, f"so {passage}")],
+                                 "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert [tuple(r) for r in found] == [(4, 7, 1, 12)]
